@@ -55,11 +55,11 @@ def unpack(downloads: DataFrame) -> DataFrame:
     no_workbook or bad_workbook. It never affects the other members of an archive.
     """
     answered = spread_if_small(downloads.where("http_status = 200"), ["response_id"])
-    archives = with_page(answered, "data struct<document string>").selectExpr(
+    archives = with_page(answered, "data struct<document variant>").selectExpr(
         "response_id",
         "account",
-        "page.data.document IS NOT NULL AS has_text",
-        "try_to_binary(page.data.document, 'base64') AS archive",
+        "schema_of_variant(page.data.document) <=> 'STRING' AS has_text",
+        "try_to_binary(string(page.data.document), 'base64') AS archive",
     )
     distinct = archives.dropDuplicates(["response_id"])
     return distinct.mapInArrow(unzip.unpack_batches, from_arrow_schema(unzip.UNPACKED))

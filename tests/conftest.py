@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallydock.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.landing import Landing
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +58,8 @@ def sample_tables():
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def landing(spark, tmp_path) -> Landing:
+    return Landing(tmp_path / "in")

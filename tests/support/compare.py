@@ -1,7 +1,6 @@
 """Compare results as bags of rows."""
 
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallydock.definitions import standalone_sql
 from tallydock.sources.inputs import SCHEMAS
 from tests.support.archives import read_downloads
+from tests.support.landing import arrow_table, read_table
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -40,9 +40,8 @@ class Definitions:
     def __init__(self, data_dir: str):
         self.database = duckdb.connect()
         self.database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            self.database.execute(f"CREATE TABLE {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for name, schema in SCHEMAS.items():
+            self.database.register(name, read_table(data_dir, name) or arrow_table(schema, []))
         downloads = self.query("SELECT DISTINCT response_id, account, body FROM act_downloads WHERE http_status = 200")
         self.cells, self.faults = read_downloads(downloads)
         text, number = pa.string(), pa.int32()
