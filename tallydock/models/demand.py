@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallydock.defaults import AS_OF
 from tallydock.sinks.outputs import report
 from tallydock.sources.inputs import Inputs
-from tallydock.sources.status_log import placements, with_product
+from tallydock.sources.status_log import per_product, placements
 from tallydock.workspace import materialize, output_folder
 
 HISTORY_WEEKS = 4
@@ -69,15 +69,13 @@ def product_demand_forecast(
 
 def _weekly_orders(inputs: Inputs, cut: date) -> DataFrame:
     """Per product ordered before ``cut``: ``week_0`` counts the week from the cut, ``week_1`` the one before."""
-    orders = with_product(placements(inputs.read("order_status_log")), inputs).where("local_vendor_code IS NOT NULL")
+    age = F.ceil(F.datediff(F.lit(cut), F.col("placed_at").cast("date")) / 7)
+    weeks = {f"week_{number}": (age == number).cast("int") for number in range(HISTORY_WEEKS + 1)}
+    orders = placements(inputs.read("order_status_log")).withColumns({"weeks_known": age, **weeks})
     return (
-        orders.withColumn("age", F.ceil(F.datediff(F.lit(cut), F.col("placed_at").cast("date")) / 7))
-        .groupBy(F.col("local_vendor_code").alias("product_id"))
-        .agg(
-            F.max("age").alias("weeks_known"),
-            *(F.expr(f"count_if(age = {age}) AS week_{age}") for age in range(HISTORY_WEEKS + 1)),
-        )
-        .where("weeks_known > 0")
+        per_product(orders, inputs, {"weeks_known": F.max} | dict.fromkeys(weeks, F.sum))
+        .where("local_vendor_code IS NOT NULL AND weeks_known > 0")
+        .withColumnRenamed("local_vendor_code", "product_id")
     )
 
 

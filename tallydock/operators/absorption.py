@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 
 def absorption_chances(steps: DataFrame, success: str, failure: str) -> DataFrame:
-    """From observed (chain, state, next state) steps to (chain, state, steps_out, chance) rows.
+    """From counted steps (chain, state, next state, count) to (chain, state, steps_out, chance) rows.
 
     ``chance`` is that of reaching ``success`` before ``failure`` when each step follows one of the
-    chain's observed steps out of the current state. Spark counts the steps first, so a task sees one
-    row per pair of states and not one per step; the size of the vocabulary of states bounds a group.
+    chain's observed steps out of the current state. A chain has one row per pair of states and not
+    one per step, so the vocabulary of states bounds what a task must hold.
     """
 
     # Nested, so that it travels with the task and executors need no copy of this package.
@@ -39,5 +39,5 @@ def absorption_chances(steps: DataFrame, success: str, failure: str) -> DataFram
             }
         )
 
-    counts = steps.toDF("chain", "state", "next_state").groupBy("chain", "state", "next_state").count()
-    return counts.groupBy("chain").applyInArrow(solve, "chain string, state string, steps_out bigint, chance double")
+    chains = steps.toDF("chain", "state", "next_state", "count").groupBy("chain")
+    return chains.applyInArrow(solve, "chain string, state string, steps_out bigint, chance double")

@@ -1,10 +1,10 @@
 """Window functions over groups that may be too large for one task.
 
-A window puts each group into a single task. Here a large group is cut into consecutive slices. Each
-slice is windowed on its own, and what it must know of the others (their total, their last row) is
-carried in through a table with one row per slice. The cut points come from a sample. They decide only
-how evenly work is shared: every row is processed, and any cut points give the same result. When no
-group is large, all that is left is one plain window.
+A window puts each group into a single task. That suits nearly all groups, and they get a plain window.
+The few large ones are set apart and cut into consecutive slices. Each slice is windowed on its own, and
+what it must know of the others (their total, their last row) is carried in through a table with one row
+per slice. The cut points come from a sample. They decide only how evenly work is shared: every row is
+processed, and any cut points give the same result.
 """
 
 from __future__ import annotations
@@ -20,13 +20,19 @@ from tallydock.workspace import materialize
 
 # A session setting that replaces every caller's idea of how many rows one task should order.
 ROWS_PER_TASK_SETTING = "spark.tallydock.orderedRowsPerTask"
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 50_000
 
-# A task's worth of rows is cut this often on average, since random cuts give slices of uneven size.
+# How many rows are sampled from a task's worth of them: to see whether any group is large, and to cut it.
+_PROBES_PER_TASK = 16
 _CUTS_PER_TASK = 4
 
-# On a larger input the slices grow and their number does not, which bounds the carried table.
-_MOST_CUTS = 50_000
+# On a larger input the slices grow and their number does not.
+_CUTS_AIMED_AT = 50_000
+
+# Tables with a row or a value per slice are broadcast only if there are no more slices than this.
+_MOST_SLICES_TO_BROADCAST = 4 * _CUTS_AIMED_AT
+
+_SLICE = ["_slice", "_group"]
 
 
 @dataclass(frozen=True)
@@ -35,12 +41,18 @@ class OrderedGroups:
 
     Each method adds a column or drops rows and returns new groups; ``rows()`` ends the chain. The
     ``order`` columns must not be null and must tell the rows of a group apart.
+
+    Attributes:
+        small: the rows of the groups that fit into a task.
+        large: the rows of the others, marked with their group and slice; None if there are none.
+        slices: how many slices those were cut into.
     """
 
-    frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[Column | str, ...]
-    sliced: bool
+    small: DataFrame
+    large: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
     def of(
@@ -65,26 +77,31 @@ class OrderedGroups:
             copies_share: if given, rows of a group that are equal in these columns count once. The
                 columns must be those that the rows are ordered by.
         """
-        keys, full_order = tuple(keys), (*order, *then_by)
+        groups = cls(tuple(keys), (*order, *then_by), rows)
         rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(rows_per_task)))
-        cuts, most_cuts = _cut_points(rows if sized_by is None else sized_by, keys, order, rows_per_task)
-        if most_cuts:
-            distinct = rows.dropDuplicates([*keys, *copies_share]) if copies_share else rows
-            slices = materialize(_assign_slices(distinct, keys, order, cuts, most_cuts), "slices")
-            return cls(slices, keys, full_order, sliced=True)
-        groups = cls(rows, keys, full_order, sliced=False)
-        if not copies_share:
-            return groups
-        # No group is large, so copies can be dropped in the window's own shuffle.
-        identity = F.struct(*copies_share)
-        distinct = groups.with_previous("_before", identity).where(~identity.eqNullSafe(F.col("_before")))
-        return replace(distinct, frame=distinct.frame.drop("_before"))
+        cuts = _cut_points(rows if sized_by is None else sized_by, keys, order, rows_per_task)
+        slices = 0 if cuts is None else cuts.agg(F.sum(F.size("_cuts") + 1)).first()[0]
+        if slices:
+            cuts = _sent_along(cuts, slices)
+            small, large = (lookup(rows, cuts, keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
+            if copies_share:
+                # Copies cannot be cut apart, so here they are merged before the shuffle.
+                large = large.dropDuplicates([*keys, *copies_share])
+            large = materialize(_with_slices(large, keys, order, cuts, slices), "large-groups")
+            groups = replace(groups, small=small, large=large, slices=slices)
+        if copies_share:
+            identity = F.struct(*copies_share)
+            is_copy = identity.eqNullSafe(F.lag(identity).over(groups._window(keys)))
+            distinct = groups.small.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+            groups = replace(groups, small=distinct)
+        return groups
 
     def rows(self) -> DataFrame:
-        return self.frame.drop("_slice") if self.sliced else self.frame
+        return self.small if self.large is None else self.small.unionByName(self.large.drop(*_SLICE))
 
     def where(self, condition: Column | str) -> OrderedGroups:
-        return replace(self, frame=self.frame.where(condition))
+        large = None if self.large is None else self.large.where(condition)
+        return replace(self, small=self.small.where(condition), large=large)
 
     def with_position(self, name: str) -> OrderedGroups:
         """Number each group's rows from 1."""
@@ -92,34 +109,15 @@ class OrderedGroups:
 
     def with_running_sum(self, name: str, value: Column) -> OrderedGroups:
         """The sum of ``value``, which must not be null, up to and including each row."""
-        return self._carry(
-            name,
-            inside=F.sum(value).over(_up_to(self._in_order(), 0)),
-            summary=F.sum(value),
-            outside=lambda totals: F.sum(totals).over(_up_to(self._slices_in_order(), -1)),
-            combine=lambda inside, earlier: inside + F.coalesce(earlier, F.lit(0)),
-        )
+        return self._with_aggregate(name, value, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
 
     def with_running_max(self, name: str, value: Column) -> OrderedGroups:
         """The greatest non-null ``value`` up to and including each row."""
-        return self._carry(
-            name,
-            inside=F.max(value).over(_up_to(self._in_order(), 0)),
-            summary=F.max(value),
-            outside=lambda peaks: F.max(peaks).over(_up_to(self._slices_in_order(), -1)),
-            combine=F.greatest,
-        )
+        return self._with_aggregate(name, value, F.max, F.greatest)
 
     def with_group_min(self, name: str, value: Column) -> OrderedGroups:
         """The least non-null ``value`` of the whole group."""
-        everything = Window.unboundedFollowing
-        return self._carry(
-            name,
-            inside=F.min(value).over(_up_to(self._in_order(), everything)),
-            summary=F.min(value),
-            outside=lambda lows: F.min(lows).over(_up_to(self._slices_in_order(), everything)),
-            combine=F.least,
-        )
+        return self._with_aggregate(name, value, F.min, F.least, running=False)
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """The preceding row's ``value``, which must not be null; null for a group's first row."""
@@ -129,84 +127,87 @@ class OrderedGroups:
         """The following row's ``value``, which must not be null; null for a group's last row."""
         return self._with_neighbour(name, value, F.lead, F.lag)
 
+    def _with_aggregate(
+        self, name: str, value: Column, aggregate: Callable, combine: Callable, running: bool = True
+    ) -> OrderedGroups:
+        def up_to(window: WindowSpec, last: int) -> WindowSpec:
+            return window.rowsBetween(Window.unboundedPreceding, last if running else Window.unboundedFollowing)
+
+        return self._with_column(
+            name,
+            inside=lambda rows: aggregate(value).over(up_to(rows, 0)),
+            summarise=lambda large: large.groupBy(*_SLICE).agg(aggregate(value).alias("_summary")),
+            across=lambda slices: aggregate("_summary").over(up_to(slices, -1)),
+            combine=combine,
+        )
+
     def _with_neighbour(self, name: str, value: Column, towards: Callable, away: Callable) -> OrderedGroups:
-        window = self._in_order()
-        inside = towards(value).over(window)
-        if not self.sliced:
-            return replace(self, frame=self.frame.withColumn(name, inside))
-        at_edge = away(F.lit(True)).over(window).isNull()
-        carried = replace(self, frame=self.frame.withColumn("_at_edge", at_edge))._carry(
+        def edge_values(large: DataFrame) -> DataFrame:
+            at_edge = away(F.lit(True)).over(self._window(_SLICE)).isNull()
+            return large.select(*_SLICE, value.alias("_summary"), at_edge.alias("_at_edge")).where("_at_edge")
+
+        return self._with_column(
             name,
-            inside=inside,
-            summary=F.max(F.when(F.col("_at_edge"), value)),
-            outside=lambda edges: towards(edges).over(self._slices_in_order()),
+            inside=lambda rows: towards(value).over(rows),
+            summarise=edge_values,
+            across=lambda slices: towards("_summary").over(slices),
             combine=F.coalesce,
         )
-        return replace(carried, frame=carried.frame.drop("_at_edge"))
 
-    def _carry(
+    def _with_column(
         self,
         name: str,
-        inside: Column,
-        summary: Column,
-        outside: Callable[[str], Column],
+        inside: Callable[[WindowSpec], Column],
+        summarise: Callable[[DataFrame], DataFrame],
+        across: Callable[[WindowSpec], Column],
         combine: Callable[[Column, Column], Column],
     ) -> OrderedGroups:
-        """Combine a window ``inside`` each slice with one over the ``summary`` of every slice."""
-        if not self.sliced:
-            return replace(self, frame=self.frame.withColumn(name, inside))
-        carried = (
-            self.frame.where("_slice.number IS NOT NULL")
-            .groupBy("_slice")
-            .agg(summary.alias("_summary"))
-            .select("_slice", outside("_summary").alias("_carried"))
+        """Apply ``inside`` to each small group or slice; for slices, combine it with ``across`` their summaries."""
+        small = self.small.withColumn(name, inside(self._window(self.keys)))
+        if self.large is None:
+            return replace(self, small=small)
+        from_others = across(Window.partitionBy("_group").orderBy("_slice"))
+        carried = materialize(summarise(self.large).select(*_SLICE, from_others.alias("_carried")), "carried")
+        large = (
+            self.large.join(_sent_along(carried, self.slices), _SLICE, "left")
+            .withColumn(name, combine(inside(self._window(_SLICE)), F.col("_carried")))
+            .drop("_carried")
         )
-        joined = self.frame.join(carried, "_slice", "left")
-        return replace(self, frame=joined.withColumn(name, combine(inside, F.col("_carried"))).drop("_carried"))
+        return replace(self, small=small, large=large)
 
-    def _in_order(self) -> WindowSpec:
-        return Window.partitionBy(*(["_slice"] if self.sliced else self.keys)).orderBy(*self.order)
+    def _window(self, keys: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(*self.order)
 
-    @staticmethod
-    def _slices_in_order() -> WindowSpec:
-        return Window.partitionBy("_slice.group").orderBy("_slice.number")
 
+def _sent_along(per_slice: DataFrame, slices: int) -> DataFrame:
+    return F.broadcast(per_slice) if slices <= _MOST_SLICES_TO_BROADCAST else per_slice
 
-def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last_row)
 
-
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_task: int
-) -> tuple[DataFrame | None, int]:
-    """The sorted cut points of each large group, and how many the largest has (0 if none is large)."""
-    total = rows.count()
-    if total <= rows_per_task:
-        return None, 0
-    share = min(1.0, _CUTS_PER_TASK / rows_per_task, _MOST_CUTS / total)
-    cuts = materialize(
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """The keys of each large group, with a ``_group`` number and its sorted ``_cuts``; None if none is large."""
+    probed = min(1.0, _PROBES_PER_TASK / rows_per_task)
+    sizes = rows.select(*keys).sample(probed, seed=0).groupBy(*keys).agg((F.count("*") / probed).alias("size"))
+    largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
+    if not total or largest <= rows_per_task:
+        return None
+    cuts = (
         rows.select(*keys, F.struct(*order).alias("_cut"))
-        .sample(share, seed=0)
+        .sample(min(1.0, _CUTS_PER_TASK / rows_per_task, _CUTS_AIMED_AT / total), seed=0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-        .where(F.size("_cuts") >= _CUTS_PER_TASK),
-        "cut-points",
+        .where(F.size("_cuts") >= _CUTS_PER_TASK)
     )
-    return cuts, cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    # Written down, so that every task and every retry sees the same cuts and numbers.
+    return materialize(cuts.withColumn("_group", F.monotonically_increasing_id()), "cut-points")
 
 
-def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
-    """Add ``_slice``: the group and, in a cut group, how many cut points lie at or before the row."""
+def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, slices: int) -> DataFrame:
+    """Add ``_group`` and ``_slice``, the number of the group's cut points at or before the row."""
     place = F.struct(*order)
-    searched = lookup(rows, cuts, keys, nulls_match=True).withColumn(
-        "_passed", F.when(F.col("_cuts").isNotNull(), 0)
-    )
+    searched = lookup(rows, cuts, keys, "inner", nulls_match=True).withColumn("_slice", F.lit(0))
     # A binary search, unrolled so that it stays in generated code.
-    for power in reversed(range(most_cuts.bit_length())):
-        further = F.col("_passed") + (1 << power)
+    for power in reversed(range(slices.bit_length())):
+        further = F.col("_slice") + (1 << power)
         reached = F.get("_cuts", further - 1) <= place
-        searched = searched.withColumn("_passed", F.when(reached, further).otherwise(F.col("_passed")))
-    slice_id = F.struct(F.struct(*keys).alias("group"), F.col("_passed").alias("number"))
-    return searched.withColumn("_slice", slice_id).drop("_cuts", "_passed")
+        searched = searched.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
+    return searched.drop("_cuts")

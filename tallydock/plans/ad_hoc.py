@@ -10,12 +10,14 @@ SUPPLY_OVERVIEW_SQL = "SELECT id, account, name, destination_office_id, cargo_ty
 DAILY_ACTIVITY_SQL = """
 WITH placed AS (
     SELECT order_id, CAST(min(created_at) AS DATE) AS day FROM order_status_log GROUP BY order_id
-), ordered AS (
-    SELECT day, count(*) AS orders_placed, count(DISTINCT local_vendor_code) AS products_ordered
-    FROM placed
-    LEFT JOIN assembly_task ON task_id = order_id
-    LEFT JOIN article ON nm_id = article_id
+), per_card AS (
+    SELECT day, article_id, count(*) AS orders
+    FROM placed LEFT JOIN assembly_task ON task_id = order_id
     WHERE day IS NOT NULL
+    GROUP BY day, article_id
+), ordered AS (
+    SELECT day, sum(orders) AS orders_placed, count(DISTINCT local_vendor_code) AS products_ordered
+    FROM per_card LEFT JOIN article ON nm_id = article_id
     GROUP BY day
 ), opened AS (
     SELECT CAST(created_at AS DATE) AS day, count(*) AS supplies_created

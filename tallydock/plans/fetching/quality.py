@@ -127,7 +127,7 @@ def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     # before they are taken apart into fields.
     shapes_of_page = """transform(
         array_compact(if(endpoint = 'supplies', page.supplies, page.orders)),
-        entry -> to_json(transform_values(entry, (name, value) -> value IS NULL)))"""
+        entry -> struct(map_keys(entry) AS fields, map_keys(map_filter(entry, (name, value) -> value IS NULL)) AS nulls))"""
     shapes = materialize(
         with_page(spread_if_small(responses, ["response_id"]), f"orders {objects}, supplies {objects}")
         .selectExpr("response_id", "endpoint", "fetched_at", f"{shapes_of_page} AS shapes")
@@ -138,11 +138,11 @@ def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "shapes",
     )
     fields = (
-        shapes.selectExpr("*", "explode(from_json(shape, 'map<string,boolean>')) AS (field, is_null)")
+        shapes.selectExpr("*", "explode(array_distinct(shape.fields)) AS field")
         .groupBy("endpoint", "field")
         .agg(
             F.sum("entries").alias("present"),
-            F.expr("sum(if(is_null, entries, 0)) AS null_values"),
+            F.expr("sum(if(array_contains(shape.nulls, field), entries, 0)) AS null_values"),
             F.min("since").alias("first_seen"),
             F.max("until").alias("last_seen"),
         )

@@ -34,7 +34,8 @@ def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     observed moves are taken as a Markov chain.
     """
     inputs = Inputs(spark, data_dir)
-    moves = status_log.with_product(status_log.moves(inputs.read("order_status_log")), inputs)
-    steps = moves.where("local_vendor_code IS NOT NULL").select("local_vendor_code", "status", "next_status")
+    step = ["status", "next_status"]
+    per_order = status_log.moves(inputs.read("order_status_log")).groupBy("order_id", *step).count()
+    steps = status_log.per_product(per_order, inputs, {"count": F.sum}, step).where("local_vendor_code IS NOT NULL")
     odds = absorption_chances(steps, status_log.DELIVERED, status_log.CANCELED)
     return odds.toDF("local_vendor_code", "status", "moves_out", "delivery_chance")

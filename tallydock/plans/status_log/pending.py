@@ -9,7 +9,9 @@ from tallydock.defaults import AS_OF
 from tallydock.functions.times import days_before, midnight
 from tallydock.sources import orders, status_log
 from tallydock.sources.inputs import Inputs
-from tallydock.sources.status_log import PENDING, PENDING_COUNTS, with_product
+from tallydock.sources.status_log import PENDING, PENDING_SUMS, per_product
+
+_AGE_BANDS = {"under_1d": "hours < 24", "from_1d_to_5d": "hours >= 24 AND hours < 120", "from_5d": "hours >= 120"}
 
 
 def latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,15 +20,9 @@ def latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_by_product(inputs: Inputs) -> DataFrame:
-    """Per product code, the ``PENDING_COUNTS`` of the latest log rows."""
+    """Per product code, the latest log rows in each pending status; orders without a task or a card drop out."""
     pending = status_log.latest_rows(inputs.read("order_status_log"), PENDING)
-    return total_by_product(status_log.pending_tallies(pending, ["order_id"]), inputs)
-
-
-def total_by_product(tallies: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add up per-order ``PENDING_COUNTS`` by product code; orders without a task or a card drop out."""
-    sums = [F.sum(name).alias(name) for name in PENDING_COUNTS]
-    return with_product(tallies, inputs).groupBy("local_vendor_code").agg(*sums)
+    return per_product(status_log.pending_tallies(pending, ["order_id"]), inputs, PENDING_SUMS)
 
 
 def pending_orders_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +39,13 @@ def pending_orders_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_order_ageing(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF) -> DataFrame:
     """Per product and pending status, how long orders had been waiting when ``as_of`` began."""
     inputs = Inputs(spark, data_dir)
-    pending = with_product(status_log.orders_now_in(inputs.read("order_status_log"), PENDING), inputs, "left")
-    return (
-        pending.withColumn("hours", F.timestamp_diff("HOUR", "since", midnight(as_of)))
-        .groupBy("local_vendor_code", "status")
-        .agg(
-            F.expr("count_if(hours < 24) AS under_1d"),
-            F.expr("count_if(hours >= 24 AND hours < 120) AS from_1d_to_5d"),
-            F.expr("count_if(hours >= 120) AS from_5d"),
-            F.min("since").alias("oldest_since"),
-        )
+    aged = (
+        status_log.orders_now_in(inputs.read("order_status_log"), PENDING)
+        .withColumn("hours", F.timestamp_diff("HOUR", "since", midnight(as_of)))
+        .selectExpr("*", "since AS oldest_since", *(f"int({ages}) AS {band}" for band, ages in _AGE_BANDS.items()))
     )
+    measures = dict.fromkeys(_AGE_BANDS, F.sum) | {"oldest_since": F.min}
+    return per_product(aged, inputs, measures, ["status"], "left")
 
 
 def daily_pending_backlog(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, days: int = 29) -> DataFrame:
@@ -74,12 +66,11 @@ def daily_pending_backlog(spark: SparkSession, data_dir: str, *, as_of: date = A
         .withColumn("to_day", F.coalesce(F.date_sub(next_change, 1), F.lit(last_day)))
         .where("new_count + in_technical_supply_count > 0")
     )
-    sums = [F.sum(name).alias(name) for name in PENDING_COUNTS]
     return (
-        with_product(spans, inputs)
+        per_product(spans, inputs, PENDING_SUMS, ["from_day", "to_day"])
         .withColumn("day", F.expr("explode(sequence(from_day, to_day))"))
         .groupBy("day", "local_vendor_code")
-        .agg(*sums)
+        .agg(*(F.sum(name).alias(name) for name in PENDING_SUMS))
     )
 
 

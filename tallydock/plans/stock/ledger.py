@@ -11,7 +11,15 @@ from tallydock.operators.joins import lookup
 from tallydock.operators.ordered_groups import OrderedGroups
 from tallydock.plans.status_log.pending import pending_by_product
 from tallydock.sources.inputs import Inputs
-from tallydock.sources.status_log import NEW, PENDING, PENDING_COUNTS, orders_now_in, placements, with_product
+from tallydock.sources.status_log import (
+    NEW,
+    PENDING,
+    PENDING_COUNTS,
+    orders_now_in,
+    per_product,
+    placements,
+    with_product,
+)
 from tallydock.workspace import materialize
 
 # The stock service's codes for the main warehouse and for the two kinds of reserve.
@@ -67,16 +75,16 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str, *, as_of: date = AS_
     recent = placements(inputs.read("order_status_log")).where(
         (placed_at >= midnight(as_of - timedelta(days=_RATE_DAYS))) & (placed_at < midnight(as_of))
     )
-    demand = with_product(recent, inputs).groupBy(F.col("local_vendor_code").alias("product_id")).count()
+    demand = per_product(recent.withColumn("orders", F.lit(1)), inputs, {"orders": F.sum})
     return (
         stock_ledger(spark, data_dir)
         .where("product_id IS NOT NULL")
-        .join(demand, "product_id", "left")
+        .join(demand.withColumnRenamed("local_vendor_code", "product_id"), "product_id", "left")
         .selectExpr(
             "product_id",
             "free",
-            "coalesce(count, 0) AS orders_28d",
-            f"{_RATE_DAYS} * double(greatest(free, 0)) / count AS days_of_cover",
+            "coalesce(orders, 0) AS orders_28d",
+            f"{_RATE_DAYS} * double(greatest(free, 0)) / orders AS days_of_cover",
         )
     )
 

@@ -4,7 +4,7 @@ One stuck order can hold a large share of the log, so everything here either agg
 shuffles or goes through ``OrderedGroups``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ CANCELED = "CANCELED"
 
 # The column that counts the rows of each pending status.
 PENDING_COUNTS = {"new_count": NEW, "in_technical_supply_count": IN_TECHNICAL_SUPPLY}
+PENDING_SUMS = dict.fromkeys(PENDING_COUNTS, F.sum)
 
 
 def latest_rows(log: DataFrame, statuses: Sequence[str] | None = None) -> DataFrame:
@@ -107,6 +108,25 @@ def moves(log: DataFrame) -> DataFrame:
 
 def with_product(orders: DataFrame, inputs: Inputs, how: str = "inner") -> DataFrame:
     """Follow ``order_id`` to its task (task_id, article_id) and its card (nm_id, local_vendor_code)."""
-    tasks = inputs.read("assembly_task").selectExpr("*", "task_id AS order_id")
-    cards = inputs.read("article").selectExpr("*", "nm_id AS article_id")
-    return lookup(orders.join(tasks, "order_id", how), cards, ["article_id"], how)
+    return lookup(_with_task(orders, inputs, how), _cards(inputs), ["article_id"], how)
+
+
+def per_product(
+    orders: DataFrame, inputs: Inputs, measures: Mapping[str, Callable], keys: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Aggregate rows about orders by ``local_vendor_code`` and ``keys``.
+
+    ``measures`` gives each column its sum, min or max. They are taken per card first, so a best seller
+    enters the join with the cards as a few rows and not as all its orders.
+    """
+    totals = [aggregate(name).alias(name) for name, aggregate in measures.items()]
+    per_card = _with_task(orders, inputs, how).groupBy("article_id", *keys).agg(*totals)
+    return per_card.join(_cards(inputs), "article_id", how).groupBy("local_vendor_code", *keys).agg(*totals)
+
+
+def _with_task(orders: DataFrame, inputs: Inputs, how: str) -> DataFrame:
+    return orders.join(inputs.read("assembly_task").selectExpr("*", "task_id AS order_id"), "order_id", how)
+
+
+def _cards(inputs: Inputs) -> DataFrame:
+    return inputs.read("article").selectExpr("*", "nm_id AS article_id")

@@ -7,12 +7,11 @@ row per order and merged with the stored rows of just those orders.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallydock.plans.status_log.pending import total_by_product
 from tallydock.plans.stock.ledger import build_ledger
 from tallydock.sinks.outputs import state_table
 from tallydock.sinks.versioned import BatchId, VersionedTable
 from tallydock.sources.inputs import Inputs
-from tallydock.sources.status_log import PENDING_COUNTS, last_tallies, pending_tallies
+from tallydock.sources.status_log import PENDING_COUNTS, PENDING_SUMS, last_tallies, pending_tallies, per_product
 from tallydock.streaming.runner import follow
 from tallydock.workspace import output_folder
 
@@ -64,7 +63,7 @@ def stream_stock_ledger(
         # Rows at one instant add up across batches; the id keeps a replayed batch from adding twice.
         tallies.merge(last_tallies(pending_tallies(batch, _INSTANT), _ORDER), _ORDER, combine, batch_id)
         pending = tallies.read().where(" OR ".join(f"{count} > 0" for count in PENDING_COUNTS))
-        ledger.overwrite(build_ledger(inputs, total_by_product(pending, inputs)))
+        ledger.overwrite(build_ledger(inputs, per_product(pending, inputs, PENDING_SUMS)))
 
     follow(_timed_log(inputs, files_per_batch), apply, name=name, out_dir=out_dir, target=ledger, every=every)
     return ledger.read()
