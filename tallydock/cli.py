@@ -5,13 +5,24 @@ import inspect
 import logging
 import typing
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from tallydock.commands import Command, commands
 from tallydock.session import build_session
+from tallydock.workspace import scratch_space
 
 _READERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
+# The parameters that mean the same in every command. A command's own are explained in its description.
+_MEANINGS = {
+    "data_dir": "the folder of input tables",
+    "out_dir": "the folder that keeps the tables and the progress from run to run",
+    "as_of": "the day that counts as today",
+    "every": "keep running and look for new files this often, for example '5 minutes'",
+    "files_per_batch": "the most files that one batch takes",
+    "sql": "the text of the query",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
@@ -19,11 +30,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallydock").setLevel(logging.INFO)
 
-    result = commands()[name](build_session(f"tallydock {name}", dict(settings)), **options)
-    if save_to:
-        result.write.parquet(save_to)
-    elif show:
-        result.show(show, truncate=40)
+    spark = build_session(f"tallydock {name}", dict(settings))
+    with scratch_space(spark):
+        result = commands()[name](spark, **options)
+        if save_to:
+            result.write.parquet(save_to)
+        elif show:
+            result.show(show, truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -32,8 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, command in commands().items():
         about = inspect.getdoc(command)
         choice = choices.add_parser(name, help=about.splitlines()[0], description=about)
-        choice.add_argument("data_dir", help="the folder of input tables")
-        _add_keyword_options(choice, command)
+        _add_parameters(choice, command)
         choice.add_argument("--save-to", metavar="FOLDER", help="write the result as Parquet into this new folder")
         choice.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         choice.add_argument(
@@ -42,13 +54,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_keyword_options(parser: argparse.ArgumentParser, command: Command) -> None:
-    """Offer each keyword-only parameter of ``command`` as an option."""
+def _add_parameters(parser: argparse.ArgumentParser, command: Command) -> None:
+    """Offer the folder of ``command`` as an argument, and each keyword parameter as an option."""
     hints = typing.get_type_hints(command)
-    for name, default in (command.__kwdefaults__ or {}).items():
+    _, folder, *keywords = inspect.signature(command).parameters.values()
+    parser.add_argument(folder.name, help=_MEANINGS[folder.name])
+    for keyword in keywords:
+        name = keyword.name
         kind, *_ = typing.get_args(hints[name]) or [hints[name]]
-        shown = "default: %(default)s" if default is not None and kind is not str else None
-        parser.add_argument(f"--{name.replace('_', '-')}", type=_READERS[kind], default=default, help=shown)
+        default = datetime.now(timezone.utc).date() if name == "as_of" else keyword.default
+        shown = " (default: %(default)s)" if default is not None and kind is not str else ""
+        parser.add_argument(
+            f"--{name.replace('_', '-')}", type=_READERS[kind], default=default, help=_MEANINGS.get(name, "") + shown
+        )
 
 
 def _setting(text: str) -> tuple[str, str]:

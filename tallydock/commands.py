@@ -1,7 +1,7 @@
 """Every job and report that can be run by name.
 
-A command is a public function of the packages below whose only required arguments are ``spark`` and
-``data_dir``, so a new one needs no registering.
+A command is a public function of the packages below that returns a DataFrame and requires only ``spark``
+and one folder, ``data_dir`` or ``out_dir``. A new one therefore needs no registering.
 """
 
 import importlib
@@ -29,6 +29,10 @@ def commands() -> dict[str, Command]:
 
 
 def _is_command(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    signature = inspect.signature(function)
+    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    return (
+        required in (["spark", "data_dir"], ["spark", "out_dir"])
+        and signature.return_annotation is DataFrame
+        and not function.__name__.startswith("_")
+    )

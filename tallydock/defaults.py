@@ -1,6 +1,7 @@
 """Dates that jobs use when the caller gives none.
 
-No job reads the clock: a run is repeatable only if its dates are arguments.
+No job reads the clock: a run is repeatable only if its dates are arguments. The command line passes
+today's date unless it is given another.
 """
 
 from datetime import date

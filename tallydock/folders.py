@@ -51,3 +51,13 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             self._fs.delete(draft, False)
             raise FileExistsError(f"another writer has already published {self / name}")
+
+
+class ScratchFolder(Folder):
+    """A new folder of a random name under ``parent``. It is the only kind of folder that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+
+    def discard(self) -> None:
+        self._fs.delete(self._hadoop_path(self.path), True)

@@ -36,11 +36,10 @@ def list_text(items: Column | str) -> Column:
 
 def flags_text(json_object: Column | str) -> Column:
     """A JSON object of flags as the stored tables spell it: ``'isB2b': False, 'fragile': None``."""
-    pairs = F.map_entries(F.from_json(json_object, "map<string,string>"))
-    spelled = F.transform(
-        pairs,
-        lambda pair: F.concat(
-            F.lit("'"), pair["key"], F.lit("': "), F.coalesce(F.initcap(pair["value"]), F.lit("None"))
-        ),
-    )
-    return F.array_join(spelled, ", ")
+
+    def spelled(pair: Column) -> Column:
+        flag = F.when(pair["value"], "True").when(~pair["value"], "False").otherwise("None")
+        return F.concat(F.lit("'"), pair["key"], F.lit("': "), flag)
+
+    pairs = F.map_entries(F.from_json(json_object, "map<string,boolean>"))
+    return F.array_join(F.transform(pairs, spelled), ", ")

@@ -27,7 +27,8 @@ def find_layouts(
     places = [F.nullif(F.array_position("cells", text), absent).cast("int") for text in headers]
     found = [F.col("row_idx").alias("header_row"), F.array(*places).alias("places")]
     if key_marker is not None:
-        marked = F.transform("cells", lambda cell, at: F.when(F.lower(cell).contains(key_marker.lower()), at + 1))
+        in_any_case = rf"(?iu)\Q{key_marker}\E"
+        marked = F.transform("cells", lambda cell, at: F.when(cell.rlike(in_any_case), at + 1))
         found.append(F.array_max(marked).alias("key_place"))
     return sheets.where(F.col("row_idx") == header_row).select("sheet_id", *found)
 
@@ -81,6 +82,15 @@ def write_by_position(sheets: DataFrame, layouts: DataFrame, lines: DataFrame, n
     )
 
 
+def cell_address(row: Column, column: Column) -> Column:
+    """A cell's name, such as 'AB7' for row 7 and column 28. Sheets end at column ZZZ."""
+    letters = []
+    for _ in range(3):
+        letters.insert(0, F.when(column > 0, F.char(ord("A") + (column - 1) % 26)))
+        column = F.floor((column - 1) / 26)
+    return F.concat_ws("", *letters, row)
+
+
 def _as_texts(names: list[str]) -> Column:
     return F.expr(f"array({', '.join(f'string({name})' for name in names)}) AS texts")
 

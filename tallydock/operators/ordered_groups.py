@@ -187,12 +187,11 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows
     """The keys of each large group, with a ``_group`` number and its sorted ``_cuts``; None if none is large."""
     probed = min(1.0, _PROBES_PER_TASK / rows_per_task)
     sizes = rows.select(*keys).sample(probed, seed=0).groupBy(*keys).agg((F.count("*") / probed).alias("size"))
-    largest, total = sizes.agg(F.max("size"), F.sum("size")).first()
-    if not total or largest <= rows_per_task:
+    if sizes.where(F.col("size") > rows_per_task).isEmpty():
         return None
     cuts = (
         rows.select(*keys, F.struct(*order).alias("_cut"))
-        .sample(min(1.0, _CUTS_PER_TASK / rows_per_task, _CUTS_AIMED_AT / total), seed=0)
+        .sample(min(1.0, _CUTS_PER_TASK / rows_per_task, _CUTS_AIMED_AT / rows.count()), seed=0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         .where(F.size("_cuts") >= _CUTS_PER_TASK)

@@ -1,24 +1,24 @@
 """Parallelism for inputs that are small on disk but costly per row."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-# Spark does not split a scan into pieces below this size, however many cores are idle.
-SMALLEST_SPLIT_BYTES = 4 << 20
+# Spark reads at least 4 MB per task, so up to this size a scan keeps only a few cores busy.
+SMALL_BYTES = 16 << 20
 
 # Below this size one more stage costs more than it saves.
 TRIVIAL_BYTES = 1 << 20
 
+_BYTES_PER_TASK = 256 << 10
+
 
-def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal ``rows`` out to all cores by ``keys`` if their scan alone would leave most cores idle.
+def spread_if_small(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
+    """Deal ``rows`` out evenly to the cores if they, or the scan ``sized_by`` behind them, are small.
 
     A few megabytes of Parquet can hold a hundred times as much JSON or XML to parse. Large inputs are
     returned untouched: they are parsed where they are read, and only the fields asked for are shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if TRIVIAL_BYTES < size < SMALLEST_SPLIT_BYTES * cores // 2:
-        return rows.repartition(cores, *keys)
-    return rows
+    scan = rows if sized_by is None else sized_by
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if not TRIVIAL_BYTES < size < SMALL_BYTES:
+        return rows
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tallydock.functions.numbers import truncated_or_zero, whole_number
 from tallydock.functions.text import FBS_DOCUMENT_NUMBER, document_number, product_code
 from tallydock.functions.times import days_before
-from tallydock.operators.joins import having_key_in
 from tallydock.operators.upsert import winners
 from tallydock.sinks.catalog import FBO_ACTS, FBS_ACTS
 from tallydock.sources import acts
@@ -37,11 +36,11 @@ def fbs_listings(document_responses: DataFrame, as_of: date, days: int = BACKFIL
     return listed.select(*acts.ACT, "day")
 
 
-def fbs_lines(unpacked: DataFrame, listings: DataFrame) -> DataFrame:
-    """The candidates for the FBS table: the sticker lines on every copy of the listed acts."""
-    books = having_key_in(acts.workbooks(unpacked), listings.select(*acts.ACT))
+def fbs_lines(unpacked: DataFrame) -> DataFrame:
+    """The candidates for the FBS table: the sticker lines on every copy of the unpacked acts."""
+    books = acts.workbooks(unpacked).withColumn("document_number", document_number("document", FBS_DOCUMENT_NUMBER))
     return (
-        acts.lines(books.withColumn("document_number", document_number("document", FBS_DOCUMENT_NUMBER)))
+        acts.lines(books)
         .where(F.col("sticker") != acts.TOTALS)
         .fillna(MISSING_KEY, ["order_number", "document_number"])
         .withColumns({"num": truncated_or_zero("num"), "quantity": truncated_or_zero("fbs_quantity")})
@@ -51,21 +50,23 @@ def fbs_lines(unpacked: DataFrame, listings: DataFrame) -> DataFrame:
 
 def accepted_fbs_lines(inputs: Inputs, as_of: date) -> DataFrame:
     """The rows that a load into an empty FBS table would leave, without writing it."""
-    listings = fbs_listings(inputs.read("document_responses"), as_of)
-    return winners(fbs_lines(acts.unpack(inputs.read("act_downloads")), listings), FBS_ACTS.key, FBS_ACTS.origin)
+    unpacked = acts.unpack(inputs.read("act_downloads"), fbs_listings(inputs.read("document_responses"), as_of))
+    return winners(fbs_lines(unpacked), FBS_ACTS.key, FBS_ACTS.origin)
 
 
-def fbo_lines(unpacked: DataFrame, document_responses: DataFrame) -> DataFrame:
-    """The box lines of the FBO acts that some run listed as yesterday's.
+def fbo_listings(document_responses: DataFrame) -> DataFrame:
+    """(account, document) for each listing of an FBO act as one of the day before."""
+    yesterdays = f"category = '{FBO_ACT}' AND cast(created_at AS date) = cast(fetched_at AS date) - 1"
+    return document_rows(document_responses).where(yesterdays).select(*acts.ACT)
+
+
+def fbo_lines(unpacked: DataFrame) -> DataFrame:
+    """The box lines on every copy of the unpacked acts.
 
     The numbers are still text; ``is_valid`` says whether ``typed_fbo_lines`` can convert them.
     """
-    listings = document_rows(document_responses).where(
-        f"category = '{FBO_ACT}' AND cast(created_at AS date) = cast(fetched_at AS date) - 1"
-    )
-    books = having_key_in(acts.workbooks(unpacked), listings.select(*acts.ACT))
     numbers = F.array(*(whole_number(name, data_type) for name, data_type in _FBO_NUMBERS.items()))
-    lines = acts.lines(books).where("box_barcode IS NOT NULL").fillna(FBO_DEFAULTS)
+    lines = acts.lines(acts.workbooks(unpacked)).where("box_barcode IS NOT NULL").fillna(FBO_DEFAULTS)
     return lines.drop("order_number", "sticker", "fbs_quantity").withColumn("is_valid", F.forall(numbers, F.isnotnull))
 
 
@@ -78,9 +79,9 @@ def typed_fbo_lines(lines: DataFrame) -> DataFrame:
 def fbo_receipts_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goods that the marketplace's warehouses accepted, per day, account and product."""
     inputs = Inputs(spark, data_dir)
-    lines = typed_fbo_lines(fbo_lines(acts.unpack(inputs.read("act_downloads")), inputs.read("document_responses")))
+    unpacked = acts.unpack(inputs.read("act_downloads"), fbo_listings(inputs.read("document_responses")))
     return (
-        winners(lines, FBO_ACTS.key, FBO_ACTS.origin)
+        winners(typed_fbo_lines(fbo_lines(unpacked)), FBO_ACTS.key, FBO_ACTS.origin)
         .groupBy("date", "account", product_code("vendor_code").alias("local_vendor_code"))
         .agg(
             F.sum("quantity").alias("quantity"),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallydock.defaults import AS_OF
 from tallydock.functions.text import FBS_DOCUMENT_NUMBER, document_number, trimmed
-from tallydock.operators.joins import having_key_in
 from tallydock.sources import acts
 from tallydock.sources.documents import ACT_CATEGORIES, created_between, document_rows
 from tallydock.sources.inputs import Inputs
@@ -41,6 +40,5 @@ def _recent_lines(inputs: Inputs, as_of: date, days: int, totals_in: str) -> Dat
     """The lines on the latest copy of each act created from ``days`` days ago through ``as_of``."""
     documents = document_rows(inputs.read("document_responses"))
     recent = created_between(documents, ACT_CATEGORIES, as_of - timedelta(days=days), as_of)
-    latest = acts.registered_workbooks(inputs.read("act_downloads")).where("is_latest")
-    lines = acts.lines(having_key_in(latest, recent.select(*acts.ACT)))
-    return lines.where(~F.col(totals_in).eqNullSafe(acts.TOTALS))
+    latest = acts.registered_workbooks(inputs.read("act_downloads"), recent).where("is_latest")
+    return acts.lines(latest).where(~F.col(totals_in).eqNullSafe(acts.TOTALS))

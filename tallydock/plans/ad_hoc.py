@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydock.sinks.catalog import DECLARED_TABLES
+from tallydock.sinks.outputs import all_tables
 from tallydock.sources.inputs import Inputs
 from tallydock.sources.sql import read_query, zero_filled
 
@@ -33,12 +35,31 @@ FROM ordered FULL JOIN opened USING (day)
 """
 
 
-def run_read_query(spark: SparkSession, data_dir: str, *, sql: str = DAILY_ACTIVITY_SQL) -> DataFrame:
-    """The rows of a read-only SQL query over the input tables; by default, orders and supplies per day."""
-    inputs = Inputs(spark, data_dir)
-    return read_query(spark, sql, {name: inputs.read(name) for name in inputs.names() if name in sql.lower()})
+def run_read_query(
+    spark: SparkSession, data_dir: str, *, sql: str = DAILY_ACTIVITY_SQL, out_dir: str | None = None
+) -> DataFrame:
+    """The rows of a read-only SQL query; by default, orders and supplies per day.
 
+    The query sees the input tables and the tables written to ``out_dir``. Where both have a table of the
+    same name, it sees the written one.
+    """
+    inputs, text = Inputs(spark, data_dir), sql.lower()
+    tables = _written_tables(spark, out_dir, text) if out_dir else {}
+    tables |= {name: inputs.read(name) for name in inputs.names() if name in text and name not in tables}
+    return read_query(spark, sql, tables)
 
-def read_supplies_zero_filled(spark: SparkSession, data_dir: str, *, sql: str = SUPPLY_OVERVIEW_SQL) -> DataFrame:
+
+def read_supplies_zero_filled(
+    spark: SparkSession, data_dir: str, *, sql: str = SUPPLY_OVERVIEW_SQL, out_dir: str | None = None
+) -> DataFrame:
     """The rows of a read-only SQL query with missing numbers and texts as zero; by default, the supplies."""
-    return zero_filled(run_read_query(spark, data_dir, sql=sql))
+    return zero_filled(run_read_query(spark, data_dir, sql=sql, out_dir=out_dir))
+
+
+def _written_tables(spark: SparkSession, out_dir: str, text: str) -> dict[str, DataFrame]:
+    """The tables at the top of ``out_dir`` whose names occur in ``text``, without their hidden columns."""
+    return {
+        name: table.read().select(*DECLARED_TABLES[name].columns) if name in DECLARED_TABLES else table.read()
+        for name, table in all_tables(spark, out_dir).items()
+        if name.isidentifier() and name in text
+    }

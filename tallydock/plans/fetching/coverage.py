@@ -1,4 +1,4 @@
-"""Accounts and days that the fetches have missed."""
+"""Accounts, days and supplies that the fetches have missed."""
 
 from datetime import date
 
@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tallydock.defaults import AS_OF
 from tallydock.functions.times import days_before
+from tallydock.operators.joins import stored_rows_for
 from tallydock.plans.acts.accepted import BACKFILL_DAYS, fbs_listings
-from tallydock.plans.fetching.requests import reachable_accounts
+from tallydock.plans.fetching.requests import OPEN_SUPPLY_DAYS, reachable_accounts, supply_fetch_worklist
 from tallydock.sources.documents import FBS_ACT
 from tallydock.sources.inputs import Inputs
 from tallydock.sources.orders import TASK_KEY, order_rows, status_rows
+from tallydock.sources.responses import UNREAD_LIST, with_page
 
 
 def account_task_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +60,26 @@ def backfill_day_coverage(
     )
     calendar = reachable_accounts(inputs).withColumn("day", F.explode(F.sequence(first_day, last_day)))
     return calendar.join(requests, ["account", "day"], "left").join(documents, ["account", "day"], "left").fillna(0)
+
+
+def missing_supply_contents(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, days: int = OPEN_SUPPLY_DAYS
+) -> DataFrame:
+    """The recent supplies whose orders have never arrived in readable form, and how the attempts went.
+
+    A single failed request leaves a supply without orders in the table, where it looks like an empty one.
+    """
+    worklist = supply_fetch_worklist(spark, data_dir, as_of=as_of, days=days)
+    asked = Inputs(spark, data_dir).read("supply_responses").where("endpoint = 'supply_orders'")
+    attempts = (
+        with_page(stored_rows_for(asked, worklist), f"orders {UNREAD_LIST}")
+        .groupBy(*worklist.columns)
+        .agg(
+            F.count_distinct("response_id").alias("attempts"),
+            F.max_by("http_status", "response_id").alias("last_http_status"),
+            F.max("fetched_at").alias("last_attempt_at"),
+            F.count("page").alias("readable"),
+        )
+    )
+    tried = worklist.join(attempts, worklist.columns, "left").fillna(0, ["attempts", "readable"])
+    return tried.where("readable = 0").drop("readable")

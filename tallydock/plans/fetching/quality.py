@@ -1,5 +1,6 @@
 """The health of the landed responses."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from tallydock.operators.spreading import spread_if_small
 from tallydock.sinks.outputs import publish
 from tallydock.sources.inputs import Inputs
 from tallydock.sources.orders import ORDER, order_chains
-from tallydock.sources.responses import with_page, with_pages
+from tallydock.sources.responses import UNREAD_LIST, with_page, with_pages
 from tallydock.sources.supplies import SUPPLY, SUPPLY_REFUSALS, supply_chains
 from tallydock.workspace import materialize, output_folder
 
@@ -45,13 +46,11 @@ def fetch_outcome_counts(spark: SparkSession, data_dir: str, *, out_dir: str | N
     """Responses and their records per account, endpoint and outcome; also written as ``fetch_quality``."""
     inputs = Inputs(spark, data_dir)
     responses = _stacked(inputs, [*_API_LOGS, "act_downloads"]).fillna("download", ["endpoint"])
-    # Only the lengths of the lists matter, so the parser is told to skip whatever the entries hold.
-    skipped = "array<struct<unused int>>"
-    schema = f"orders {skipped}, supplies {skipped}, data struct<documents {skipped}, categories {skipped}>"
+    schema = "orders {0}, supplies {0}, data struct<documents {0}, categories {0}>".format(UNREAD_LIST)
     listed = " ".join(f"WHEN '{endpoint}' THEN array_size(page.{path})" for endpoint, path in _LIST_PATHS.items())
     records = f"aggregate(pages, 0L, (total, page) -> total + coalesce(CASE endpoint {listed} END, 0))"
     counts = (
-        with_pages(spread_if_small(responses, ["response_id"]), schema)
+        with_pages(spread_if_small(responses), schema)
         .selectExpr(
             "source",
             "response_id",
@@ -107,9 +106,7 @@ def fetch_failure_streaks(spark: SparkSession, data_dir: str, *, shortest: int =
             F.expr("max(if(http_status = 200, fetched_at, NULL)) AS recovered_at"),
         )
         .where(F.col("failures") >= max(shortest, 1))
-        .select(
-            "source", "first_response_id", "account", "endpoint", "failures", "rate_limited", "started_at", "recovered_at"
-        )
+        .select("source", "first_response_id", *keys[1:], "failures", "rate_limited", "started_at", "recovered_at")
     )
 
 
@@ -127,9 +124,10 @@ def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     # before they are taken apart into fields.
     shapes_of_page = """transform(
         array_compact(if(endpoint = 'supplies', page.supplies, page.orders)),
-        entry -> struct(map_keys(entry) AS fields, map_keys(map_filter(entry, (name, value) -> value IS NULL)) AS nulls))"""
+        entry -> struct(map_keys(entry) AS fields,
+                        map_keys(map_filter(entry, (name, value) -> value IS NULL)) AS nulls))"""
     shapes = materialize(
-        with_page(spread_if_small(responses, ["response_id"]), f"orders {objects}, supplies {objects}")
+        with_page(spread_if_small(responses), f"orders {objects}, supplies {objects}")
         .selectExpr("response_id", "endpoint", "fetched_at", f"{shapes_of_page} AS shapes")
         .dropDuplicates(["response_id", "endpoint"])
         .selectExpr("endpoint", "fetched_at", "explode(shapes) AS shape")
@@ -153,7 +151,7 @@ def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _stacked(inputs: Inputs, names) -> DataFrame:
+def _stacked(inputs: Inputs, names: Sequence[str]) -> DataFrame:
     """The named response tables as one, with each row's table in ``source``."""
     tables = (inputs.read(name).withColumn("source", F.lit(name)) for name in names)
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

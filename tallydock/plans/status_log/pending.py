@@ -78,7 +78,7 @@ def stale_reservations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that still hold stock by the seller's log although the marketplace has closed them."""
     inputs = Inputs(spark, data_dir)
     closed = orders.current_statuses(inputs.read("order_responses")).where(
-        (F.col("supplier_status") == "cancel") | F.col("wb_status").isin(*orders.CLOSED)
+        (F.col("supplier_status") == orders.CANCELED_BY_SELLER) | F.col("wb_status").isin(*orders.CLOSED)
     )
     return (
         status_log.orders_now_in(inputs.read("order_status_log"), PENDING)

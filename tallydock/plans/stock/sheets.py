@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.text import trimmed
 from tallydock.operators import grid
+from tallydock.operators.batches import into_batches
 from tallydock.operators.joins import lookup
+from tallydock.operators.ordered_groups import OrderedGroups
 from tallydock.plans.stock.ledger import MEASURES, stock_ledger
 from tallydock.sources.inputs import Inputs
 
@@ -21,8 +23,11 @@ MEASURE_HEADERS = {
 # Spreadsheets keep 15 digits of a number.
 _SHEET_INTEGER = r"\A-?[0-9]{1,15}\z"
 
+CELLS_PER_UPDATE = 1000
+
 
 def stock_layouts(sheets: DataFrame) -> DataFrame:
+    """Where each sheet keeps its product code and, in the order of ``MEASURES``, its stock figures."""
     return grid.find_layouts(sheets, [MEASURE_HEADERS[name] for name in MEASURES], KEY_MARKER)
 
 
@@ -44,3 +49,23 @@ def stock_sheet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("sheet_id", "row_idx", "measure", "product_id", "sheet_text", "ledger_value")
         .withColumn("difference", F.col("ledger_value") - on_sheet)
     )
+
+
+def stock_sheet_update_requests(spark: SparkSession, data_dir: str, *, size: int = CELLS_PER_UPDATE) -> DataFrame:
+    """The request bodies that bring the live spreadsheets in line with the ledger, a batch of cells in each.
+
+    Only cells that differ are sent, so that the buyers' own edits elsewhere in a row are never overwritten.
+    """
+    sheets = Inputs(spark, data_dir).read("stock_sheet")
+    cells = lookup(stock_sheet_drift(spark, data_dir), stock_layouts(sheets), ["sheet_id"], "inner").withColumn(
+        "column", F.map_from_arrays(F.lit(MEASURES), "places")[F.col("measure")]
+    )
+    in_order = OrderedGroups.of(cells, ["sheet_id"], ["row_idx"], then_by=["column"], sized_by=sheets)
+    address = grid.cell_address(F.col("row_idx"), F.col("column"))
+    update = F.struct(address.alias("range"), F.array(F.array("ledger_value")).alias("values"))
+    return into_batches(in_order, update, size).selectExpr(
+        "sheet_id",
+        "batch_no",
+        "size(items) AS cell_count",
+        "to_json(struct('RAW' AS valueInputOption, items AS data)) AS payload",
+    )

@@ -11,6 +11,12 @@ RECOMMENDED_SETTINGS = {
     # One response can weigh 600 KB, so buffers that count rows must hold fewer than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.windowExec.buffer.in.memory.threshold": "512",
+    # The ids that a stream has seen are kept for good, so its state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Loads and stream batches repeat the same plans; the default of 100 would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

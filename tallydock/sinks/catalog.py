@@ -169,3 +169,7 @@ SUPPLY_ORDER_LINKS = TableSpec(
 
 # The tables that the daily loads keep, and that are copied to the seller's database.
 WAREHOUSE_TABLES = (SUPPLIES, SUPPLY_ORDERS, TASK_STATUSES, RESHIPMENTS, FBS_ACTS, FBO_ACTS)
+
+DECLARED_TABLES = {
+    spec.name: spec for spec in (*WAREHOUSE_TABLES, UNFILTERED_TASK_STATUSES, STATUS_HISTORY, SUPPLY_ORDER_LINKS)
+}

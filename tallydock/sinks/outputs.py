@@ -4,39 +4,61 @@ import logging
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tallydock.folders import Folder
 from tallydock.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+_REPORTS, _STATE = "reports/", "state/"
+
 
 def publish(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Make ``rows`` the whole content of a derived table, and return them as written."""
-    table = VersionedTable(rows.sparkSession, f"{out_dir}/{name}")
+    table = output_table(rows.sparkSession, out_dir, name)
     table.overwrite(rows)
-    log.info("wrote %s/%s", out_dir, name)
+    log.info("wrote %s", table.path)
     return table.read()
 
 
 def report(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Publish what a job set aside, refused or measured, for a person to look at."""
-    return publish(rows, out_dir, f"reports/{name}")
+    return publish(rows, out_dir, _REPORTS + name)
 
 
-def summary(spark: SparkSession, records: list[dict]) -> DataFrame:
-    """A job's few lines of figures as a frame."""
-    return spark.createDataFrame(pa.Table.from_pylist(records))
+def summary(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
+    """A job's lines of figures about its own work, as a frame."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema))))
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """The current rows of a table, or of ``reports/<name>``, with any hidden columns."""
-    return VersionedTable(spark, f"{out_dir}/{name}").read()
+    return output_table(spark, out_dir, name).read()
 
 
-def state_path(out_dir: str, name: str) -> str:
-    return f"{out_dir}/state/{name}"
+def output_table(spark: SparkSession, out_dir: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, f"{out_dir}/{name}")
+
+
+def report_table(spark: SparkSession, out_dir: str, name: str) -> VersionedTable:
+    """A report that grows from run to run instead of being published whole."""
+    return output_table(spark, out_dir, _REPORTS + name)
 
 
 def state_table(spark: SparkSession, out_dir: str, name: str) -> VersionedTable:
     """A table in which a job remembers what its next run must know."""
-    return VersionedTable(spark, state_path(out_dir, name))
+    return output_table(spark, out_dir, _STATE + name)
+
+
+def state_path(out_dir: str, name: str) -> str:
+    """Where a job keeps progress that is not a table."""
+    return f"{out_dir}/{_STATE}{name}"
+
+
+def all_tables(spark: SparkSession, out_dir: str) -> dict[str, VersionedTable]:
+    """Every table written so far, reports and state included, by its path inside ``out_dir``."""
+    folder = Folder(spark, out_dir)
+    names = [part + name for part in ("", _REPORTS, _STATE) for name in folder.names_in(part)]
+    return {name: table for name in names if (table := output_table(spark, out_dir, name)).exists()}

@@ -9,6 +9,7 @@ disturbed. Each table has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -30,6 +31,8 @@ class BatchId(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
+    """One state of a table: its ``parts`` (folders and files under ``data/``) and each source's last batch."""
+
     number: int
     schema: StructType | None
     parts: list[str]
@@ -51,26 +54,32 @@ class VersionedTable:
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the current one. Version 0 is the table before its first write."""
         if number is None:
-            names = self._folder.names_in("versions")
-            number = int(names[-1].removesuffix(".json")) if names else 0
+            number = self._newest_number()
         if number == 0:
             return _ABSENT
         record = self._folder.read_json(_record_name(number))
         return Version(number, StructType.fromJson(record["schema"]), record["parts"], record["last_batches"])
 
     def exists(self) -> bool:
-        return bool(self._folder.names_in("versions"))
+        return self._has_version(1)
 
     def read(self, number: int | None = None) -> DataFrame:
+        """The rows of the given version, by default the current one. Later writes do not change them."""
         version = self.version(number)
         if version is _ABSENT:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._scan(version.parts, version.schema)
 
+    def files(self) -> set[str]:
+        """The names of the current version's data files."""
+        return self._files(self.version().parts)
+
     def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, whatever its columns were."""
         self._publish(self.version(), rows.schema, [self._write(rows)])
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
+        """Add ``rows``, unless the table has already taken their ``batch``."""
         base = self.version()
         if not base.includes(batch):
             self._check_fit(rows, base)
@@ -105,11 +114,11 @@ class VersionedTable:
         others, _ = self._take_out(base, scope)
         self._publish(base, rows.schema, [*others, self._write(rows)])
 
-    def compact(self, cluster_by: Sequence[str] = ()) -> None:
+    def compact(self, cluster_by: Sequence[str]) -> None:
         """Rewrite the table into few, evenly sized files, each covering one range of ``cluster_by``."""
         base = self.version()
-        rows = self.read(base.number)
-        arranged = rows.orderBy(*cluster_by) if cluster_by else rows.hint("rebalance")
+        # A row's place in its file breaks ties, so that a hot value is shared out among tasks.
+        arranged = self.read(base.number).orderBy(*cluster_by, "_metadata.row_index")
         self._publish(base, base.schema, [self._write(arranged)])
 
     def added_between(self, earlier: int, later: int) -> DataFrame:
@@ -129,6 +138,16 @@ class VersionedTable:
         needed = self._files({part for version in (*versions, self.version()) for part in version.parts})
         return [self._folder / f"data/{name}" for name in sorted(self._files(self._folder.names_in("data")) - needed)]
 
+    def _has_version(self, number: int) -> bool:
+        return self._folder.has(_record_name(number))
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes do; a stream makes too many to list."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._has_version(number))
+
     def _take_out(self, base: Version, scope: DataFrame) -> tuple[list[str], DataFrame | None]:
         """The parts that hold the rows outside ``scope``, and the rows inside it (None if there are none).
 

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallydock.functions.text import document_number, trimmed
 from tallydock.functions.times import act_date
-from tallydock.operators.joins import lookup
+from tallydock.operators.joins import having_key_in, lookup
 from tallydock.operators.spreading import spread_if_small
 from tallydock.sources import unzip
 from tallydock.sources.responses import with_page
@@ -44,28 +44,49 @@ LINE_HEADERS = {
     "shk_id": " - ШК товара",
 }
 
+# The columns that name an act, one downloaded copy of it, and a workbook inside that copy.
 ACT = ["account", "document"]
+COPY = ["response_id", "document"]
 WORKBOOK = ["response_id", "account", "document", "workbook"]
 
 
-def unpack(downloads: DataFrame) -> DataFrame:
+def unpack(downloads: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Open each distinct status-200 download: one row per workbook with its ``sheet``, or per ``fault``.
 
     A fault is named for the outermost level that cannot be read: bad_body, bad_archive, bad_document,
     no_workbook or bad_workbook. It never affects the other members of an archive.
+
+    Reading workbooks is the costly part. Given ``wanted``, a frame with ``account`` and ``document``,
+    only those acts are read and returned.
     """
-    answered = spread_if_small(downloads.where("http_status = 200"), ["response_id"])
-    archives = with_page(answered, "data struct<document variant>").selectExpr(
+    archives = _archives(downloads)
+    if wanted is None:
+        zipped, read = archives.dropDuplicates(["response_id"]), unzip.read_archives
+    else:
+        documents = archives.mapInArrow(unzip.split_archives, from_arrow_schema(unzip.DOCUMENTS))
+        zipped, read = only_acts(documents, wanted).dropDuplicates(COPY), unzip.read_documents
+    return spread_if_small(zipped, sized_by=downloads).mapInArrow(read, from_arrow_schema(unzip.WORKBOOKS))
+
+
+def _archives(downloads: DataFrame) -> DataFrame:
+    """Each status-200 download's zip as ``content``, or the ``fault`` for which it has none."""
+    decoded = with_page(downloads.where("http_status = 200"), "data struct<document variant>").selectExpr(
         "response_id",
         "account",
-        "schema_of_variant(page.data.document) <=> 'STRING' AS has_text",
-        "try_to_binary(string(page.data.document), 'base64') AS archive",
+        "if(schema_of_variant(page.data.document) = 'STRING', string(page.data.document), NULL) AS text",
+        "try_to_binary(text, 'base64') AS content",
+        "CASE WHEN text IS NULL THEN 'bad_body' WHEN content IS NULL THEN 'bad_archive' END AS fault",
     )
-    distinct = archives.dropDuplicates(["response_id"])
-    return distinct.mapInArrow(unzip.unpack_batches, from_arrow_schema(unzip.UNPACKED))
+    return decoded.drop("text")
+
+
+def only_acts(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of the acts that ``wanted`` names, however often it names them."""
+    return having_key_in(rows, wanted.select(*ACT))
 
 
 def faults(unpacked: DataFrame) -> DataFrame:
+    """One row per download, document or workbook that cannot be read."""
     return unpacked.where("fault IS NOT NULL").select(*WORKBOOK, "fault")
 
 
@@ -78,11 +99,13 @@ def workbooks(unpacked: DataFrame) -> DataFrame:
     return dated.withColumns({"document_number": document_number("document"), "date": act_date("date_text")})
 
 
-def registered_workbooks(downloads: DataFrame) -> DataFrame:
-    """The downloads' workbooks, with ``is_latest`` on those of each act's last readable copy."""
-    books = workbooks(materialize(unpack(downloads), "unpacked-acts"))
-    newest = books.groupBy(*ACT).agg(F.max("response_id").alias("newest"))
-    return lookup(books, newest, ACT, "inner").withColumn("is_latest", F.expr("response_id = newest")).drop("newest")
+def registered_workbooks(downloads: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The workbooks of ``unpack``. ``is_first`` and ``is_latest`` mark each act's first and last readable copy."""
+    books = workbooks(materialize(unpack(downloads, wanted), "unpacked-acts"))
+    copies = books.groupBy(*ACT).agg(F.min("response_id").alias("oldest"), F.max("response_id").alias("newest"))
+    return lookup(books, copies, ACT, "inner").selectExpr(
+        *books.columns, "response_id = oldest AS is_first", "response_id = newest AS is_latest"
+    )
 
 
 def cells(unpacked: DataFrame) -> DataFrame:

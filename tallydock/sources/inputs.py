@@ -1,12 +1,13 @@
 """The input tables and their declared schemas. Nothing is ever inferred from the files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallydock.database import configured_database
 from tallydock.folders import Folder
+from tallydock.workspace import materialize
 
-_RESPONSE = (
-    "response_id bigint, run_id string, account string, http_status int, body string, fetched_at timestamp_ntz"
-)
+_RESPONSE = "response_id bigint, run_id string, account string, http_status int, body string, fetched_at timestamp_ntz"
 
 SCHEMAS = {
     "order_responses": f"{_RESPONSE}, endpoint string, page_cursor bigint",
@@ -35,26 +36,44 @@ SCHEMAS = {
 # which a fetcher appends its log and the stock service answers. A malformed line fails the read.
 _FORMATS = {"parquet": {}, "orc": {}, "json": {"mode": "FAILFAST"}}
 
+# The tables that live in the seller's database, each with the column along which it is read in parallel.
+_DATABASE_TABLES = {
+    "order_status_log": "created_at",
+    "assembly_task": "task_id",
+    "article": "nm_id",
+    "supplies_data": "created_at",
+}
+
 
 class Inputs:
-    """A folder that holds each input table as ``<name>.<format>``: one file, or a folder of files."""
+    """A folder that holds each input table as ``<name>.<format>``: one file, or a folder of files.
+
+    A table of the seller's database that the folder lacks is read from the database, if one is configured.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._folder = Folder(spark, data_dir)
 
     def names(self) -> list[str]:
-        """The input tables that the folder holds."""
-        return [name for name in SCHEMAS if any(self._folder.has(f"{name}.{kind}") for kind in _FORMATS)]
+        """The input tables that can be read."""
+        return [name for name in SCHEMAS if self._format_of(name) or self._in_database(name)]
 
     def read(self, name: str) -> DataFrame:
+        """The table as it is now."""
         file_format = self._format_of(name)
-        path = self._folder / f"{name}.{file_format}"
-        return self.spark.read.load(path, file_format, SCHEMAS[name], **_FORMATS[file_format])
+        if file_format:
+            path = self._folder / f"{name}.{file_format}"
+            return self.spark.read.load(path, file_format, SCHEMAS[name], **_FORMATS[file_format])
+        if self._in_database(name):
+            return self._snapshot(name)
+        raise self._missing(name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it."""
         file_format = self._format_of(name)
+        if not file_format:
+            raise self._missing(name)
         entry = f"{name}.{file_format}"
         if not self._folder.has_folder(entry):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
@@ -62,8 +81,17 @@ class Inputs:
         options = _FORMATS[file_format] | ({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {})
         return self.spark.readStream.load(self._folder / entry, file_format, SCHEMAS[name], **options)
 
-    def _format_of(self, name: str) -> str:
-        for file_format in _FORMATS:
-            if self._folder.has(f"{name}.{file_format}"):
-                return file_format
-        raise FileNotFoundError(f"{self._folder.path} holds no table {name} as {', '.join(_FORMATS)}")
+    def _snapshot(self, name: str) -> DataFrame:
+        """A copy of a live table, so that every scan and every retried task sees the same rows."""
+        live = configured_database(self.spark).read(self.spark, name, split_by=_DATABASE_TABLES[name])
+        declared = [live[field.name].cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name])]
+        return materialize(live.select(*declared), name)
+
+    def _format_of(self, name: str) -> str | None:
+        return next((kind for kind in _FORMATS if self._folder.has(f"{name}.{kind}")), None)
+
+    def _in_database(self, name: str) -> bool:
+        return name in _DATABASE_TABLES and configured_database(self.spark) is not None
+
+    def _missing(self, name: str) -> FileNotFoundError:
+        return FileNotFoundError(f"{self._folder.path} holds no table {name} as {', '.join(_FORMATS)}")

@@ -59,6 +59,9 @@ CANCELED_BY_BUYER = ("canceled_by_client", "declined_by_client")
 CANCELED = ("canceled", *CANCELED_BY_BUYER)
 CLOSED = (SOLD, "defect", *CANCELED)
 
+# The seller's status of an order that the seller has called off.
+CANCELED_BY_SELLER = "cancel"
+
 # An answer says nothing if its marketplace status is null or the text 'NaN'.
 HAS_STATUS = "wb_status != 'NaN'"
 

@@ -18,6 +18,9 @@ from tallydock.operators.spreading import spread_if_small
 # Entries are ordered by when they were fetched, then by their place in the body.
 ARRIVAL = ("response_id", "entry_no")
 
+# The type of a list of which only the length matters: the parser skips whatever its entries hold.
+UNREAD_LIST = "array<struct<unused int>>"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -89,14 +92,14 @@ def endpoint_pages(responses: DataFrame, endpoint: str, schema: str, *, distinct
     latest entry of each key, saves a shuffle with ``distinct=False``.
     """
     answered = responses.where(f"endpoint = '{endpoint}' AND http_status = 200")
-    pages = with_page(spread_if_small(answered, ["response_id"]), schema)
+    pages = with_page(spread_if_small(answered), schema)
     return pages.dropDuplicates(["response_id"]) if distinct else pages
 
 
 def endpoint_chains(responses: DataFrame, endpoint: str, schema: str, rules: ChainRules) -> DataFrame:
     """The distinct responses of a paged endpoint, with their ``page`` and the columns of ``trace_chains``."""
     asked = responses.where(f"endpoint = '{endpoint}'")
-    return trace_chains(with_page(spread_if_small(asked, rules.keys), schema), rules, sized_by=asked)
+    return trace_chains(with_page(spread_if_small(asked), schema), rules, sized_by=asked)
 
 
 def entries(pages: DataFrame, path: str, fields: Fields, carry: Sequence[str], having: str | None = None) -> DataFrame:

@@ -1,14 +1,14 @@
 """Open nested act archives inside a Spark task.
 
 Spark has no reader for zip or xlsx files, so this is Python. It only gets the cells out; what they
-mean is decided by the DataFrame code in ``tallydock.sources.acts``.
+mean is decided by the DataFrame code in ``tallydock.sources.acts``. The work comes in two steps, so that
+Spark can drop unwanted documents after the cheap one and before the costly one.
 """
 
 import io
 import posixpath
 import zipfile
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -16,55 +16,71 @@ import pyarrow as pa
 # A member that would inflate beyond this is reported as damaged instead of exhausting the task's memory.
 LARGEST_MEMBER_BYTES = 1 << 30
 
-_ROWS_PER_BATCH = 50_000
+_PLACE = [("response_id", pa.int64()), ("account", pa.string()), ("document", pa.string())]
+_SHEET = pa.map_(pa.int32(), pa.map_(pa.int32(), pa.string()))
 
-UNPACKED = pa.schema(
-    [
-        ("response_id", pa.int64()),
-        ("account", pa.string()),
-        ("document", pa.string()),
-        ("workbook", pa.string()),
-        ("fault", pa.string()),
-        ("sheet", pa.map_(pa.int32(), pa.map_(pa.int32(), pa.string()))),
-    ]
-)
+DOCUMENTS = pa.schema([*_PLACE, ("fault", pa.string()), ("content", pa.binary())])
+WORKBOOKS = pa.schema([*_PLACE, ("workbook", pa.string()), ("fault", pa.string()), ("sheet", _SHEET)])
+
+# How much zipped input is opened before the results are handed back to Spark.
+_BYTES_PER_BATCH = 2 << 20
 
 # The size of a worksheet, by the file format.
 _LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
 
+Batches = Iterable[pa.RecordBatch]
+
+
+def split_archives(downloads: Batches) -> Batches:
+    """Turn (response_id, account, fault, content) rows into ``DOCUMENTS`` rows."""
+    return _expand(downloads, _documents_in, DOCUMENTS)
+
+
+def read_documents(documents: Batches) -> Batches:
+    """Turn ``DOCUMENTS`` rows into ``WORKBOOKS`` rows."""
+    return _expand(documents, _workbooks_in, WORKBOOKS)
+
+
+def read_archives(downloads: Batches) -> Batches:
+    """Both steps at once, for when every document is wanted."""
+    return read_documents(split_archives(downloads))
+
 
-def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn (response_id, account, has_text, archive) rows into ``UNPACKED`` rows."""
-    found, sheet_rows = [], 0
+def _expand(batches: Batches, members_of: Callable[[bytes], Iterator[dict]], schema: pa.Schema) -> Batches:
+    """Replace each row by one per member of its zipped ``content``. Rows without content pass through."""
     for batch in batches:
-        for download in batch.to_pylist():
-            for outcome in _open_download(download):
-                found.append({"response_id": download["response_id"], "account": download["account"], **outcome})
-                sheet_rows += 1 + len(outcome.get("sheet", ()))
-                if sheet_rows >= _ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(found, UNPACKED)
-                    found, sheet_rows = [], 0
-    if found:
-        yield pa.RecordBatch.from_pylist(found, UNPACKED)
-
-
-def _open_download(download: dict) -> Iterator[dict]:
-    """One outcome per workbook or fault; an archive without members gives one empty outcome."""
-    archive = _unless_damaged(_open_zip, download["archive"])
-    if archive is None:
-        yield {"fault": "bad_archive" if download["has_text"] else "bad_body"}
+        found, opened = [], 0
+        for row in batch.to_pylist():
+            content = row.pop("content")
+            found += [row] if content is None else [row | member for member in members_of(content)]
+            opened += len(content or b"")
+            if opened >= _BYTES_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(found, schema)
+                found, opened = [], 0
+        if found:
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+
+def _documents_in(content: bytes) -> Iterator[dict]:
+    """An archive's documents. An empty archive gives one blank row, so that it is known to have been opened."""
+    archive = _unless_damaged(_open_zip, content)
+    if archive is None or not archive.namelist():
+        yield {"fault": None if archive else "bad_archive"}
         return
-    if not archive.namelist():
-        yield {}
     for name in archive.namelist():
-        document = _unless_damaged(_open_member, archive, name)
-        workbooks = [member for member in document.namelist() if member.endswith(".xlsx")] if document else []
-        if not workbooks:
-            yield {"document": name, "fault": "no_workbook" if document else "bad_document"}
-        for workbook in workbooks:
-            sheet = _unless_damaged(_first_sheet, document, workbook)
-            outcome = {"fault": "bad_workbook"} if sheet is None else {"sheet": sheet}
-            yield {"document": name, "workbook": workbook, **outcome}
+        document = _unless_damaged(_read, archive, name)
+        yield {"document": name, "content": document, "fault": "bad_document" if document is None else None}
+
+
+def _workbooks_in(content: bytes) -> Iterator[dict]:
+    """A document's workbooks. Its other members, such as the signature, are not opened."""
+    document = _unless_damaged(_open_zip, content)
+    names = [name for name in document.namelist() if name.endswith(".xlsx")] if document else []
+    if not names:
+        yield {"fault": "no_workbook" if document else "bad_document"}
+    for name in names:
+        sheet = _unless_damaged(_first_sheet, document, name)
+        yield {"workbook": name, "sheet": sheet, "fault": "bad_workbook" if sheet is None else None}
 
 
 def _unless_damaged(read, *source):
@@ -87,13 +103,9 @@ def _read(archive: zipfile.ZipFile, name: str) -> bytes:
     return archive.read(name)
 
 
-def _open_member(archive: zipfile.ZipFile, name: str) -> zipfile.ZipFile:
-    return _open_zip(_read(archive, name))
-
-
 def _first_sheet(document: zipfile.ZipFile, name: str) -> list[tuple[int, list[tuple[int, str]]]]:
     """The non-empty cells of a workbook's first sheet, as (row, [(column, text)]) counted from 1."""
-    workbook = _open_member(document, name)
+    workbook = _open_zip(_read(document, name))
 
     def part(target: str) -> ElementTree.Element:
         return ElementTree.fromstring(_read(workbook, posixpath.normpath(posixpath.join("/xl", target))[1:]))
@@ -107,13 +119,16 @@ def _first_sheet(document: zipfile.ZipFile, name: str) -> list[tuple[int, list[t
     if not tables and "xl/sharedStrings.xml" in workbook.namelist():
         tables = ["sharedStrings.xml"]
     shared = dict(enumerate(_text(item, space) for table in tables for item in part(table).iter(f"{space}si")))
+    return [(number, list(cells.items())) for number, cells in _rows(sheet, space, shared).items()]
 
+
+def _rows(sheet: ElementTree.Element, space: str, shared: dict[int, str]) -> dict[int, dict[int, str]]:
+    """Texts by row and column. A row or cell that does not state its place follows the one before it."""
     rows, row_no = {}, 0
     for row in sheet.iter(f"{space}row"):
         row_no, column = int(row.get("r", row_no + 1)), 0
         for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")
-            column = reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0) or column + 1
+            column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
             kind = cell.get("t")
             text = _text(cell.find(f"{space}is"), space) if kind == "inlineStr" else cell.findtext(f"{space}v")
             if text and kind == "s":
@@ -122,11 +137,19 @@ def _first_sheet(document: zipfile.ZipFile, name: str) -> list[tuple[int, list[t
                 raise ValueError("a cell lies outside the sheet")
             if text:
                 rows.setdefault(row_no, {})[column] = text
-    return [(number, list(cells.items())) for number, cells in rows.items()]
+    return rows
+
+
+def _column_number(letters: str) -> int:
+    """1 for 'A', 27 for 'AA', and 0 for ''."""
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
 def _text(item: ElementTree.Element | None, space: str) -> str:
     """A plain string, or the pieces of a rich one joined. Phonetic hints are not part of it."""
     if item is None:
         return ""
-    return "".join(piece.findtext(f"{space}t") or "" for piece in (item, *item.findall(f"{space}r")))
+    return "".join([piece.findtext(f"{space}t") or "" for piece in (item, *item.findall(f"{space}r"))])

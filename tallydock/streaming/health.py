@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.functions.times import hour_start
-from tallydock.sinks.versioned import BatchId, VersionedTable
+from tallydock.sinks.outputs import output_table
+from tallydock.sinks.versioned import BatchId
 from tallydock.sources.inputs import Inputs
 from tallydock.streaming.runner import follow
 from tallydock.workspace import output_folder
@@ -26,11 +27,12 @@ def stream_fetch_health(
     is one id per response and one row per hour, spread over the cluster by key.
     """
     name, out_dir = "fetch_health", output_folder(spark, out_dir)
-    health = VersionedTable(spark, f"{out_dir}/{name}")
+    health = output_table(spark, out_dir, name)
     counts = (
         Inputs(spark, data_dir)
         .stream("order_responses", files_per_batch)
-        .select("response_id", hour_start(F.col("fetched_at")).alias("hour_start"), "account", "endpoint", "http_status")
+        .withColumn("hour_start", hour_start(F.col("fetched_at")))
+        .select("response_id", *_KEY, "http_status")
         .dropDuplicates(["response_id"])
         .groupBy(*_KEY)
         .agg(

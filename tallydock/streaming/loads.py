@@ -1,14 +1,15 @@
 """The table loads as streams. Each ends with the same table as its batch job."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.defaults import AS_OF
 from tallydock.jobs.supplies import SUPPLY_PAGES, revisable_supplies
-from tallydock.jobs.supply_orders import orders_of
+from tallydock.jobs.supply_orders import SUPPLY_CONTENTS, orders_in
 from tallydock.jobs.tasks import revisable_task_statuses
-from tallydock.operators.joins import stored_rows_for
+from tallydock.operators.joins import having_key_in, stored_rows_for
 from tallydock.plans.acts.accepted import fbs_lines, fbs_listings
 from tallydock.plans.fetching.requests import supply_fetch_worklist
 from tallydock.sinks.catalog import FBS_ACTS, RESHIPMENTS, SUPPLY_ORDERS
@@ -60,10 +61,10 @@ def stream_supply_orders(
     every: str | None = None,
 ) -> DataFrame:
     """Upsert the orders of recent supplies as their responses land."""
-    responses = Inputs(spark, data_dir).stream("supply_responses", files_per_batch)
+    contents = Inputs(spark, data_dir).stream("supply_responses", files_per_batch).where(SUPPLY_CONTENTS)
     worklist = supply_fetch_worklist(spark, data_dir, as_of=as_of)
     table = Table(spark, output_folder(spark, out_dir), SUPPLY_ORDERS)
-    return _upsert_continuously(responses, lambda batch: orders_of(worklist, batch), table, every)
+    return _upsert_continuously(contents, lambda batch: orders_in(having_key_in(batch, worklist)), table, every)
 
 
 def stream_reshipments(
@@ -94,10 +95,12 @@ def stream_fbs_acts(
     listed = materialize(fbs_listings(inputs.read("document_responses"), as_of).select(*acts.ACT).distinct(), "listed")
     table = Table(spark, output_folder(spark, out_dir), FBS_ACTS)
     downloads = inputs.stream("act_downloads", files_per_batch)
-    return _upsert_continuously(downloads, lambda batch: fbs_lines(acts.unpack(batch), listed), table, every)
+    return _upsert_continuously(downloads, lambda batch: fbs_lines(acts.unpack(batch, listed)), table, every)
 
 
-def _upsert_continuously(stream: DataFrame, rows_of, table: Table, every: str | None) -> DataFrame:
+def _upsert_continuously(
+    stream: DataFrame, rows_of: Callable[[DataFrame], DataFrame], table: Table, every: str | None
+) -> DataFrame:
     """Upsert each batch. Rows carry their origin, so late, repeated and replayed ones do no harm."""
     follow(
         stream,

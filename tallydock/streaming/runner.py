@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallydock.sinks.outputs import state_path
 from tallydock.sinks.versioned import BatchId, VersionedTable, no_rows
+from tallydock.workspace import scratch_space
 
 
 def follow(
@@ -28,7 +29,8 @@ def follow(
     def apply_batch(batch: DataFrame, number: int) -> None:
         # The query's id is saved with its progress, so numbers from a lost checkpoint are never confused.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(batch, BatchId(f"{name}/{query_id}", number))
+        with scratch_space(batch.sparkSession):
+            apply(batch, BatchId(f"{name}/{query_id}", number))
 
     query = (
         stream.writeStream.foreachBatch(apply_batch)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.plans.stock.ledger import build_ledger
-from tallydock.sinks.outputs import state_table
-from tallydock.sinks.versioned import BatchId, VersionedTable
+from tallydock.sinks.outputs import output_table, state_table
+from tallydock.sinks.versioned import BatchId
 from tallydock.sources.inputs import Inputs
 from tallydock.sources.status_log import PENDING_COUNTS, PENDING_SUMS, last_tallies, pending_tallies, per_product
 from tallydock.streaming.runner import follow
@@ -29,7 +29,7 @@ def stream_latest_order_status(
 ) -> DataFrame:
     """Keep ``current_order_status``: each order's last instant in the log and the statuses logged at it."""
     name, out_dir = "current_order_status", output_folder(spark, out_dir)
-    current = VersionedTable(spark, f"{out_dir}/{name}")
+    current = output_table(spark, out_dir, name)
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return _last_statuses(stored.unionByName(incoming).selectExpr(*_INSTANT, "explode_outer(statuses) AS status"))
@@ -52,7 +52,7 @@ def stream_stock_ledger(
 ) -> DataFrame:
     """Keep ``stock_ledger`` current as statuses are logged; an order that moves on gives its units back."""
     name, out_dir, inputs = "stock_ledger", output_folder(spark, out_dir), Inputs(spark, data_dir)
-    ledger = VersionedTable(spark, f"{out_dir}/{name}")
+    ledger = output_table(spark, out_dir, name)
     tallies = state_table(spark, out_dir, "pending_tallies")
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:

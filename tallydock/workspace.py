@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydock.folders import ScratchFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -23,14 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tallydock/{label}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job keeps its tables: ``out_dir``, or a fresh folder if the caller names none."""
-    return str(out_dir).rstrip("/") if out_dir else fresh_folder(spark, "output")
+    return str(out_dir).rstrip("/") if out_dir else f"{_own_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -39,6 +41,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the Parquet copy
     lets each reader prune columns, and gives the planner a true size to choose joins by.
     """
-    path = fresh_folder(rows.sparkSession, label)
+    spark, scratch = rows.sparkSession, _scratch.get()
+    path = f"{scratch.path if scratch else _own_folder(spark)}/{label}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Discard, when the block ends, the intermediate results that this thread materialized inside it.
+
+    Frames made inside the block must be used up inside it. Tables in an output folder are not affected.
+    """
+    scratch = ScratchFolder(spark, _own_folder(spark))
+    token = _scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        scratch.discard()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tallydock"

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallydock.sources.inputs import SCHEMAS
+from tests.support.archives import download_body
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
@@ -88,3 +89,7 @@ def supply_contents(response_id: int, supply_id: str | None, orders: list, **col
 def document_list(response_id: int, names: list[str], kind="act-income-mp", day="2025-09-20", **columns) -> dict:
     entries = [{"serviceName": name, "category": kind, "creationTime": f"{day}T12:00:00Z"} for name in names]
     return response(response_id, "list", {"data": {"documents": entries}}, **({"category": kind} | columns))
+
+
+def download(response_id: int, documents: dict[str, bytes], **columns) -> dict:
+    return response(response_id, None, download_body(documents), **columns)

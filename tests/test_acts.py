@@ -3,18 +3,15 @@
 import base64
 from datetime import date
 
-from tallydock.jobs.acts import backfill_fbs_acts, load_fbo_acts, load_fbs_acts
+from tallydock.jobs.acts import load_fbo_acts, load_fbs_acts
+from tallydock.jobs.backfill import backfill_fbs_acts
 from tallydock.plans.acts.workbooks import act_archive_faults, act_lines, act_register, act_sheet_cells
 from tallydock.sinks.catalog import FBS_ACTS
 from tallydock.sinks.outputs import read_output
 from tallydock.sinks.table import Table
-from tests.support.archives import FBO_HEADERS, act, download_body, workbook, workbook_from_xml, zipped
+from tests.support.archives import FBO_HEADERS, act, workbook, workbook_from_xml, zipped
 from tests.support.compare import rows_of
-from tests.support.landing import at, document_list, response
-
-
-def download(response_id, documents, **columns):
-    return response(response_id, None, download_body(documents), **columns)
+from tests.support.landing import at, document_list, download, response
 
 
 def test_every_kind_of_cell_is_read_from_the_first_sheet(spark, landing):

@@ -1,18 +1,21 @@
-"""Upserts into a relational database, against databases embedded in the test's own processes."""
+"""Reads from and upserts into a relational database, against databases embedded in the test's own processes."""
 
 from dataclasses import replace
 
 import duckdb
 import pytest
 
-from tallydock.jobs.database import configured_database, embedded_database, sync_tables_to_database
+from tallydock.database import configured_database, embedded_database
+from tallydock.jobs.database import sync_tables_to_database
+from tallydock.plans.status_log.pending import pending_orders_by_vendor
 from tallydock.sinks.catalog import WAREHOUSE_TABLES
 from tallydock.sinks.database import sync_tables
 from tallydock.sinks.dialects import PostgreSQL, dialect_for
 from tallydock.sinks.spec import TableSpec
 from tallydock.sinks.table import Table
+from tallydock.sources.inputs import SCHEMAS, Inputs
 from tests.support.compare import assert_same_rows, in_order, rows_of
-from tests.support.landing import frame
+from tests.support.landing import at, frame
 
 THINGS = TableSpec("things", {"id": "TEXT", "size": "INTEGER"}, ("id",), ("seen",), {"seen": "BIGINT"})
 
@@ -66,6 +69,21 @@ def test_the_six_tables_arrive_unchanged(spark, sample_tables, out_dir):
             assert_same_rows(database.read(spark, spec.name).collect(), loaded)
 
 
+def test_tables_that_the_folder_lacks_are_read_from_the_database(spark, tmp_path, database, configure):
+    log = [(order % 7, "NEW", at(1 + order % 28, micro=order)) for order in range(60)] + [(9, None, None)]
+    tables = {"order_status_log": log, "assembly_task": [(-4, 1), (1, 1), (2, None)], "article": [(1, "a")]}
+    for name, rows in (tables | {"supplies_data": []}).items():
+        database.create_from(frame(spark, SCHEMAS[name], rows), name)
+    configure({"spark.tallydock.jdbc.url": database.url, "spark.tallydock.jdbc.connections": 4})
+
+    inputs = Inputs(spark, str(tmp_path))
+    assert inputs.names() == [*tables, "supplies_data"] and inputs.read("supplies_data").isEmpty()
+    for name, rows in tables.items():
+        assert_same_rows(inputs.read(name).collect(), rows)
+    assert len(inputs.read("order_status_log").inputFiles()) == 4
+    assert pending_orders_by_vendor(spark, str(tmp_path)).collect() == [("a", 1, 0, 1)]
+
+
 def test_postgresql_statements_survive_rows_staged_twice():
     # DuckDB speaks the same INSERT ... ON CONFLICT and needs no server.
     connection, dialect = duckdb.connect(), PostgreSQL()
@@ -85,7 +103,7 @@ def test_the_connection_comes_from_settings_and_is_never_printed(spark, configur
     settings = {"url": "jdbc:postgresql://db.invalid/shop", "user": "loader", "password": "not-a-real-password"}
     configure({f"spark.tallydock.jdbc.{name}": value for name, value in settings.items()})
     database = configured_database(spark)
-    assert isinstance(database.dialect, PostgreSQL) and database.properties["user"] == "loader"
+    assert isinstance(dialect_for(database.url), PostgreSQL) and database.properties["user"] == "loader"
     assert settings["password"] not in repr(database)
     with pytest.raises(ValueError):
         dialect_for("jdbc:other:shop")

@@ -1,6 +1,7 @@
 """The command line, input formats, ad hoc SQL, the working folder, and days without any input."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -17,7 +18,12 @@ from tests.support.compare import rows_of
 from tests.support.landing import at
 
 # The commands that give a row per job, day or table even when there is nothing to load.
-ROWS_WITHOUT_INPUT = {"run_daily_loads": 7, "backfill_fbs_acts": 29, "resume_fbs_backfill": 29, "sync_tables_to_database": 6}
+ROWS_WITHOUT_INPUT = {
+    "run_daily_loads": 7,
+    "backfill_fbs_acts": 29,
+    "resume_fbs_backfill": 29,
+    "sync_tables_to_database": 6,
+}
 
 
 @pytest.mark.parametrize("name", commands())
@@ -40,6 +46,11 @@ def test_the_help_names_every_command(capsys):
     assert set(commands()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_names_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in commands() if f"`{name}" not in readme] == []
+
+
 def test_the_stock_services_answers_are_read_as_they_come(spark, tmp_path):
     reserves = [{"product_id": "a", "delivery_type_data": [{"reserve_type": "ФБС", "current_reserve": 2}]}, {"new": 1}]
     (tmp_path / "stock_reserves.json").write_text(json.dumps(reserves))
