@@ -1,5 +1,7 @@
 """Amounts and counts read from JSON values and spreadsheet cells."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ def json_number(value: Column | str, data_type: str) -> Column:
 
 def roubles(kopecks: Column, data_type: str) -> Column:
     """Kopecks as an exact amount of roubles; null if it is too large for the decimal ``data_type``."""
-    return (kopecks.try_cast("decimal(18,2)") / KOPECKS_PER_ROUBLE).try_cast(data_type)
+    # Multiplying decimals is several times faster than dividing them.
+    return (kopecks.try_cast("decimal(18,2)") * F.lit(Decimal(1) / KOPECKS_PER_ROUBLE)).try_cast(data_type)
 
 
 def roubles_or_zero(kopecks: Column) -> Column:

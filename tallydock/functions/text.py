@@ -31,15 +31,15 @@ def list_text(items: Column | str) -> Column:
     """A list of texts as the stored tables spell it: ``'a', 'b'``, with no square brackets anywhere."""
     quote = F.lit("'")
     quoted = F.concat(quote, F.array_join(items, "', '", "None"), quote)
-    return F.when(F.array_size(items) == 0, "").otherwise(F.translate(quoted, "[]", ""))
+    bare = F.replace(F.replace(quoted, F.lit("[")), F.lit("]"))
+    return F.when(F.array_size(items) == 0, "").otherwise(bare)
 
 
-def flags_text(json_object: Column | str) -> Column:
-    """A JSON object of flags as the stored tables spell it: ``'isB2b': False, 'fragile': None``."""
+def flags_text(flags: Column | str) -> Column:
+    """A map of flags as the stored tables spell it: ``'isB2b': False, 'fragile': None``."""
 
     def spelled(pair: Column) -> Column:
         flag = F.when(pair["value"], "True").when(~pair["value"], "False").otherwise("None")
         return F.concat(F.lit("'"), pair["key"], F.lit("': "), flag)
 
-    pairs = F.map_entries(F.from_json(json_object, "map<string,boolean>"))
-    return F.array_join(F.transform(pairs, spelled), ", ")
+    return F.array_join(F.transform(F.map_entries(flags), spelled), ", ")

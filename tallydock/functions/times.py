@@ -10,7 +10,8 @@ from tallydock.functions.text import trimmed
 MOSCOW = "Europe/Moscow"
 
 _ISO_CLOCK = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
-_ISO_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_ISO_IN_UTC = _ISO_CLOCK + r"Z?\z"
+_ISO_WITH_OFFSET = _ISO_CLOCK + r"[+-][0-9]{2}(?::?[0-9]{2})?\z"
 
 # Acts write their date as `"07" 09 2025 г.` or `07.09.2025 г.`.
 _ACT_DATE_DECORATION = r"г\.?"
@@ -19,11 +20,10 @@ _DAY_MONTH_YEAR = r"\A([0-9]{1,2})[. ]([0-9]{1,2})[. ](?!0000)([0-9]{4})\z"
 
 def utc_time(text: Column) -> Column:
     """An ISO 8601 date and time as UTC, null if invalid. Text without an offset is taken as UTC."""
-    zoned = F.when(text.rlike(_ISO_CLOCK + _ISO_ZONE + r"\z"), text).when(
-        text.rlike(_ISO_CLOCK + r"\z"), F.concat(text, F.lit("Z"))
-    )
-    micros = F.unix_micros(zoned.try_cast("timestamp_ltz"))
-    return F.timestamp_add("MICROSECOND", micros, midnight(date(1970, 1, 1)))
+    as_written = F.replace(text, F.lit("Z")).try_cast("timestamp_ntz")
+    micros = F.unix_micros(text.try_cast("timestamp_ltz"))
+    shifted = F.timestamp_add("MICROSECOND", micros, midnight(date(1970, 1, 1)))
+    return F.when(text.rlike(_ISO_IN_UTC), as_written).when(text.rlike(_ISO_WITH_OFFSET), shifted)
 
 
 def moscow_time(utc: Column | str) -> Column:

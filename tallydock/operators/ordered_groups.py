@@ -109,15 +109,20 @@ class OrderedGroups:
 
     def with_running_sum(self, name: str, value: Column) -> OrderedGroups:
         """The sum of ``value``, which must not be null, up to and including each row."""
-        return self._with_aggregate(name, value, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
+        return self._with_running(name, value, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
 
     def with_running_max(self, name: str, value: Column) -> OrderedGroups:
         """The greatest non-null ``value`` up to and including each row."""
-        return self._with_aggregate(name, value, F.max, F.greatest)
+        return self._with_running(name, value, F.max, F.greatest)
 
     def with_group_min(self, name: str, value: Column) -> OrderedGroups:
         """The least non-null ``value`` of the whole group."""
-        return self._with_aggregate(name, value, F.min, F.least, running=False)
+        whole_group = self._window(self.keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        small = self.small.withColumn(name, F.min(value).over(whole_group))
+        if self.large is None:
+            return replace(self, small=small)
+        least = materialize(self.large.groupBy("_group").agg(F.min(value).alias(name)), "carried")
+        return replace(self, small=small, large=self.large.join(_sent_along(least, self.slices), "_group"))
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """The preceding row's ``value``, which must not be null; null for a group's first row."""
@@ -127,11 +132,9 @@ class OrderedGroups:
         """The following row's ``value``, which must not be null; null for a group's last row."""
         return self._with_neighbour(name, value, F.lead, F.lag)
 
-    def _with_aggregate(
-        self, name: str, value: Column, aggregate: Callable, combine: Callable, running: bool = True
-    ) -> OrderedGroups:
+    def _with_running(self, name: str, value: Column, aggregate: Callable, combine: Callable) -> OrderedGroups:
         def up_to(window: WindowSpec, last: int) -> WindowSpec:
-            return window.rowsBetween(Window.unboundedPreceding, last if running else Window.unboundedFollowing)
+            return window.rowsBetween(Window.unboundedPreceding, last)
 
         return self._with_column(
             name,

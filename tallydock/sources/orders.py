@@ -12,7 +12,7 @@ from tallydock.operators.page_chains import ChainRules
 from tallydock.operators.picking import last_per_key
 from tallydock.sources.responses import ARRIVAL, Fields, endpoint_chains, endpoint_pages, entries
 
-# Prices are variants because the API sometimes sends text in their place. Objects stay JSON text.
+# Prices are variants because the API sometimes sends text in their place. The address stays JSON text.
 ORDER = Fields(
     {
         "id": "bigint",
@@ -38,7 +38,7 @@ ORDER = Fields(
         "convertedCurrencyCode": "int",
         "cargoType": "int",
         "isZeroOrder": "boolean",
-        "options": "string",
+        "options": "map<string,boolean>",
     }
 )
 PRICES = ("price", "converted_price", "scan_price")
