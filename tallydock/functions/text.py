@@ -43,3 +43,9 @@ def flags_text(flags: Column | str) -> Column:
         return F.concat(F.lit("'"), pair["key"], F.lit("': "), flag)
 
     return F.array_join(F.transform(F.map_entries(flags), spelled), ", ")
+
+
+def readable_json(json_object: Column) -> Column:
+    """A JSON object's text with emoji and other rare characters spelled out; Spark's parser escapes them."""
+    respelled = F.to_json(F.from_json(json_object, "map<string,variant>"))
+    return F.coalesce(F.when(json_object.contains(r"\uD"), respelled), json_object)

@@ -48,6 +48,11 @@ def hour_start(time: Column) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The time from ``start`` to ``end`` as an exact decimal, so that sums do not depend on their order."""
+    return (end - start).cast("decimal(18,6)")
+
+
 def days_before(as_of: date, days: int) -> tuple[date, date]:
     """The first and last of the ``days`` whole days that precede ``as_of``."""
     if days < 1:

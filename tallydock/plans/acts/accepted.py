@@ -14,6 +14,7 @@ from tallydock.functions.text import FBS_DOCUMENT_NUMBER, document_number, produ
 from tallydock.functions.times import days_before
 from tallydock.operators.upsert import winners
 from tallydock.sinks.catalog import FBO_ACTS, FBS_ACTS
+from tallydock.sinks.table import loaded_table
 from tallydock.sources import acts
 from tallydock.sources.documents import FBO_ACT, FBS_ACT, created_between, document_rows
 from tallydock.sources.inputs import Inputs
@@ -48,8 +49,10 @@ def fbs_lines(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def accepted_fbs_lines(inputs: Inputs, as_of: date) -> DataFrame:
-    """The rows that a load into an empty FBS table would leave, without writing it."""
+def accepted_fbs_lines(inputs: Inputs, as_of: date, out_dir: str | None) -> DataFrame:
+    """The FBS table in ``out_dir`` if it has been loaded, else the rows that a first load would leave."""
+    if loaded := loaded_table(inputs.spark, out_dir, FBS_ACTS):
+        return loaded.read()
     unpacked = acts.unpack(inputs.read("act_downloads"), fbs_listings(inputs.read("document_responses"), as_of))
     return winners(fbs_lines(unpacked), FBS_ACTS.key, FBS_ACTS.origin)
 

@@ -6,5 +6,6 @@ SELECT c.account, day,
         WHERE d.account = c.account AND d.category = 'act-income-mp' AND d.created_at::DATE = day) AS documents
 FROM (SELECT account, DATE '2025-09-02' + unnest(range(29))::INT AS day FROM seller_accounts WHERE has_token) c
 LEFT JOIN document_responses r
-    ON r.account = c.account AND endpoint = 'list' AND category = 'act-income-mp' AND day BETWEEN begin_date AND end_date
+    ON r.account = c.account AND endpoint = 'list' AND category = 'act-income-mp'
+    AND day BETWEEN begin_date AND end_date
 GROUP BY c.account, day

@@ -3,7 +3,8 @@ WITH entries AS (
     SELECT *, count(*) OVER (PARTITION BY endpoint) AS all_entries
     FROM (
         SELECT endpoint, fetched_at,
-               unnest(if(endpoint = 'supplies', json_extract(doc, '$.supplies[*]'), json_extract(doc, '$.orders[*]'))) AS e
+               unnest(if(endpoint = 'supplies',
+                         json_extract(doc, '$.supplies[*]'), json_extract(doc, '$.orders[*]'))) AS e
         FROM landed_responses
         WHERE http_status = 200 AND endpoint IN ('orders', 'statuses', 'supplies', 'supply_orders')
     )

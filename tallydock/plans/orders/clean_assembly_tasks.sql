@@ -11,7 +11,8 @@ SELECT response_id, entry_no, run_id,
        comment, delivery_type, order_uid, color_code, rid,
        timezone('UTC', instant) AS created_at,
        timezone('Europe/Moscow', instant) AS created_at_msk,
-       if(offices = [], '', translate(array_to_string(['''' || x || '''' FOR x IN offices], ', '), '[]', '')) AS offices,
+       if(offices = [], '', translate(array_to_string(['''' || x || '''' FOR x IN offices], ', '), '[]', ''))
+           AS offices,
        if(skus = [], '', translate(array_to_string(['''' || x || '''' FOR x IN skus], ', '), '[]', '')) AS skus,
        warehouse_id, chrt_id, currency_code, converted_currency_code, cargo_type, is_zero_order,
        if(flags = [], '', array_to_string(

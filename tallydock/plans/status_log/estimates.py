@@ -41,7 +41,7 @@ def approx_status_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFram
         .groupBy(F.expr("cast(valid_from AS date) AS day"), "status")
         .agg(
             F.count("*").alias("periods"),
-            F.percentile_approx("seconds", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("waits"),
+            F.percentile_approx(F.col("seconds").cast("double"), [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("waits"),
         )
         .selectExpr(
             "day", "status", "periods", "waits[0] AS p50_seconds", "waits[1] AS p90_seconds", "waits[2] AS p99_seconds"

@@ -21,8 +21,8 @@ def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("moves"),
             F.count_distinct("order_id").alias("order_count"),
-            F.avg("seconds").alias("mean_seconds"),
-            F.max("seconds").alias("max_seconds"),
+            F.expr("double(sum(seconds)) / count(*) AS mean_seconds"),
+            F.expr("double(max(seconds)) AS max_seconds"),
         )
     )
 

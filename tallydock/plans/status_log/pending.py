@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.defaults import AS_OF
-from tallydock.functions.times import days_before, midnight
+from tallydock.functions.times import days_before, midnight, seconds_between
 from tallydock.sources import orders, status_log
 from tallydock.sources.inputs import Inputs
 from tallydock.sources.status_log import PENDING, PENDING_SUMS, per_product
@@ -41,7 +41,7 @@ def pending_order_ageing(spark: SparkSession, data_dir: str, *, as_of: date = AS
     inputs = Inputs(spark, data_dir)
     aged = (
         status_log.orders_now_in(inputs.read("order_status_log"), PENDING)
-        .withColumn("hours", F.timestamp_diff("HOUR", "since", midnight(as_of)))
+        .withColumn("hours", seconds_between(F.col("since"), midnight(as_of)) / 3600)
         .selectExpr("*", "since AS oldest_since", *(f"int({ages}) AS {band}" for band, ages in _AGE_BANDS.items()))
     )
     measures = dict.fromkeys(_AGE_BANDS, F.sum) | {"oldest_since": F.min}

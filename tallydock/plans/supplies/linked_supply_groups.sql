@@ -4,7 +4,8 @@ WITH RECURSIVE contents AS (
 ), reach(supply_id, other) AS (
     SELECT supply_id, supply_id FROM contents
     UNION
-    SELECT reach.supply_id, b.supply_id FROM reach JOIN contents a ON a.supply_id = reach.other JOIN contents b USING (id)
+    SELECT reach.supply_id, b.supply_id
+    FROM reach JOIN contents a ON a.supply_id = reach.other JOIN contents b USING (id)
 )
 SELECT reach.supply_id, min(other) AS group_id,
        count(DISTINCT other) AS group_supplies, count(DISTINCT id) AS group_orders

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.functions.times import seconds_between
 from tallydock.operators.joins import lookup
 from tallydock.operators.picking import last_per_key
 from tallydock.operators.quantiles import exact_quantiles
@@ -56,7 +57,8 @@ def supply_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     supplies = current_supplies(
         inputs.read("supply_responses"), inputs.read("supplies_data"), [*office, "closed_at", "scan_dt", "reject_dt"]
     )
-    wait = F.expr("if(scan_dt >= closed_at, timestampdiff(SECOND, closed_at, scan_dt), NULL) AS wait")
+    closed, scanned = F.col("closed_at"), F.col("scan_dt")
+    wait = F.when(scanned >= closed, seconds_between(closed, scanned).cast("bigint")).alias("wait")
     histogram = materialize(
         supplies.groupBy(*office, wait).agg(
             F.count("*").alias("supplies"),

@@ -96,3 +96,9 @@ class Table:
         if repeat:
             raise RepeatedKeyError(f"the batch for {self.spec.name} repeats a key: {repeat.asDict()}")
         return rows
+
+
+def loaded_table(spark: SparkSession, out_dir: str | None, spec: TableSpec) -> Table | None:
+    """The table, if there is an ``out_dir`` and some load has written the table to it."""
+    table = Table(spark, out_dir, spec) if out_dir else None
+    return table if table and table.storage.exists() else None

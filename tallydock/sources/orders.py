@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.numbers import json_number, roubles
-from tallydock.functions.text import flags_text, list_text, product_code
+from tallydock.functions.text import flags_text, list_text, product_code, readable_json
 from tallydock.functions.times import moscow_time, utc_time
 from tallydock.operators.page_chains import ChainRules
 from tallydock.operators.picking import last_per_key
@@ -79,6 +79,8 @@ def order_rows(responses: DataFrame, columns: Collection[str] | None = None) ->
     fields = ORDER.only(None if columns is None else ["id", *columns])
     pages = order_chains(responses, fields).where("kept")
     rows = entries(pages, "orders", fields, ["run_id", "account"], having="id")
+    if "address" in fields.columns:
+        rows = rows.withColumn("address", readable_json(F.col("address")))
     prices = [name for name in PRICES if name in fields.columns]
     return rows.withColumns({name: json_number(name, "decimal(38,0)").try_cast("bigint") for name in prices})
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.functions.times import seconds_between
 from tallydock.operators.joins import lookup
 from tallydock.operators.ordered_groups import OrderedGroups
 from tallydock.sources.inputs import Inputs
@@ -101,9 +102,9 @@ def periods(log: DataFrame) -> DataFrame:
 
 
 def moves(log: DataFrame) -> DataFrame:
-    """The periods that have ended, with their length in ``seconds``."""
+    """The periods that have ended, with their exact length in ``seconds``."""
     ended = periods(log).where("next_status IS NOT NULL")
-    return ended.withColumn("seconds", F.expr("timestampdiff(MICROSECOND, valid_from, valid_to) / 1e6"))
+    return ended.withColumn("seconds", seconds_between(F.col("valid_from"), F.col("valid_to")))
 
 
 def with_product(orders: DataFrame, inputs: Inputs, how: str = "inner") -> DataFrame:

@@ -7,7 +7,8 @@ WITH pages AS (
 ), marked AS (
     SELECT *,
            CASE WHEN good
-                THEN if(coalesce(json_array_length(body, '$.supplies'), 0) = 0 OR (body ->> 'next') = '0', 'complete', NULL)
+                THEN if(coalesce(json_array_length(body, '$.supplies'), 0) = 0 OR (body ->> 'next') = '0',
+                        'complete', NULL)
                 WHEN http_status IN (400, 401, 403) THEN 'refused'
                 WHEN count(*) FILTER (http_status NOT IN (0, 200))
                      OVER (PARTITION BY run_id, account, stretch ORDER BY response_id) = 10 THEN 'gave_up' END AS stop

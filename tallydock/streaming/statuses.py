@@ -13,10 +13,11 @@ from tallydock.sinks.versioned import BatchId
 from tallydock.sources.inputs import Inputs
 from tallydock.sources.status_log import PENDING_COUNTS, PENDING_SUMS, last_tallies, pending_tallies, per_product
 from tallydock.streaming.runner import follow
-from tallydock.workspace import output_folder
+from tallydock.workspace import materialize, output_folder
 
 _ORDER = ["order_id"]
 _INSTANT = ["order_id", "created_at"]
+_IS_PENDING = " OR ".join(f"{count} > 0" for count in PENDING_COUNTS)
 
 
 def stream_latest_order_status(
@@ -62,7 +63,8 @@ def stream_stock_ledger(
     def apply(batch: DataFrame, batch_id: BatchId | None) -> None:
         # Rows at one instant add up across batches; the id keeps a replayed batch from adding twice.
         tallies.merge(last_tallies(pending_tallies(batch, _INSTANT), _ORDER), _ORDER, combine, batch_id)
-        pending = tallies.read().where(" OR ".join(f"{count} > 0" for count in PENDING_COUNTS))
+        # Written down, the few pending orders show their true size, which can spare the tasks a shuffle.
+        pending = materialize(tallies.read().where(_IS_PENDING), "pending")
         ledger.overwrite(build_ledger(inputs, per_product(pending, inputs, PENDING_SUMS)))
 
     follow(_timed_log(inputs, files_per_batch), apply, name=name, out_dir=out_dir, target=ledger, every=every)

@@ -70,7 +70,8 @@ def test_damage_is_reported_at_its_level_and_spares_the_rest(spark, landing, out
         *((number, None, None, "bad_body") for number in (2, 3, 4)),
         *((number, None, None, "bad_archive") for number in (5, 6)),
     ]
-    assert rows_of(act_sheet_cells(spark, folder), "document", "value") == [("mixed.zip", "kept"), ("unsigned.zip", "kept")]
+    cells = rows_of(act_sheet_cells(spark, folder), "document", "value")
+    assert cells == [("mixed.zip", "kept"), ("unsigned.zip", "kept")]
 
 
 def test_columns_are_found_by_the_leftmost_exact_header(spark, landing):
@@ -149,10 +150,11 @@ def test_fbo_lines_load_once_even_if_their_listing_comes_late(spark, landing, ou
 
 def test_a_backfill_resumes_at_its_open_days_and_then_rests(spark, landing, out_dir):
     days = {"newer": "2025-09-30", "older": "2025-09-28", "outside": "2025-09-27"}
-    landing.add(
-        document_responses=[document_list(at, [name], day=days[name], run_id=name) for at, name in enumerate(days)],
-        act_downloads=[download(9 - at, {f"{name}.zip": act([[at, 11, None, "s", 1]])}) for at, name in enumerate(days)],
-    )
+    for number, (name, day) in enumerate(days.items()):
+        landing.add(
+            document_responses=[document_list(number, [name], day=day, run_id=name)],
+            act_downloads=[download(9 - number, {f"{name}.zip": act([[number, 11, None, "s", 1]])})],
+        )
     table = Table(spark, out_dir, FBS_ACTS)
 
     def backfill(**limit):

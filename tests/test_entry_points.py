@@ -71,7 +71,9 @@ def test_a_read_query_runs_as_written_and_leaves_no_views(spark, landing):
     assert spark.catalog.listTables() == []
 
 
-@pytest.mark.parametrize("sql", ["DROP TABLE article", "SELECT 1; SET a = 1", "FROM article INSERT INTO other SELECT *"])
+@pytest.mark.parametrize(
+    "sql", ["DROP TABLE article", "SELECT 1; SET a = 1", "FROM article INSERT INTO other SELECT *"]
+)
 def test_a_read_query_cannot_change_anything(spark, landing, sql):
     with pytest.raises(ParseException):
         run_read_query(spark, landing.path, sql=sql)

@@ -71,8 +71,9 @@ def test_delivery_odds_follow_each_products_own_moves(spark, landing):
         3: ["NEW", "ON_HOLD"],
         4: ["NEW", "DELIVERED"],
     }
+    logged = [(order, status, at(day)) for order in histories for day, status in enumerate(histories[order], 1)]
     landing.add(
-        order_status_log=[(order, status, at(day)) for order in histories for day, status in enumerate(histories[order], 1)],
+        order_status_log=logged,
         assembly_task=[(1, 10), (2, 10), (3, 11), (4, 12)],
         article=[(10, "a"), (11, "b"), (12, None)],
     )

@@ -37,7 +37,8 @@ def test_a_late_refusal_takes_a_chain_back(spark, landing, out_dir):
 @pytest.mark.parametrize("table", ["_candidates", "assembly_task_status_model", "_responses"])
 def test_a_task_load_that_stops_at_any_commit_is_finished_by_the_next(spark, landing, out_dir, table):
     statuses = [(1, None, "sold"), (2, "new", "waiting"), (2, "cancel", "waiting"), (2, "new", "NaN")]
-    landing.add(order_responses=[order_page(5, [{"id": 1, "comment": "beyond the end"}, 2]), status_answer(6, statuses)])
+    page = order_page(5, [{"id": 1, "comment": "beyond the end"}, 2])
+    landing.add(order_responses=[page, status_answer(6, statuses)])
     load_task_status_model(spark, landing.path, out_dir=out_dir)
 
     later_run = [order_page(7, [1], run_id="later"), status_answer(8, statuses, run_id="later")]
@@ -60,7 +61,11 @@ def test_a_late_status_replaces_the_row_without_one(spark, landing, out_dir):
 
 def test_reshipments_without_an_order_are_inserted_once_each(spark, landing, out_dir):
     unknown = {"supplyId": "s", "orderId": None}
-    as_list = [{"orders": [unknown, {"orderId": 1, "supplyId": "s"}]}, {}, {"orders": [None, {}, unknown, {"orderId": 1}]}]
+    as_list = [
+        {"orders": [unknown, {"orderId": 1, "supplyId": "s"}]},
+        {},
+        {"orders": [None, {}, unknown, {"orderId": 1}]},
+    ]
     answer = response(2, "reshipments", as_list)
     landing.add(supply_responses=[answer, answer, response(3, "reshipments", status=500, account="down")])
     with stop_before_commit("_responses"):
@@ -76,6 +81,8 @@ def test_the_status_history_takes_each_response_once(spark, landing, out_dir):
     landing.add(order_responses=[repeated, status_answer(2, [(1, None, None)], fetched_at=at(15))])
     history = append_status_history(spark, landing.path, out_dir=out_dir)
     assert rows_of(history, "fetched_at", "note") == [(at(2), None), (at(2), None), (at(15), None)]
+    changes = rows_of(read_output(spark, out_dir, "reports/status_history_columns"))
+    assert changes == [(["note"], ["entry_no", "run_id"])] * 2
 
 
 def test_links_and_progress_are_the_same_when_loaded_twice(spark, landing, out_dir):

@@ -25,7 +25,9 @@ def test_cancellation_risk_is_as_good_as_a_plain_logistic_fit(spark, sample_tabl
                    [1, ln(converted_price), ((cargo_type > 1) IS TRUE)::INT, (is_zero_order IS TRUE)::INT,
                     ((delivery_type != 'fbs') IS TRUE)::INT]
             FROM ({definitions.sql("last_listed_tasks")})
-            LEFT JOIN (SELECT *, CASE WHEN wb_status = 'sold' THEN 0 WHEN wb_status LIKE '%by_client' THEN 1 END AS label
+            LEFT JOIN (SELECT *,
+                              CASE WHEN wb_status = 'sold' THEN 0 WHEN wb_status LIKE '%by_client' THEN 1 END
+                                  AS label
                        FROM ({definitions.sql("current_task_status")})) USING (account, id)
             WHERE created_at IS NOT NULL AND converted_price > 0"""
     )

@@ -59,7 +59,8 @@ def test_patching_changes_only_target_cells_of_matching_rows(spark, warehouse, o
     before = sheet(1, header, ["b", "x", "a"], ["", "", "b", None, "", "kept", "too"], *untouched)
     after = sheet(1, header, ["b", "-2", "a", "", "8"], ["", "-2", "b", None, "0", "kept", "too"], *untouched)
 
-    assert rows_of(publish_stock_sheet(spark, warehouse.add(stock_sheet=before + others), out_dir=out_dir)) == after + others
+    patched = publish_stock_sheet(spark, warehouse.add(stock_sheet=before + others), out_dir=out_dir)
+    assert rows_of(patched) == after + others
     assert rows_of(read_output(spark, out_dir, "reports/unpatched_sheets")) == [
         (2, "no key column"),
         (3, "no target column"),
@@ -68,7 +69,8 @@ def test_patching_changes_only_target_cells_of_matching_rows(spark, warehouse, o
 
 
 def test_a_null_in_a_patch_keeps_the_cell_and_patching_twice_is_patching_once(spark):
-    sheets = frame(spark, "sheet_id int, row_idx int, cells array<string>", sheet(1, ["k"], ["key", "x", "y"], ["k", "1"]))
+    rows = sheet(1, ["k"], ["key", "x", "y"], ["k", "1"])
+    sheets = frame(spark, "sheet_id int, row_idx int, cells array<string>", rows)
     layouts = grid.find_layouts(sheets, ["x", "y"], "KEY", header_row=2)
     patch = frame(spark, "code string, x int, y int", [("k", None, 2)])
     for _ in range(2):
@@ -98,5 +100,6 @@ def test_shortages_are_written_by_position(spark, warehouse, out_dir):
     warehouse.add(stock_sheet=[header, (1, 2, ["listed"]), *below, *lacking])
 
     written = [(1, 2, ["listed", "2", "", "a"]), (1, 3, ["", "2", "", "b"])]
-    assert rows_of(write_shortage_columns(spark, warehouse.path, out_dir=out_dir)) == [header, *written, *below, *lacking]
+    sheets = write_shortage_columns(spark, warehouse.path, out_dir=out_dir)
+    assert rows_of(sheets) == [header, *written, *below, *lacking]
     assert rows_of(read_output(spark, out_dir, "reports/shortage_errors")) == [(2, "missing header: Дефицит_шт")]
