@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.sinks.outputs import all_tables, summary
+from tallydock.sinks.versioned import loose_writes
 
 
-def compact_tables(spark: SparkSession, out_dir: str, *, min_parts: int = 2) -> DataFrame:
-    """Rewrite each table that has grown to ``min_parts`` pieces into few files, in order of arrival.
+def compact_tables(spark: SparkSession, out_dir: str, *, min_writes: int = 2) -> DataFrame:
+    """Compact each table that is scattered over ``min_writes`` writes, without waiting until it does so itself.
 
-    Loads change recent rows. Once those lie together, an upsert rewrites a few files and skips the rest.
-    Returns the tables that were rewritten, with their files before and after.
+    That pays after a first large load, whose files each hold rows of all ages. Returns the tables that
+    were rewritten, with their files before and after.
     """
     outcomes = []
     for name, table in all_tables(spark, out_dir).items():
-        version = table.version()
-        if len(version.parts) >= min_parts:
-            columns, files_before = version.schema.names, len(table.files())
-            table.compact(cluster_by=["response_id" if "response_id" in columns else columns[0]])
+        if loose_writes(table.version().parts) >= min_writes:
+            files_before = len(table.files())
+            table.compact()
             outcomes.append({"table_name": name, "files_before": files_before, "files_after": len(table.files())})
     return summary(spark, outcomes, "table_name string, files_before bigint, files_after bigint")
 

@@ -15,15 +15,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallydock.operators.hot_keys import ROWS_PER_TASK, hot_keys, task_capacity
 from tallydock.operators.joins import lookup
 from tallydock.workspace import materialize
 
-# A session setting that replaces every caller's idea of how many rows one task should order.
-ROWS_PER_TASK_SETTING = "spark.tallydock.orderedRowsPerTask"
-ROWS_PER_TASK = 50_000
-
-# How many rows are sampled from a task's worth of them: to see whether any group is large, and to cut it.
-_PROBES_PER_TASK = 16
+# How many cut points are sampled from a task's worth of rows.
 _CUTS_PER_TASK = 4
 
 # On a larger input the slices grow and their number does not.
@@ -78,7 +74,7 @@ class OrderedGroups:
                 columns must be those that the rows are ordered by.
         """
         groups = cls(tuple(keys), (*order, *then_by), rows)
-        rows_per_task = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(rows_per_task)))
+        rows_per_task = task_capacity(rows.sparkSession, rows_per_task)
         cuts = _cut_points(rows if sized_by is None else sized_by, keys, order, rows_per_task)
         slices = 0 if cuts is None else cuts.agg(F.sum(F.size("_cuts") + 1)).first()[0]
         if slices:
@@ -188,9 +184,7 @@ def _sent_along(per_slice: DataFrame, slices: int) -> DataFrame:
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_task: int) -> DataFrame | None:
     """The keys of each large group, with a ``_group`` number and its sorted ``_cuts``; None if none is large."""
-    probed = min(1.0, _PROBES_PER_TASK / rows_per_task)
-    sizes = rows.select(*keys).sample(probed, seed=0).groupBy(*keys).agg((F.count("*") / probed).alias("size"))
-    if sizes.where(F.col("size") > rows_per_task).isEmpty():
+    if hot_keys(rows, keys, rows_per_task).isEmpty():
         return None
     cuts = (
         rows.select(*keys, F.struct(*order).alias("_cut"))

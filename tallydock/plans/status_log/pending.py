@@ -21,8 +21,7 @@ def latest_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_by_product(inputs: Inputs) -> DataFrame:
     """Per product code, the latest log rows in each pending status; orders without a task or a card drop out."""
-    pending = status_log.latest_rows(inputs.read("order_status_log"), PENDING)
-    return per_product(status_log.pending_tallies(pending, ["order_id"]), inputs, PENDING_SUMS)
+    return per_product(status_log.pending_now(inputs.read("order_status_log")), inputs, PENDING_SUMS)
 
 
 def pending_orders_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:

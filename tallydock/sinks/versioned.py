@@ -21,6 +21,11 @@ from pyspark.sql.types import StructType
 from tallydock.folders import Folder
 from tallydock.operators.joins import lookup, stored_rows_for
 
+# A table compacts itself once it is scattered over more writes than this, as a stream's soon is.
+MOST_LOOSE_WRITES = 50
+
+_COMPACTED = "compacted-"
+
 
 class BatchId(NamedTuple):
     """A batch's rising number within its source. A table takes each batch once, however often it is offered."""
@@ -114,12 +119,17 @@ class VersionedTable:
         others, _ = self._take_out(base, scope)
         self._publish(base, rows.schema, [*others, self._write(rows)])
 
-    def compact(self, cluster_by: Sequence[str]) -> None:
-        """Rewrite the table into few, evenly sized files, each covering one range of ``cluster_by``."""
+    def compact(self) -> None:
+        """Rewrite what has been written since the last compaction into few files, in order of arrival.
+
+        Loads change recent rows. Once those lie together, a merge rewrites a few files and skips the rest.
+        """
         base = self.version()
+        arrival = "response_id" if "response_id" in base.schema.names else base.schema.names[0]
         # A row's place in its file breaks ties, so that a hot value is shared out among tasks.
-        arranged = self.read(base.number).orderBy(*cluster_by, "_metadata.row_index")
-        self._publish(base, base.schema, [self._write(arranged)])
+        arranged = self._scan(_loose(base.parts), base.schema).orderBy(arrival, "_metadata.row_index")
+        settled = [part for part in base.parts if part.startswith(_COMPACTED)]
+        self._publish(base, base.schema, [*settled, self._write(arranged, _COMPACTED)])
 
     def added_between(self, earlier: int, later: int) -> DataFrame:
         """The rows of version ``later`` that version ``earlier`` lacks. Only files that differ are read."""
@@ -185,8 +195,8 @@ class VersionedTable:
         paths = [self._folder / f"data/{part}" for part in sorted(parts)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _write(self, rows: DataFrame) -> str:
-        part = uuid.uuid4().hex
+    def _write(self, rows: DataFrame, prefix: str = "") -> str:
+        part = prefix + uuid.uuid4().hex
         rows.write.parquet(self._folder / f"data/{part}")
         return part
 
@@ -194,6 +204,8 @@ class VersionedTable:
         last_batches = base.last_batches | ({batch.source: batch.number} if batch else {})
         record = {"schema": schema.jsonValue(), "parts": parts, "last_batches": last_batches}
         self._folder.publish_json(_record_name(base.number + 1), record)
+        if loose_writes(parts) > MOST_LOOSE_WRITES:
+            self.compact()
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -201,5 +213,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
+def loose_writes(parts: list[str]) -> int:
+    """How many writes that have not been compacted yet contribute to ``parts``."""
+    return len({part.partition("/")[0] for part in _loose(parts)})
+
+
+def _loose(parts: list[str]) -> list[str]:
+    return [part for part in parts if not part.startswith(_COMPACTED)]
+
+
 def _record_name(number: int) -> str:
     return f"versions/{number:012d}.json"

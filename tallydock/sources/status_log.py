@@ -1,7 +1,7 @@
 """What the seller's append-only status log says about each order.
 
 One stuck order can hold a large share of the log, so everything here either aggregates before it
-shuffles or goes through ``OrderedGroups``.
+shuffles or sets such orders apart.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.times import seconds_between
 from tallydock.operators.joins import lookup
 from tallydock.operators.ordered_groups import OrderedGroups
+from tallydock.operators.picking import all_last_per_key
 from tallydock.sources.inputs import Inputs
 
 # The statuses in which an order still waits for its goods, and those in which it is over.
@@ -25,16 +26,26 @@ CANCELED = "CANCELED"
 PENDING_COUNTS = {"new_count": NEW, "in_technical_supply_count": IN_TECHNICAL_SUPPLY}
 PENDING_SUMS = dict.fromkeys(PENDING_COUNTS, F.sum)
 
+INSTANT = ["order_id", "created_at"]
 
-def latest_rows(log: DataFrame, statuses: Sequence[str] | None = None) -> DataFrame:
-    """Every log row at its order's last instant, ties and repeats included; of ``statuses`` only, if given."""
-    wanted = F.lit(True) if statuses is None else F.col("status").isin(*statuses)
+
+def latest_rows(log: DataFrame) -> DataFrame:
+    """Every log row at its order's last instant, ties and repeats included."""
+    return all_last_per_key(log, "order_id", "created_at")
+
+
+def pending_now(log: DataFrame) -> DataFrame:
+    """For each order that is pending, the ``PENDING_COUNTS`` of its latest rows.
+
+    Both sides of the join are aggregates with one row per key, so a stuck order weighs nothing in it.
+    """
+    is_pending = F.col("status").isin(*PENDING)
     instants = log.groupBy("order_id").agg(
-        F.max("created_at").alias("created_at"), F.max(F.when(wanted, F.col("created_at"))).alias("last_wanted")
+        F.max("created_at").alias("created_at"), F.max(F.when(is_pending, F.col("created_at"))).alias("last_pending")
     )
-    # Most orders have moved on from any given status, which leaves few instants to join back.
-    current = instants.where("created_at = last_wanted").drop("last_wanted")
-    return lookup(log.where(wanted), current, ["order_id", "created_at"], "left_semi")
+    # Most orders have moved on, which leaves few instants to look up.
+    current = instants.where("created_at = last_pending")
+    return pending_tallies(log.where(is_pending), INSTANT).join(current, INSTANT, "left_semi")
 
 
 def orders_now_in(log: DataFrame, statuses: Sequence[str]) -> DataFrame:

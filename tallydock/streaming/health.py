@@ -8,10 +8,13 @@ from tallydock.sinks.outputs import output_table
 from tallydock.sinks.versioned import BatchId
 from tallydock.sources.inputs import Inputs
 from tallydock.streaming.runner import follow
-from tallydock.workspace import output_folder
+from tallydock.workspace import materialize, output_folder
 
 _KEY = ["hour_start", "account", "endpoint"]
 
+# Which responses each column counts.
+_COUNTS = {"responses": "true", "failed": "http_status != 200", "rate_limited": "http_status = 429"}
+
 
 def stream_fetch_health(
     spark: SparkSession,
@@ -24,28 +27,33 @@ def stream_fetch_health(
     """Keep ``fetch_health``: order responses, failures and rate limits per hour, account and endpoint.
 
     A response counts once and in its own hour however late it lands, so there is no watermark. The state
-    is one id per response and one row per hour, spread over the cluster by key.
+    is one small row per response, spread over the cluster by key.
     """
     name, out_dir = "fetch_health", output_folder(spark, out_dir)
     health = output_table(spark, out_dir, name)
-    counts = (
-        Inputs(spark, data_dir)
-        .stream("order_responses", files_per_batch)
-        .withColumn("hour_start", hour_start(F.col("fetched_at")))
-        .select("response_id", *_KEY, "http_status")
-        .dropDuplicates(["response_id"])
-        .groupBy(*_KEY)
-        .agg(
-            F.count("*").alias("responses"),
-            F.expr("count_if(http_status != 200) AS failed"),
-            F.expr("count_if(http_status = 429) AS rate_limited"),
-        )
-    )
 
-    def apply(changed: DataFrame, _: BatchId | None) -> None:
-        # Spark sends whole counts, not increments, so a replay is harmless. It must not be skipped:
-        # running the batch is what rebuilds Spark's state.
-        health.merge(changed, _KEY, lambda stored, incoming: incoming)
+    def add(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return stored.unionByName(incoming).groupBy(*_KEY).agg(*(F.sum(count).alias(count) for count in _COUNTS))
 
-    follow(counts, apply, name=name, out_dir=out_dir, target=health, every=every, output_mode="update")
+    def apply(new: DataFrame, batch_id: BatchId | None) -> None:
+        counts = new.groupBy(*_KEY).agg(*(F.count_if(F.expr(which)).alias(count) for count, which in _COUNTS.items()))
+        # Computed even if the table has already taken this batch: running it is what rebuilds Spark's state.
+        health.merge(materialize(counts, "hourly-counts"), _KEY, add, batch_id)
+
+    responses = _first_landings(Inputs(spark, data_dir).stream("order_responses", files_per_batch))
+    follow(responses, apply, name=name, out_dir=out_dir, target=health, every=every, output_mode="update")
     return health.read()
+
+
+def _first_landings(responses: DataFrame) -> DataFrame:
+    """Each response once, in the batch in which it first lands.
+
+    ``dropDuplicates`` on a stream would send every copy of a response to one task. An aggregate merges
+    copies before the shuffle. A batch's timestamp is saved with the progress and is the same on a replay.
+    """
+    return (
+        responses.withColumns({"hour_start": hour_start(F.col("fetched_at")), "batch_time": F.current_timestamp()})
+        .groupBy("response_id", *_KEY, "http_status")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+    )

@@ -11,12 +11,18 @@ from tallydock.plans.stock.ledger import build_ledger
 from tallydock.sinks.outputs import output_table, state_table
 from tallydock.sinks.versioned import BatchId
 from tallydock.sources.inputs import Inputs
-from tallydock.sources.status_log import PENDING_COUNTS, PENDING_SUMS, last_tallies, pending_tallies, per_product
+from tallydock.sources.status_log import (
+    INSTANT,
+    PENDING_COUNTS,
+    PENDING_SUMS,
+    last_tallies,
+    pending_tallies,
+    per_product,
+)
 from tallydock.streaming.runner import follow
 from tallydock.workspace import materialize, output_folder
 
 _ORDER = ["order_id"]
-_INSTANT = ["order_id", "created_at"]
 _IS_PENDING = " OR ".join(f"{count} > 0" for count in PENDING_COUNTS)
 
 
@@ -33,7 +39,7 @@ def stream_latest_order_status(
     current = output_table(spark, out_dir, name)
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return _last_statuses(stored.unionByName(incoming).selectExpr(*_INSTANT, "explode_outer(statuses) AS status"))
+        return _last_statuses(stored.unionByName(incoming).selectExpr(*INSTANT, "explode_outer(statuses) AS status"))
 
     def apply(batch: DataFrame, batch_id: BatchId | None) -> None:
         current.merge(_last_statuses(batch), _ORDER, combine, batch_id)
@@ -57,12 +63,12 @@ def stream_stock_ledger(
     tallies = state_table(spark, out_dir, "pending_tallies")
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.unionByName(incoming).groupBy(*_INSTANT)
+        both = stored.unionByName(incoming).groupBy(*INSTANT)
         return last_tallies(both.agg(*(F.sum(count).alias(count) for count in PENDING_COUNTS)), _ORDER)
 
     def apply(batch: DataFrame, batch_id: BatchId | None) -> None:
         # Rows at one instant add up across batches; the id keeps a replayed batch from adding twice.
-        tallies.merge(last_tallies(pending_tallies(batch, _INSTANT), _ORDER), _ORDER, combine, batch_id)
+        tallies.merge(last_tallies(pending_tallies(batch, INSTANT), _ORDER), _ORDER, combine, batch_id)
         # Written down, the few pending orders show their true size, which can spare the tasks a shuffle.
         pending = materialize(tallies.read().where(_IS_PENDING), "pending")
         ledger.overwrite(build_ledger(inputs, per_product(pending, inputs, PENDING_SUMS)))
@@ -82,4 +88,4 @@ def _last_statuses(log: DataFrame) -> DataFrame:
     """
     recency = F.rank().over(Window.partitionBy(*_ORDER).orderBy(F.desc("created_at")))
     latest = log.distinct().withColumn("recency", recency).where("recency = 1")
-    return latest.groupBy(*_INSTANT).agg(F.sort_array(F.collect_set("status")).alias("statuses"))
+    return latest.groupBy(*INSTANT).agg(F.sort_array(F.collect_set("status")).alias("statuses"))

@@ -1,6 +1,7 @@
 """Compare results as bags of rows."""
 
 from collections import Counter
+from functools import cached_property
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,11 @@ from tallydock.sources.inputs import SCHEMAS
 from tests.support.archives import read_downloads
 from tests.support.landing import arrow_table, read_table
 
+_CELL = pa.schema(
+    {"response_id": pa.int64(), "account": pa.string(), "document": pa.string(), "workbook": pa.string()}
+    | {"sheet_row": pa.int32(), "sheet_col": pa.int32(), "value": pa.string()}
+)
+
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
@@ -42,20 +48,20 @@ class Definitions:
         self.database.execute("SET TimeZone = 'UTC'")
         for name, schema in SCHEMAS.items():
             self.database.register(name, read_table(data_dir, name) or arrow_table(schema, []))
-        downloads = self.query("SELECT DISTINCT response_id, account, body FROM act_downloads WHERE http_status = 200")
-        self.cells, self.faults = read_downloads(downloads)
-        text, number = pa.string(), pa.int32()
-        schema = pa.schema(
-            {"response_id": pa.int64(), "account": text, "document": text, "workbook": text}
-            | {"sheet_row": number, "sheet_col": number, "value": text}
-        )
-        cells = pa.Table.from_pylist([dict(zip(schema.names, cell)) for cell in self.cells], schema)
-        self.database.register("act_sheet_cells", cells)
+
+    @cached_property
+    def cells_and_faults(self) -> tuple[list[tuple], list[tuple]]:
+        sql = "SELECT DISTINCT response_id, account, body FROM act_downloads WHERE http_status = 200"
+        return read_downloads(self.query(sql))
 
     def query(self, sql: str) -> list[tuple]:
         return self.database.execute(sql).fetchall()
 
     def sql(self, name: str) -> str:
+        """The statement for ``name``. Archives are opened only for a definition that needs their cells."""
+        if standalone_sql(name) is None:
+            cells = [dict(zip(_CELL.names, cell)) for cell in self.cells_and_faults[0]]
+            self.database.register("act_sheet_cells", pa.Table.from_pylist(cells, _CELL))
         return standalone_sql(name, given=["act_sheet_cells"])
 
     def rows(self, name: str) -> list[tuple]:
@@ -63,5 +69,9 @@ class Definitions:
 
     def check(self, name: str, result: DataFrame) -> None:
         """Assert that ``result`` has the columns and rows that the definition ``name`` gives."""
-        assert result.columns == [column for column, *_ in self.query(f"DESCRIBE {self.sql(name)}")]
-        assert_same_rows(result.collect(), self.rows(name))
+        self.check_rows(name, result.columns, result.collect())
+
+    def check_rows(self, name: str, columns: list[str], rows: list) -> None:
+        defined = self.database.execute(self.sql(name))
+        assert columns == [column for column, *_ in defined.description]
+        assert_same_rows(rows, defined.fetchall())

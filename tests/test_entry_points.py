@@ -14,8 +14,9 @@ from tallydock.plans.ad_hoc import read_supplies_zero_filled, run_read_query
 from tallydock.sources.inputs import Inputs
 from tallydock.sources.sql import read_query
 from tallydock.workspace import materialize, shared_folder
+from tests.support.ahead import run_ahead
 from tests.support.compare import rows_of
-from tests.support.landing import at
+from tests.support.landing import Landing, at
 
 # The commands that give a row per job, day or table even when there is nothing to load.
 ROWS_WITHOUT_INPUT = {
@@ -26,9 +27,15 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+@pytest.fixture(scope="module")
+def counts_without_input(request, spark, tmp_path_factory):
+    folder = Landing(tmp_path_factory.mktemp("empty")).path
+    yield from run_ahead(request, lambda name: commands()[name](spark, folder).count())
+
+
 @pytest.mark.parametrize("name", commands())
-def test_every_command_copes_with_empty_tables(spark, landing, name):
-    assert commands()[name](spark, landing.path).count() == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_every_command_copes_with_empty_tables(counts_without_input, name):
+    assert counts_without_input[name].result() == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_the_command_line_passes_typed_options(spark, landing, tmp_path, monkeypatch):

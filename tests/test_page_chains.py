@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tallydock.operators.ordered_groups import ROWS_PER_TASK_SETTING
+from tallydock.operators.hot_keys import ROWS_PER_TASK_SETTING
 from tallydock.plans.acts.listings import document_categories, document_list_rows
 from tallydock.plans.fetching.quality import fetch_outcome_counts, page_chain_audit
 from tallydock.plans.orders.tasks import order_page_rows

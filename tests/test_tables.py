@@ -151,7 +151,7 @@ def test_compacting_changes_the_files_and_not_the_rows(spark, out_dir, batch):
     table = VersionedTable(spark, out_dir)
     for number in range(3):
         table.append(batch((number, 0, "a")), BatchId("feed", number))
-    table.compact(cluster_by=["id"])
+    table.compact()
     table.append(batch((2, 0, "a")), BatchId("feed", 2))
     assert rows_of(table.read(), "id") == [(0,), (1,), (2,)]
     assert len(table.read().inputFiles()) == 1 and table.added_between(3, 4).isEmpty()
