@@ -6,13 +6,16 @@ wrong estimate costs time and never changes a result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # A session setting that replaces every caller's idea of how many rows one task should order.
 ROWS_PER_TASK_SETTING = "spark.tallydock.orderedRowsPerTask"
 ROWS_PER_TASK = 50_000
 
+# No more keys than this are reported. Any other key holds less than a thousandth of all rows.
+MOST_HOT_KEYS = 1_000
+
 # How many rows are sampled from a task's worth of them.
 _PROBES_PER_TASK = 16
 
@@ -22,8 +25,8 @@ def task_capacity(spark: SparkSession, default: int = ROWS_PER_TASK) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(default)))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], capacity: int) -> DataFrame:
-    """The ``keys`` that seem to have more than ``capacity`` rows, with their ``estimated_rows``."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], capacity: int) -> list[Row]:
+    """The hottest of the ``keys`` that seem to have more than ``capacity`` rows, with their ``estimated_rows``."""
     share = min(1.0, _PROBES_PER_TASK / capacity)
     sizes = rows.select(*keys).sample(share, seed=0).groupBy(*keys).agg((F.count("*") / share).alias("estimated_rows"))
-    return sizes.where(F.col("estimated_rows") > capacity)
+    return sizes.where(F.col("estimated_rows") > capacity).orderBy(F.desc("estimated_rows")).take(MOST_HOT_KEYS)

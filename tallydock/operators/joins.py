@@ -4,10 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# The types whose values come back unchanged from text, whatever the session's time zone.
-_EXACT_AS_TEXT = (T.IntegralType, T.DecimalType, T.StringType, T.DateType, T.TimestampNTZType)
 
 
 def lookup(
@@ -28,21 +24,6 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def having_key_in(rows: DataFrame, keys: DataFrame, *, nulls_match: bool = False) -> DataFrame:
+def having_key_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``keys`` in all of its columns."""
-    return lookup(rows, keys.distinct(), keys.columns, "left_semi", nulls_match=nulls_match)
-
-
-def stored_rows_for(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """``having_key_in`` for a large stored table and the keys of one batch; nulls match.
-
-    The range of the first key column is measured first and pushed into the scan. Ids rise with time,
-    so that skips the files and row groups of old data. ``keys`` is evaluated twice and should be cheap.
-    """
-    lead, lead_type = F.col(keys.columns[0]), keys.schema[0].dataType
-    if isinstance(lead_type, _EXACT_AS_TEXT):
-        ends = (end(lead).cast("string") for end in (F.min, F.max))
-        low, high, any_null = keys.agg(*ends, F.bool_or(lead.isNull())).first()
-        in_range = lead.between(F.lit(low).cast(lead_type), F.lit(high).cast(lead_type))
-        stored = stored.where(in_range | (lead.isNull() & bool(any_null)))
-    return having_key_in(stored, keys, nulls_match=True)
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi")

@@ -184,11 +184,12 @@ def _sent_along(per_slice: DataFrame, slices: int) -> DataFrame:
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_task: int) -> DataFrame | None:
     """The keys of each large group, with a ``_group`` number and its sorted ``_cuts``; None if none is large."""
-    if hot_keys(rows, keys, rows_per_task).isEmpty():
+    hot_rows = sum(key.estimated_rows for key in hot_keys(rows, keys, rows_per_task))
+    if not hot_rows:
         return None
     cuts = (
         rows.select(*keys, F.struct(*order).alias("_cut"))
-        .sample(min(1.0, _CUTS_PER_TASK / rows_per_task, _CUTS_AIMED_AT / rows.count()), seed=0)
+        .sample(min(1.0, _CUTS_PER_TASK / rows_per_task, _CUTS_AIMED_AT / hot_rows), seed=0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
         .where(F.size("_cuts") >= _CUTS_PER_TASK)

@@ -10,9 +10,6 @@ from tallydock.operators.joins import lookup
 
 Columns = Sequence[Column | str]
 
-# So many of the hottest keys get a path of their own. Any other holds less than this part of all rows.
-_MOST_KEYS_SET_APART = 1_000
-
 
 def top_per_key(rows: DataFrame, keys: Columns, order: Columns, places: int, name: str) -> DataFrame:
     """The first ``places`` rows of each key in ``order``, numbered from 1 in the column ``name``.
@@ -38,11 +35,10 @@ def all_last_per_key(rows: DataFrame, key: str, time: str) -> DataFrame:
     """Every row at the greatest non-null ``time`` of its ``key``, ties and copies included.
 
     The ties of a hot key can be too many for one task. So hot keys are not shuffled at all: their last
-    times, one row per key, are sent to where their rows are read.
+    times, at most ``MOST_HOT_KEYS`` rows, are sent to where their rows are read.
     """
     timed = rows.where(F.col(time).isNotNull())
-    hottest = hot_keys(timed, [key], task_capacity(rows.sparkSession)).orderBy(F.desc("estimated_rows"))
-    hot = [found[key] for found in hottest.take(_MOST_KEYS_SET_APART)]
+    hot = [found[key] for found in hot_keys(timed, [key], task_capacity(rows.sparkSession))]
     is_hot = F.col(key).isin(hot).eqNullSafe(True) | (F.col(key).isNull() & (None in hot))
 
     recency = F.rank().over(Window.partitionBy(key).orderBy(F.desc(time)))

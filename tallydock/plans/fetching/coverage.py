@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydock.defaults import AS_OF
 from tallydock.functions.times import days_before
-from tallydock.operators.joins import stored_rows_for
+from tallydock.operators.key_sets import KeySet
 from tallydock.plans.acts.accepted import BACKFILL_DAYS, fbs_listings
 from tallydock.plans.fetching.requests import OPEN_SUPPLY_DAYS, reachable_accounts, supply_fetch_worklist
 from tallydock.sources.documents import FBS_ACT
@@ -72,7 +72,7 @@ def missing_supply_contents(
     worklist = supply_fetch_worklist(spark, data_dir, as_of=as_of, days=days)
     asked = Inputs(spark, data_dir).read("supply_responses").where("endpoint = 'supply_orders'")
     attempts = (
-        with_page(stored_rows_for(asked, worklist), f"orders {UNREAD_LIST}")
+        with_page(KeySet(worklist).rows_in(asked), f"orders {UNREAD_LIST}")
         .groupBy(*worklist.columns)
         .agg(
             F.count_distinct("response_id").alias("attempts"),

@@ -167,9 +167,18 @@ SUPPLY_ORDER_LINKS = TableSpec(
     "supply_order_links", {"supply_id": "TEXT", "order_id": "BIGINT"}, key=("supply_id", "order_id")
 )
 
+SENT_ORDERS = TableSpec(
+    "sent_orders",
+    {"id": "BIGINT", "supply_id": "TEXT", "account": "TEXT"},
+    key=("id",),
+    origin=tuple(_ENTRY),
+    hidden=_ENTRY,
+)
+
 # The tables that the daily loads keep, and that are copied to the seller's database.
 WAREHOUSE_TABLES = (SUPPLIES, SUPPLY_ORDERS, TASK_STATUSES, RESHIPMENTS, FBS_ACTS, FBO_ACTS)
 
 DECLARED_TABLES = {
-    spec.name: spec for spec in (*WAREHOUSE_TABLES, UNFILTERED_TASK_STATUSES, STATUS_HISTORY, SUPPLY_ORDER_LINKS)
+    spec.name: spec
+    for spec in (*WAREHOUSE_TABLES, UNFILTERED_TASK_STATUSES, STATUS_HISTORY, SUPPLY_ORDER_LINKS, SENT_ORDERS)
 }

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallydock.folders import Folder
-from tallydock.operators.joins import lookup, stored_rows_for
+from tallydock.operators.key_sets import KeySet
 
 # A table compacts itself once it is scattered over more writes than this, as a stream's soon is.
 MOST_LOOSE_WRITES = 50
@@ -75,6 +75,11 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._scan(version.parts, version.schema)
 
+    def rows_for(self, scope: KeySet) -> DataFrame:
+        """The current rows in ``scope``. Files without any are read only for their key columns."""
+        version = self.version()
+        return scope.rows_in(self._scan(self._files_touching(version, scope), version.schema))
+
     def files(self) -> set[str]:
         """The names of the current version's data files."""
         return self._files(self.version().parts)
@@ -107,13 +112,13 @@ class VersionedTable:
         self._check_fit(rows, base)
         added = self._write(rows)
         incoming = self._scan([added], rows.schema)
-        others, matched = self._take_out(base, incoming.select(*keys))
+        others, matched = self._take_out(base, KeySet(incoming.select(*keys)))
         if matched is not None:
             added = self._write(combine(matched, incoming).select(*rows.columns))
         self._publish(base, rows.schema, [*others, added], batch)
 
-    def replace(self, scope: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows that agree with a row of ``scope`` in its columns."""
+    def replace(self, scope: KeySet, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows in ``scope``."""
         base = self.version()
         self._check_fit(rows, base)
         others, _ = self._take_out(base, scope)
@@ -158,27 +163,28 @@ class VersionedTable:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=lambda number: not self._has_version(number))
 
-    def _take_out(self, base: Version, scope: DataFrame) -> tuple[list[str], DataFrame | None]:
+    def _take_out(self, base: Version, scope: KeySet) -> tuple[list[str], DataFrame | None]:
         """The parts that hold the rows outside ``scope``, and the rows inside it (None if there are none).
 
         Only files with a row inside the scope are rewritten. Their other rows go to files of their own,
         so rows that no longer change come to rest apart from those that do.
         """
-        if not base.parts:
-            return [], None
-        located = self._scan(base.parts, base.schema).selectExpr(
-            *scope.columns, "substring_index(_metadata.file_path, '/', -2) AS _file"
-        )
-        touched = {row._file for row in stored_rows_for(located, scope).select("_file").distinct().collect()}
+        touched = self._files_touching(base, scope)
         if not touched:
             return base.parts, None
         opened = {name.split("/")[0] for name in touched} & set(base.parts)
         untouched = ((set(base.parts) - opened) | self._files(opened)) - touched
-        stored, distinct = self._scan(touched, base.schema), scope.distinct()
-        outside, inside = (
-            lookup(stored, distinct, scope.columns, how, nulls_match=True) for how in ("left_anti", "left_semi")
+        stored = self._scan(touched, base.schema)
+        return [*sorted(untouched), self._write(scope.rows_outside(stored))], scope.rows_in(stored)
+
+    def _files_touching(self, version: Version, scope: KeySet) -> set[str]:
+        """The names of the files that hold a row in ``scope``. Only names are collected, never rows."""
+        if not version.parts:
+            return set()
+        located = self._scan(version.parts, version.schema).selectExpr(
+            *scope.columns, "substring_index(_metadata.file_path, '/', -2) AS file_name"
         )
-        return [*sorted(untouched), self._write(outside)], inside
+        return {row.file_name for row in scope.rows_in(located).select("file_name").distinct().collect()}
 
     def _check_fit(self, rows: DataFrame, base: Version) -> None:
         if base is not _ABSENT and rows.schema.simpleString() != base.schema.simpleString():

@@ -28,6 +28,8 @@ PENDING_SUMS = dict.fromkeys(PENDING_COUNTS, F.sum)
 
 INSTANT = ["order_id", "created_at"]
 
+_PERIOD = ["status", "created_at AS valid_from", "next.created_at AS valid_to", "next.status AS next_status"]
+
 
 def latest_rows(log: DataFrame) -> DataFrame:
     """Every log row at its order's last instant, ties and repeats included."""
@@ -84,7 +86,18 @@ def placements(log: DataFrame) -> DataFrame:
 
 
 def periods(log: DataFrame) -> DataFrame:
-    """Each order's history as stretches of one status, without gaps or overlaps.
+    """Each order's history as numbered stretches of one status, without gaps or overlaps."""
+    return _period_starts(log).with_position("period_no").rows().selectExpr("order_id", "period_no", *_PERIOD)
+
+
+def moves(log: DataFrame) -> DataFrame:
+    """The periods that have ended, unnumbered, with their exact length in ``seconds``."""
+    ended = _period_starts(log).rows().selectExpr("order_id", *_PERIOD).where("next_status IS NOT NULL")
+    return ended.withColumn("seconds", seconds_between(F.col("valid_from"), F.col("valid_to")))
+
+
+def _period_starts(log: DataFrame) -> OrderedGroups:
+    """The log rows that change their order's status, each with the ``next`` such row.
 
     Statuses logged at one instant are taken in descending order, which puts NEW before
     IN_TECHNICAL_SUPPLY.
@@ -97,25 +110,7 @@ def periods(log: DataFrame) -> DataFrame:
         copies_share=["created_at", "status"],
     )
     starts = events.with_previous("status_before", F.col("status")).where("NOT status <=> status_before")
-    return (
-        starts.with_next("next", F.struct("created_at", "status"))
-        .with_position("period_no")
-        .rows()
-        .selectExpr(
-            "order_id",
-            "period_no",
-            "status",
-            "created_at AS valid_from",
-            "next.created_at AS valid_to",
-            "next.status AS next_status",
-        )
-    )
-
-
-def moves(log: DataFrame) -> DataFrame:
-    """The periods that have ended, with their exact length in ``seconds``."""
-    ended = periods(log).where("next_status IS NOT NULL")
-    return ended.withColumn("seconds", seconds_between(F.col("valid_from"), F.col("valid_to")))
+    return starts.with_next("next", F.struct("created_at", "status"))
 
 
 def with_product(orders: DataFrame, inputs: Inputs, how: str = "inner") -> DataFrame:

@@ -9,7 +9,8 @@ from tallydock.defaults import AS_OF
 from tallydock.jobs.supplies import SUPPLY_PAGES, revisable_supplies
 from tallydock.jobs.supply_orders import SUPPLY_CONTENTS, orders_in
 from tallydock.jobs.tasks import revisable_task_statuses
-from tallydock.operators.joins import having_key_in, stored_rows_for
+from tallydock.operators.joins import having_key_in
+from tallydock.operators.key_sets import KeySet
 from tallydock.plans.acts.accepted import fbs_lines, fbs_listings
 from tallydock.plans.fetching.requests import supply_fetch_worklist
 from tallydock.sinks.catalog import FBS_ACTS, RESHIPMENTS, SUPPLY_ORDERS
@@ -125,7 +126,7 @@ def _revise_continuously(responses: DataFrame, revisable: RevisableTable, every:
     def apply(batch: DataFrame, batch_id: BatchId | None) -> None:
         is_first = not seen.exists()
         seen.append(batch, batch_id)
-        revisable.revise(seen.read() if is_first else stored_rows_for(seen.read(), batch.select(*revisable.unit)))
+        revisable.revise(seen.read() if is_first else KeySet(batch.select(*revisable.unit)).rows_in(seen.read()))
 
     follow(responses, apply, name=table.spec.name, out_dir=table.out_dir, target=table.storage, every=every)
     return table.read()

@@ -38,10 +38,11 @@ class Landing:
         for name, rows in tables.items():
             self._files += 1
             path = Path(self.path, f"{name}.parquet", f"{self._files:04d}.parquet")
-            pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[name], rows), path)
-            # A file stream takes files in the order of their modification times.
-            landed_at = 1_750_000_000 + self._files
-            os.utime(path, (landed_at, landed_at))
+            # A file stream skips hidden files, and takes the others in the order of their modification times.
+            draft, landed_at = path.with_name(f"_{path.name}"), 1_750_000_000 + self._files
+            pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(SCHEMAS[name], rows), draft)
+            os.utime(draft, (landed_at, landed_at))
+            draft.rename(path)
         return self.path
 
     def copy(self, source: str, *names: str) -> str:

@@ -1,15 +1,18 @@
 """Streams end with the batch result, whatever the batches, their order, and the stops in between."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallydock.commands import commands
-from tallydock.sinks.outputs import read_output
+from tallydock.sinks.outputs import output_table, read_output
 from tallydock.sources.inputs import SCHEMAS
+from tallydock.streaming.health import stream_fetch_health
 from tallydock.streaming.statuses import stream_latest_order_status, stream_stock_ledger
 from tests.support.compare import Definitions, rows_of
-from tests.support.landing import at, read_table
+from tests.support.landing import at, read_table, response
 from tests.support.stops import stop_after_commit
 
 STREAMS = {
@@ -59,3 +62,27 @@ def test_tied_statuses_meet_across_batches(spark, landing):
     landing.add(order_status_log=[(1, "B", at(2)), (1, "b", at(2)), (1, None, at(2)), (2, "older", at(1))])
     result = stream_latest_order_status(spark, landing.path, files_per_batch=1)
     assert rows_of(result) == [(1, at(2), ["B", "b"]), (2, at(2), [])]
+
+
+def test_a_stream_that_keeps_running_takes_files_as_they_land(spark, landing, out_dir):
+    health = output_table(spark, out_dir, "fetch_health")
+
+    def counts_after(*responses):
+        version, deadline = health.version().number, time.monotonic() + 120
+        landing.add(order_responses=responses)
+        while health.version().number == version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+        return rows_of(health.read(), "responses", "failed", "rate_limited")
+
+    limited = response(1, "orders", status=429)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_fetch_health, spark, landing.path, out_dir=out_dir, every="200 milliseconds")
+        try:
+            assert counts_after(limited, limited) == [(1, 1, 1)]
+            assert counts_after(limited, response(2, "orders", status=500), response(3, "orders")) == [(3, 2, 1)]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        assert running.result().count() == 1
