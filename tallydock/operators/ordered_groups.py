@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.hot_keys import ROWS_PER_TASK, hot_keys, task_capacity
 from tallydock.operators.joins import lookup
+from tallydock.operators.spreading import SMALLEST_SPLIT_BYTES, scan_bytes
 from tallydock.workspace import materialize
 
 # How many cut points are sampled from a task's worth of rows.
@@ -67,15 +68,17 @@ class OrderedGroups:
         Args:
             order: ascending columns along which a group may be cut.
             then_by: further sort orders for rows that are equal in ``order``.
-            sized_by: a frame with the ``keys`` and ``order`` columns to measure in place of ``rows``,
+            sized_by: a scan with the ``keys`` and ``order`` columns to measure in place of ``rows``,
                 when that is cheaper; for example responses before their bodies are parsed.
             rows_per_task: how many measured rows one task can be trusted with.
             copies_share: if given, rows of a group that are equal in these columns count once. The
                 columns must be those that the rows are ordered by.
         """
         groups = cls(tuple(keys), (*order, *then_by), rows)
-        rows_per_task = task_capacity(rows.sparkSession, rows_per_task)
-        cuts = _cut_points(rows if sized_by is None else sized_by, keys, order, rows_per_task)
+        capacity, measured = task_capacity(rows.sparkSession, rows_per_task), rows if sized_by is None else sized_by
+        # What a single task reads, a single task can order, unless the session allows it fewer rows.
+        one_split = sized_by is not None and capacity >= rows_per_task and scan_bytes(sized_by) <= SMALLEST_SPLIT_BYTES
+        cuts = None if one_split else _cut_points(measured, keys, order, capacity)
         slices = 0 if cuts is None else cuts.agg(F.sum(F.size("_cuts") + 1)).first()[0]
         if slices:
             cuts = _sent_along(cuts, slices)

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-# Spark reads at least 4 MB per task, so up to this size a scan keeps only a few cores busy.
-SMALL_BYTES = 16 << 20
+# Spark does not split a scan into pieces below this size, however many cores are idle.
+SMALLEST_SPLIT_BYTES = 4 << 20
+
+# Up to this size a scan keeps only a few cores busy.
+SMALL_BYTES = 4 * SMALLEST_SPLIT_BYTES
 
 # Below this size one more stage costs more than it saves.
 TRIVIAL_BYTES = 1 << 20
@@ -11,14 +14,18 @@ TRIVIAL_BYTES = 1 << 20
 _BYTES_PER_TASK = 256 << 10
 
 
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind ``scan`` as the planner knows it. No job is run."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread_if_small(rows: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Deal ``rows`` out evenly to the cores if they, or the scan ``sized_by`` behind them, are small.
 
     A few megabytes of Parquet can hold a hundred times as much JSON or XML to parse. Large inputs are
     returned untouched: they are parsed where they are read, and only the fields asked for are shuffled.
     """
-    scan = rows if sized_by is None else sized_by
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = scan_bytes(rows if sized_by is None else sized_by)
     if not TRIVIAL_BYTES < size < SMALL_BYTES:
         return rows
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TASK))
