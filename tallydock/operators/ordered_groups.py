@@ -75,30 +75,20 @@ class OrderedGroups:
                 columns must be those that the rows are ordered by.
         """
         groups = cls(tuple(keys), (*order, *then_by), rows)
-        capacity, measured = task_capacity(rows.sparkSession, rows_per_task), rows if sized_by is None else sized_by
+        capacity = task_capacity(rows.sparkSession, rows_per_task)
         # What a single task reads, a single task can order, unless the session allows it fewer rows.
         one_split = sized_by is not None and capacity >= rows_per_task and scan_bytes(sized_by) <= SMALLEST_SPLIT_BYTES
-        cuts = None if one_split else _cut_points(measured, keys, order, capacity)
-        slices = 0 if cuts is None else cuts.agg(F.sum(F.size("_cuts") + 1)).first()[0]
-        if slices:
-            cuts = _sent_along(cuts, slices)
-            small, large = (lookup(rows, cuts, keys, how, nulls_match=True) for how in ("left_anti", "left_semi"))
-            if copies_share:
-                # Copies cannot be cut apart, so here they are merged before the shuffle.
-                large = large.dropDuplicates([*keys, *copies_share])
-            large = materialize(_with_slices(large, keys, order, cuts, slices), "large-groups")
-            groups = replace(groups, small=small, large=large, slices=slices)
-        if copies_share:
-            identity = F.struct(*copies_share)
-            is_copy = identity.eqNullSafe(F.lag(identity).over(groups._window(keys)))
-            distinct = groups.small.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
-            groups = replace(groups, small=distinct)
-        return groups
+        cuts = None if one_split else _cut_points(rows if sized_by is None else sized_by, keys, order, capacity)
+        if cuts is not None:
+            groups = groups._with_large_apart(cuts, order, copies_share)
+        return groups._without_small_copies(copies_share) if copies_share else groups
 
     def rows(self) -> DataFrame:
+        """All rows of all groups, with the columns added so far."""
         return self.small if self.large is None else self.small.unionByName(self.large.drop(*_SLICE))
 
     def where(self, condition: Column | str) -> OrderedGroups:
+        """Keep only the rows that meet ``condition``; later steps do not see the others."""
         large = None if self.large is None else self.large.where(condition)
         return replace(self, small=self.small.where(condition), large=large)
 
@@ -131,6 +121,26 @@ class OrderedGroups:
         """The following row's ``value``, which must not be null; null for a group's last row."""
         return self._with_neighbour(name, value, F.lead, F.lag)
 
+    def _with_large_apart(self, cuts: DataFrame, order: Sequence[str], copies_share: Sequence[str]) -> OrderedGroups:
+        """Move the groups that have ``cuts`` from ``small`` to ``large``."""
+        slices = cuts.agg(F.sum(F.size("_cuts") + 1)).first()[0]
+        if not slices:
+            return self
+        cuts = _sent_along(cuts, slices)
+        small = lookup(self.small, cuts, self.keys, "left_anti", nulls_match=True)
+        large = lookup(self.small, cuts, self.keys, "left_semi", nulls_match=True)
+        if copies_share:
+            # Copies cannot be cut apart, so here they are merged before the shuffle.
+            large = large.dropDuplicates([*self.keys, *copies_share])
+        large = materialize(_with_slices(large, self.keys, order, cuts, slices), "large-groups")
+        return replace(self, small=small, large=large, slices=slices)
+
+    def _without_small_copies(self, copies_share: Sequence[str]) -> OrderedGroups:
+        """In a small group copies are neighbours, so dropping them needs no shuffle of its own."""
+        identity = F.struct(*copies_share)
+        is_copy = identity.eqNullSafe(F.lag(identity).over(self._window(self.keys)))
+        return replace(self, small=self.small.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy"))
+
     def _with_running(self, name: str, value: Column, aggregate: Callable, combine: Callable) -> OrderedGroups:
         def up_to(window: WindowSpec, last: int) -> WindowSpec:
             return window.rowsBetween(Window.unboundedPreceding, last)

@@ -25,7 +25,12 @@ def publish(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
 
 def report(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Publish what a job set aside, refused or measured, for a person to look at."""
-    return publish(rows, out_dir, _REPORTS + name)
+    return publish(in_few_files(rows), out_dir, _REPORTS + name)
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that are left of a large scan; otherwise each of its tasks would write a tiny file."""
+    return rows.hint("rebalance")
 
 
 def summary(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:

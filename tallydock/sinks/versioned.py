@@ -1,5 +1,7 @@
 """Parquet folders that change all at once or not at all.
 
+Plain Parquet can neither be merged into nor be overwritten safely, and an upsert needs both.
+
 Spark writes each change into a new folder under ``data/``. Publishing a small file under ``versions/``,
 which lists the folders and files that now make up the table, then makes it visible. A write that fails
 before that leaves the table as it was. Nothing is ever overwritten or deleted, so a reader is never
@@ -51,6 +53,8 @@ _ABSENT = Version(0, None, [], {})
 
 
 class VersionedTable:
+    """The table in the folder ``path``. It comes into being with its first write."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path

@@ -69,6 +69,20 @@ def test_picking_a_row_per_key_starts_before_the_shuffle(spark, plan_of):
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
+@pytest.mark.parametrize(
+    "name", ["order_trace", "reshipment_followup", "fbo_receipts_by_product", "top_products_by_account"]
+)
+def test_every_ranking_in_a_query_is_cut_short(plan, name):
+    text = plan(name)
+    assert text.count("Window [row_number()") == len(re.findall("WindowGroupLimit .* Final", text)) > 0
+
+
+def test_pending_orders_are_counted_before_any_shuffle_of_the_log(plan, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    scans_of_log = re.findall(r"(.*)\n(?:.*(?:Project|Filter).*\n)*.*FileScan.*order_status_log", plan("stock_ledger"))
+    assert len(scans_of_log) == 2 and all("partial_" in reader for reader in scans_of_log)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, configure, plan_of, how):
     configure(
