@@ -25,6 +25,7 @@ _MEANINGS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments`` name, then save or print its result."""
     options = vars(_parser().parse_args(arguments))
     name, settings, save_to, show = (options.pop(option) for option in ("command", "conf", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

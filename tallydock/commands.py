@@ -19,6 +19,7 @@ Command = Callable[..., DataFrame]
 
 @cache
 def commands() -> dict[str, Command]:
+    """All commands by name."""
     found = {}
     for package in (jobs, streaming, plans, models):
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

@@ -20,6 +20,7 @@ STAND_IN = "key_stand_in"
 
 
 def with_stand_in(rows: DataFrame, key: Sequence[str], origin: Sequence[str]) -> DataFrame:
+    """Add ``STAND_IN``, which keeps rows with an incomplete key apart."""
     return rows.withColumn(STAND_IN, F.when(F.expr(incomplete_key(key)), F.struct(*origin)))
 
 

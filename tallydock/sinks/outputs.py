@@ -44,6 +44,7 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 
 def output_table(spark: SparkSession, out_dir: str, name: str) -> VersionedTable:
+    """The table at the path ``name`` inside ``out_dir``, whether or not it has been written yet."""
     return VersionedTable(spark, f"{out_dir}/{name}")
 
 

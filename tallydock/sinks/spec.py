@@ -27,6 +27,8 @@ _NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
 class ColumnType(NamedTuple):
+    """A declared type: its SQL name, the Spark type that holds it, and the width of a VARCHAR."""
+
     base: str
     spark_type: T.DataType
     width: int | None = None

@@ -1,6 +1,7 @@
 """Declared tables: created when first written, and changed by whole batches."""
 
 import logging
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,7 @@ class Table:
         *,
         missing: Literal["null", "keep"] = "null",
         on_duplicate: Literal["last", "error"] = "last",
+        start_from: DataFrame | None = None,
     ) -> Conformed:
         """Insert a batch's new keys and update the others, all or nothing.
 
@@ -60,6 +62,7 @@ class Table:
             missing: whether columns that the batch lacks become null or keep their stored values.
             on_duplicate: whether the row with the highest origin wins when the batch repeats a key, or
                 the batch is refused. In a table without an origin, only exact copies may repeat.
+            start_from: the rows that a table which does not exist yet is taken to hold.
         """
         spec = self.spec
         if not spec.key:
@@ -73,11 +76,12 @@ class Table:
         elif not spec.origin and set(spec.types) != set(spec.key):
             rows = self._without_repeats(rows, exact_copies_too=False)
         keep = [name for name in conformed.added if missing == "keep" and name not in spec.key]
-        self.storage.merge(
-            winners(rows, spec.key, spec.origin),
-            [*spec.key, STAND_IN] if spec.origin else spec.key,
-            lambda stored, incoming: upsert(stored, incoming, spec.key, spec.origin, keep),
-        )
+        incoming = winners(rows, spec.key, spec.origin)
+        combine = partial(upsert, key=spec.key, origin=spec.origin, keep=keep)
+        if start_from is not None and not self.storage.exists():
+            self.storage.overwrite(combine(spec.conform(start_from).rows, incoming.drop(STAND_IN)))
+        else:
+            self.storage.merge(incoming, [*spec.key, STAND_IN] if spec.origin else spec.key, combine)
         return conformed
 
     def conform(self, batch: DataFrame) -> Conformed:

@@ -32,6 +32,16 @@ def load(spark, out_dir, rows, spec=THINGS):
     return table
 
 
+def held(spark, database, spec=THINGS):
+    return rows_of(database.read(spark, spec.name), *spec.columns)
+
+
+def test_keys_that_differ_only_in_trailing_spaces_stay_apart(spark, out_dir, database):
+    sync_tables(spark, [load(spark, out_dir, [("a", 1, 1), ("a ", 2, 2), ("", 3, 3)])], database)
+    sync_tables(spark, [load(spark, out_dir, [("a ", 4, 4), (" ", 5, 5)])], database)
+    assert held(spark, database) == [("", 3), (" ", 5), ("a", 1), ("a ", 4)]
+
+
 def test_only_changes_are_sent_and_rows_without_a_key_are_not_doubled(spark, out_dir, database):
     table = load(spark, out_dir, [("a", 1, 1), ("b", 2, 2), (None, 0, 3), (None, 0, 4)])
     sync_tables(spark, [table], database)
@@ -40,7 +50,7 @@ def test_only_changes_are_sent_and_rows_without_a_key_are_not_doubled(spark, out
     (outcome,) = sync_tables(spark, [table], database)
     assert outcome == {"table_name": "things", "rows_sent": 5, "rows_before": 4, "rows_after": 6}
     sync_tables(spark, [table], database)
-    assert rows_of(database.read(spark, "things")) == rows_of(table.read())
+    assert held(spark, database) == rows_of(table.read())
 
 
 def test_a_refused_row_rolls_every_table_back(spark, out_dir, database):
@@ -51,22 +61,22 @@ def test_a_refused_row_rolls_every_table_back(spark, out_dir, database):
         connection.execute('ALTER TABLE "others" ADD CONSTRAINT positive CHECK ("size" > 0)')
         with pytest.raises(Exception, match="POSITIVE"):
             sync_tables(spark, tables, database)
-        assert rows_of(database.read(spark, "things")) == rows_of(database.read(spark, "others")) == [("a", 1)]
+        assert held(spark, database) == held(spark, database, others) == [("a", 1)]
         assert not connection.has_table("stage%")
         connection.execute('ALTER TABLE "others" DROP CONSTRAINT positive')
 
     sync_tables(spark, tables, database)
-    assert rows_of(database.read(spark, "things")) == [("a", -1), ("b", 2)]
+    assert held(spark, database) == [("a", -1), ("b", 2)]
 
 
 def test_the_six_tables_arrive_unchanged(spark, sample_tables, out_dir):
     outcomes = sync_tables_to_database(spark, sample_tables("sf0.001"), out_dir=out_dir)
-    held = dict(rows_of(outcomes, "table_name", "rows_after"))
+    counts = dict(rows_of(outcomes, "table_name", "rows_after"))
     with embedded_database(spark, out_dir) as database:
         for spec in WAREHOUSE_TABLES:
             loaded = Table(spark, out_dir, spec).read().collect()
-            assert held[spec.name] == len(loaded)
-            assert_same_rows(database.read(spark, spec.name).collect(), loaded)
+            assert counts[spec.name] == len(loaded)
+            assert_same_rows(held(spark, database, spec), loaded)
 
 
 def test_tables_that_the_folder_lacks_are_read_from_the_database(spark, tmp_path, database, configure):
