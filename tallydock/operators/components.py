@@ -23,7 +23,7 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
     # ties a member to itself counts the links it anchors, so each link is counted exactly once.
     ties = materialize(lookup(pairs, anchors, ["link"], "inner").groupBy("node", "parent").count(), "ties")
 
-    stars = _into_stars(ties.where("node != parent").drop("count"))
+    stars = into_stars(ties.where("node != parent").drop("count"))
     labelled = materialize(
         ties.groupBy("node")
         .agg(F.expr("sum(if(node = parent, count, 0)) AS anchored"))
@@ -35,7 +35,7 @@ def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
     return lookup(labelled, sizes, ["leader"], "inner").selectExpr(f"node AS {member}", "leader", "members", "links")
 
 
-def _into_stars(edges: DataFrame) -> DataFrame:
+def into_stars(edges: DataFrame) -> DataFrame:
     """Rewire (node, smaller parent) edges until each node points only at its component's least node."""
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
