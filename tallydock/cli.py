@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timezone
 
 from tallydock.commands import Command, commands
@@ -19,31 +19,35 @@ _MEANINGS = {
     "out_dir": "the folder that keeps the tables and the progress from run to run",
     "as_of": "the day that counts as today",
     "every": "keep running and look for new files this often, for example '5 minutes'",
+    "fetched_before": "replay a past day: read only the responses fetched before this one",
     "files_per_batch": "the most files that one batch takes",
+    "header_row": "the row of a sheet that holds its headers",
+    "key_header": "text that the header of the product code column contains",
     "sql": "the text of the query",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that ``arguments`` name, then save or print its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Command] | None = None) -> None:
+    """Run the command that ``arguments`` name, of those ``offered`` or else of all, then save or print its result."""
+    offered = offered or commands()
+    options = vars(_parser(offered).parse_args(arguments))
     name, settings, save_to, show = (options.pop(option) for option in ("command", "conf", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallydock").setLevel(logging.INFO)
 
     spark = build_session(f"tallydock {name}", dict(settings))
     with scratch_space(spark):
-        result = commands()[name](spark, **options)
+        result = offered[name](spark, **options)
         if save_to:
             result.write.parquet(save_to)
         elif show:
             result.show(show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Command]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallydock", description=__doc__)
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in commands().items():
+    for name, command in offered.items():
         about = inspect.getdoc(command)
         choice = choices.add_parser(name, help=about.splitlines()[0], description=about)
         _add_parameters(choice, command)

@@ -9,6 +9,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -23,12 +24,16 @@ def commands() -> dict[str, Command]:
     found = {}
     for package in (jobs, streaming, plans, models):
         for listed in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(listed.name)).items():
-                if inspect.isfunction(member) and member.__module__ == listed.name and _is_command(member):
-                    found[name] = member
+            found |= commands_in(importlib.import_module(listed.name))
     return found
 
 
+def commands_in(module: ModuleType) -> dict[str, Command]:
+    """The commands that a module defines, by name."""
+    own = (member for member in vars(module).values() if inspect.isfunction(member))
+    return {member.__name__: member for member in own if member.__module__ == module.__name__ and _is_command(member)}
+
+
 def _is_command(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
