@@ -79,8 +79,8 @@ class ChainModel(NamedTuple):
             That is a covariance, and so also how each marginal moves when the potentials are nudged by the
             lines' shares (Domke, 2010). Two more passes therefore give all slopes.
             """
-            potentials = inputs @ parameters[:-1]
-            up, down = (forward_backward(potentials + by * shares, parameters[-1], chains.counts) for by in (_NUDGE, -_NUDGE))
+            potentials, coupling = inputs @ parameters[:-1], parameters[-1]
+            up, down = (forward_backward(potentials + by * shares, coupling, chains.counts) for by in (_NUDGE, -_NUDGE))
             good, agreeing = (np.array(up) - np.array(down)) * (1 - 2 * _LABEL_NOISE) / (2 * _NUDGE)
             return np.column_stack([chains.totals(inputs * good[:, None]), chains.totals(agreeing)])
 

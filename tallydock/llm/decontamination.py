@@ -91,7 +91,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, threshold: f
             .count()
             .where(F.col("count") * min_match / F.col("n_tokens") >= threshold)
         )
-        pairs = lookup(lookup(pairs, excerpts.drop("seeds"), ["doc_id"], "inner"), items.drop("seeds"), ["item"], "inner")
+        pairs = lookup(pairs.join(excerpts.drop("seeds"), "doc_id"), items.drop("seeds"), ["item"], "inner")
         tiles = F.arrow_udf(_tiled, _TILES)("item_tokens", "doc_tokens", "places", F.lit(min_match))
         tiled = materialize(pairs.select("doc_id", "item_id", "n_tokens", tiles.alias("tiles")), "tiles")
         coverage = F.expr("aggregate(tiles.length, 0L, (total, length) -> total + length) / n_tokens")

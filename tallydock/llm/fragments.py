@@ -132,10 +132,12 @@ def _frequent_grams(docs: DataFrame, windows: Windows, frequent_from: int) -> np
         for chunk in _chunks(batches):
             grams = windows.grams(chunk["text"])
             whole = ranges(grams.starts, np.maximum(grams.counts - windows.gram + 1, 0))
-            yield pa.record_batch(list(np.unique(grams.hashes[whole].view(np.int64), return_counts=True)), ["gram", "n"])
+            gram, occurrences = np.unique(grams.hashes[whole].view(np.int64), return_counts=True)
+            yield pa.record_batch({"gram": gram, "n": occurrences})
 
     share = min(1.0, _PROBES / frequent_from)
-    counts = docs.sample(share, seed=0).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    sampled = docs.sample(share, seed=0).mapInArrow(count, "gram long, n long")
+    counts = sampled.groupBy("gram").agg(F.sum("n").alias("n"))
     frequent = counts.where(F.col("n") >= share * frequent_from).orderBy(F.desc("n")).limit(_MOST_FREQUENT_GRAMS)
     return frequent.toArrow()["gram"].to_numpy().view(np.uint64)
 
@@ -290,9 +292,9 @@ def _packed(fragments: pa.Table) -> pa.RecordBatch:
 
 def _unpacked(parcels: pa.Table) -> pa.Table:
     expand = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(expand(part), np.uint8).reshape(_HEAD.itemsize, -1) for part in parcels["heads"].to_pylist()]
-    heads = np.frombuffer(np.hstack(planes).T.tobytes(), _HEAD)
-    return _as_fragments(heads, b"".join(map(expand, parcels["bodies"].to_pylist())))
+    heads, bodies = (map(expand, parcels[name].to_pylist()) for name in ("heads", "bodies"))
+    planes = np.hstack([np.frombuffer(part, np.uint8).reshape(_HEAD.itemsize, -1) for part in heads])
+    return _as_fragments(np.frombuffer(planes.T.tobytes(), _HEAD), b"".join(bodies))
 
 
 def _as_fragments(heads: np.ndarray, bodies: bytes) -> pa.Table:

@@ -49,8 +49,8 @@ def fit_language_model(docs: DataFrame, order: int = 3, max_grams: int = 1_000_0
     # An ending is at least as frequent as its gram and sorts before it, so it is never cut off first.
     kept = shares.orderBy((F.col("n") / F.col("total")).desc(), "gram", "lang").limit(max_grams)
 
-    kept = kept.drop("total").toArrow().to_pandas().sort_values("gram")
-    trees = {lang: ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order) for lang, own in kept.groupby("lang")}
+    kept = kept.drop("total").toArrow().to_pandas().sort_values("gram").groupby("lang")
+    trees = {lang: ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order) for lang, own in kept}
     return LanguageModel(order, trees)
 
 
@@ -73,7 +73,8 @@ def _counted(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         rows = np.argsort(languages)
         for own in np.split(rows, run_offsets(languages[rows])[1:-1]):
             texts = batch["text"].take(own)
-            parts = [pc.value_counts(grams_of(texts[chunk], order)[0]) for chunk in slabs(byte_sizes(texts), _CHUNK_BYTES)]
+            chunks = slabs(byte_sizes(texts), _CHUNK_BYTES)
+            parts = [pc.value_counts(grams_of(texts[chunk], order)[0]) for chunk in chunks]
             parts = pa.Table.from_struct_array(pa.chunked_array(parts))
             counts = parts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
             language = pa.repeat(batch["lang"][own[0]], len(counts))
@@ -85,10 +86,10 @@ def _predicted(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     which, distinct = pd.factorize(grams, sort=True, size_hint=1 << 16)
     lengths = [sums(tree.code_lengths(distinct).take(which), offsets) for tree in model.trees.values()]
     lengths = np.array(lengths or [np.zeros(len(texts))])
-    shortest = lengths.min(axis=0)
+    shortest, best = lengths.min(axis=0), pa.array([*model.trees, UNDETERMINED]).take(lengths.argmin(axis=0))
     decided = pc.and_(pc.match_substring_regex(texts, r"\pL").fill_null(False), bool(model.trees))
     return as_struct(
-        lang_pred=pc.if_else(decided, pa.array([*model.trees, UNDETERMINED]).take(lengths.argmin(axis=0)), UNDETERMINED),
+        lang_pred=pc.if_else(decided, best, UNDETERMINED),
         score=pc.if_else(decided, 1 / np.exp2(shortest - lengths).sum(axis=0), 0.0),
         bits=pc.if_else(decided, shortest, None),
     )

@@ -59,7 +59,8 @@ def describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     # Repeats are looked for in the whole text so far, but never in another text.
     text_start = np.repeat(words.offsets[:-1], words.counts)
     place = np.arange(len(hashes)) - text_start
-    phrases = np.where(place >= _PHRASE_WORDS - 1, np.roll(window_hashes(hashes, _PHRASE_WORDS), _PHRASE_WORDS - 1), hashes)
+    ending_here = np.roll(window_hashes(hashes, _PHRASE_WORDS), _PHRASE_WORDS - 1)
+    phrases = np.where(place >= _PHRASE_WORDS - 1, ending_here, hashes)
     of_word = {
         "short_words": words.ends - words.starts <= _SHORT_WORD_BYTES,
         "doubled_words": (hashes == np.roll(hashes, 1)) & (place > 0),

@@ -71,4 +71,5 @@ def _described(texts: pa.Array) -> pa.StructArray:
 def _scored(model: ChainModel, texts: pa.Array) -> pa.StructArray:
     chains = Chains(*describe_lines(texts))
     good = model.marginals(chains)
-    return as_struct(score=np.minimum(chains.totals(chains.shares() * good), 1), line_scores=as_lists(good, chains.counts))
+    score = np.minimum(chains.totals(chains.shares() * good), 1)
+    return as_struct(score=score, line_scores=as_lists(good, chains.counts))

@@ -40,7 +40,9 @@ _SUFFIXES_PER_SORT = 1 << 16
 _RESULT = "n_bytes long, n_removed long, removed_spans array<struct<start long, end long>>, kept binary"
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 200, *, frequent_from: int = FREQUENT_OCCURRENCES) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = 200, *, frequent_from: int = FREQUENT_OCCURRENCES
+) -> DataFrame:
     """Remove each byte inside a string of ``length`` bytes that also starts anywhere else.
 
     All occurrences go, overlapping ones and those in the same document too. Strings are judged on the

@@ -23,7 +23,7 @@ _CELLS = 1 << 15
 
 def shard_of(key: Column, shards: Shards) -> Column:
     """The shard that wins ``key``. Keys are hashed as text, so widening their type moves nothing."""
-    entrants = [F.struct(F.lit(shard).alias("shard"), F.lit(weight).alias("weight")) for shard, weight in _weights(shards)]
+    entrants = [F.struct(F.lit(n).alias("shard"), F.lit(weight).alias("weight")) for n, weight in _weights(shards)]
 
     def draw(entrant: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key.cast("string"), entrant["shard"]), 12) + 0.5) / 2**52

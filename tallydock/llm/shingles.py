@@ -56,7 +56,8 @@ class Similarity:
         sets = [_distinct(own) for own in np.split(hashes, np.cumsum(counts)[:-1])]
         sizes = np.array([len(own) for own in sets])
         retained = np.minimum(sizes, self.sketch_size)
-        least = np.minimum(self._least_shared(retained, sizes), self._least_shared(self.sketch_size, sizes / self.threshold))
+        largest_union = sizes / self.threshold
+        least = np.minimum(self._least_shared(retained, sizes), self._least_shared(self.sketch_size, largest_union))
         return as_struct(
             n_shingles=sizes,
             digest=pa.array([hashlib.blake2b(own, digest_size=16).digest() for own in sets]),

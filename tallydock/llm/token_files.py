@@ -157,7 +157,8 @@ def _file_content(doc_ids: tuple[np.ndarray], ids: tuple[np.ndarray], counts: tu
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         figures = np.array([struct.unpack(_HEADER, header)[2:] for header in batch["content"].to_pylist()])
-        yield pa.record_batch([batch["file"], *figures.T], ["file", "n_docs", "n_tokens", "first_doc_id", "last_doc_id"])
+        names = ["file", "n_docs", "n_tokens", "first_doc_id", "last_doc_id"]
+        yield pa.record_batch([batch["file"], *figures.T], names)
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -139,7 +139,8 @@ class ApproximationFile(NamedTuple):
         width = min(queries.shape[1], self.vectors.shape[1])
         # Of equal vectors only the first k can be in a result, or one more if a query is among them.
         rows = np.flatnonzero(self.earlier_copies <= k)
-        lows, highs = (edges[np.arange(width), self.cells[rows, :width]].astype(float) for edges in (self.lows, self.highs))
+        cells = np.arange(width), self.cells[rows, :width]
+        lows, highs = self.lows[cells].astype(float), self.highs[cells].astype(float)
         # Cells are widened by more than floating point can lose, so the bounds hold for integers of any size.
         middles, reaches = (highs + lows) / 2, (highs - lows) / 2 + (np.abs(highs) + np.abs(lows)) * 1e-9
 
@@ -156,7 +157,9 @@ class ApproximationFile(NamedTuple):
             found.append(np.stack([own_ids[query], self.ids[row], score]))
         return found
 
-    def _refined(self, queries: np.ndarray, query: np.ndarray, row: np.ndarray, bounds: np.ndarray, k: int) -> np.ndarray:
+    def _refined(
+        self, queries: np.ndarray, query: np.ndarray, row: np.ndarray, bounds: np.ndarray, k: int
+    ) -> np.ndarray:
         """Read the exact vectors of candidates in the order of their bounds, in steps that grow."""
         order = np.lexsort((-bounds, query))
         query, row, bounds = query[order], row[order], bounds[order]
@@ -181,8 +184,8 @@ class ApproximationFile(NamedTuple):
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    vectors = identified(vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector"), "vec_id")
-    return vectors.where("forall(vector, x -> x IS NOT NULL)")
+    vectors = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector")
+    return identified(vectors, "vec_id").where("forall(vector, x -> x IS NOT NULL)")
 
 
 def _components(vectors: DataFrame) -> int:

@@ -63,8 +63,8 @@ def documents(spark: SparkSession, texts: list[str | None] | dict[int, str | Non
 
 def table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """Rows handed over through Arrow, so that reading them starts no Python worker."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow.names, row)) for row in rows], arrow))
 
 
 def by_id(rows: DataFrame, *columns: str) -> dict:

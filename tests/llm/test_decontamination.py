@@ -55,7 +55,7 @@ def test_matches_equal_tiling_every_document_with_every_item(spark):
     expected = {}
     for doc_id, text in enumerate(texts):
         tilings = [one_tile_at_a_time(tokens(item), tokens(text), 4) for item in items]
-        matches = [(n, sum(tile[2] for tile in tiles) / len(tokens(items[n])), tiles) for n, tiles in enumerate(tilings)]
+        matches = [(n, sum(tile[2] for tile in own) / len(tokens(items[n])), own) for n, own in enumerate(tilings)]
         matches = sorted((match for match in matches if match[1] >= 0.5), key=lambda match: -match[1])
         expected[doc_id] = (True, *matches[0][:2], matches) if matches else (False, None, 0.0, [])
 

@@ -26,7 +26,8 @@ def labelled(seed: int, count: int) -> tuple[list[str], list[int]]:
 def model(spark):
     texts, labels = labelled(8, 400)
     odd_labels = [(None, 1), (0, None), (1, labels[1]), (10**6, 0), (400, 1), (401, 0)]
-    return fit_quality_model(documents(spark, [*texts, None, ""]), table(spark, [*enumerate(labels), *odd_labels], LABELS))
+    docs = documents(spark, [*texts, None, ""])
+    return fit_quality_model(docs, table(spark, [*enumerate(labels), *odd_labels], LABELS))
 
 
 @pytest.mark.parametrize("coupling", [-1.5, 0.0, 2.5])
@@ -79,4 +80,5 @@ def test_the_score_is_the_share_of_good_lines_by_length(spark, model):
 def test_with_nothing_to_learn_from_every_text_is_good(spark, bound):
     texts, labels = labelled(12, 20)
     docs = documents(spark, texts)
-    assert drop_low_quality(docs, fit_quality_model(docs, table(spark, [*enumerate(labels)], LABELS), **bound)).count() == 20
+    model = fit_quality_model(docs, table(spark, [*enumerate(labels)], LABELS), **bound)
+    assert drop_low_quality(docs, model).count() == 20

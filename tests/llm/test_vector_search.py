@@ -24,7 +24,8 @@ def every_pair(vectors: dict[int, list[int]], k: int) -> list[tuple]:
 
 def searched(rows, k: int, **options) -> list[tuple]:
     index = approximation_files(rows, **options)
-    return sorted(map(tuple, top_inner_products(index, rows.where("vec_id % 5 = 0"), k, block_components=400).collect()))
+    found = top_inner_products(index, rows.where("vec_id % 5 = 0"), k, block_components=400)
+    return sorted(map(tuple, found.collect()))
 
 
 @pytest.mark.parametrize(("bits", "spread"), [(1, 40), (6, 40), (3, 1), (4, 2**31), (4, 2**62)])
