@@ -35,13 +35,17 @@ def roubles_or_zero(kopecks: Column) -> Column:
     return F.coalesce(F.bround(kopecks.cast("double") / KOPECKS_PER_ROUBLE, 3), F.lit(0.0))
 
 
-def truncated_or_zero(cell: Column | str) -> Column:
-    """A cell's decimal number cut toward zero; 0 if it is missing, unreadable or beyond 32 bits."""
+def truncated(cell: Column | str) -> Column:
+    """A cell's decimal number cut toward zero; null if it is missing, unreadable or beyond 32 bits."""
     text = trimmed(cell)
-    number = F.when(text.rlike(_DECIMAL), F.regexp_replace(text, _DECIMAL, r"$1\0$2").try_cast("int")).when(
+    return F.when(text.rlike(_DECIMAL), F.regexp_replace(text, _DECIMAL, r"$1\0$2").try_cast("int")).when(
         text.rlike(_SCIENTIFIC), text.try_cast("double").try_cast("int")
     )
-    return F.coalesce(number, F.lit(0))
+
+
+def truncated_or_zero(cell: Column | str) -> Column:
+    """Like ``truncated``, with 0 in place of null."""
+    return F.coalesce(truncated(cell), F.lit(0))
 
 
 def whole_number(cell: Column | str, data_type: str) -> Column:

@@ -13,17 +13,29 @@ _ISO_CLOCK = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2
 _ISO_IN_UTC = _ISO_CLOCK + r"Z?\z"
 _ISO_WITH_OFFSET = _ISO_CLOCK + r"[+-][0-9]{2}(?::?[0-9]{2})?\z"
 
+# The rarer forms too: without separators, without seconds or minutes, or with a decimal comma.
+_ISO_ANY = (
+    r"\A(?!0000)([0-9]{4})-?([0-9]{2})-?([0-9]{2})[T ]([0-9]{2})(?::?([0-9]{2})(?::?([0-9]{2})(?:[.,]([0-9]+))?)?)?"
+    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
+)
+
 # Acts write their date as `"07" 09 2025 г.` or `07.09.2025 г.`.
 _ACT_DATE_DECORATION = r"г\.?"
 _DAY_MONTH_YEAR = r"\A([0-9]{1,2})[. ]([0-9]{1,2})[. ](?!0000)([0-9]{4})\z"
 
 
 def utc_time(text: Column) -> Column:
-    """An ISO 8601 date and time as UTC, null if invalid. Text without an offset is taken as UTC."""
+    """An ISO 8601 calendar date and time as UTC, null if invalid. Text without an offset is taken as UTC."""
     as_written = F.replace(text, F.lit("Z")).try_cast("timestamp_ntz")
-    micros = F.unix_micros(text.try_cast("timestamp_ltz"))
-    shifted = F.timestamp_add("MICROSECOND", micros, midnight(date(1970, 1, 1)))
-    return F.when(text.rlike(_ISO_IN_UTC), as_written).when(text.rlike(_ISO_WITH_OFFSET), shifted)
+    zoned = F.when(text.rlike(_ISO_WITH_OFFSET), text).otherwise(_written_out(text))
+    shifted = F.timestamp_add("MICROSECOND", F.unix_micros(zoned.try_cast("timestamp_ltz")), midnight(date(1970, 1, 1)))
+    return F.when(text.rlike(_ISO_IN_UTC), as_written).otherwise(shifted)
+
+
+def _written_out(text: Column) -> Column:
+    """A time in any of the forms of ``_ISO_ANY``, with all its separators, its seconds and a zone; else null."""
+    parts = F.regexp_replace(F.regexp_substr(text, F.lit(_ISO_ANY)), _ISO_ANY, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    return F.regexp_replace(F.regexp_replace(parts, ":(?=[:.])", ":00"), r"\.[0-9]+\z", "$0Z")
 
 
 def moscow_time(utc: Column | str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.defaults import AS_OF
-from tallydock.jobs.acts import unpacked_acts
+from tallydock.jobs.acts import Downloads
 from tallydock.plans.acts.accepted import BACKFILL_DAYS, fbs_lines, fbs_listings
 from tallydock.sinks.catalog import FBS_ACTS
 from tallydock.sinks.outputs import state_table
@@ -29,7 +29,7 @@ class Backfill:
         self.table = Table(inputs.spark, out_dir, FBS_ACTS)
         self.record = state_table(inputs.spark, out_dir, f"fbs_backfill_{as_of:%Y%m%d}")
         self._days = [as_of - timedelta(days=back) for back in range(1, days + 1)]
-        self._unpacked = unpacked_acts(inputs, out_dir)
+        self._downloads = Downloads(inputs, out_dir)
         listings = fbs_listings(inputs.read("document_responses"), as_of, days)
         self._act_days = materialize(listings.groupBy(*acts.ACT).agg(F.max("day").alias("day")), "act-days")
 
@@ -50,7 +50,7 @@ class Backfill:
 
     def _commit(self, days: list[date], attempt: int) -> None:
         listed = self._act_days.where(F.col("day").isin(days))
-        self.table.upsert(fbs_lines(acts.only_acts(self._unpacked, listed)))
+        self.table.upsert(fbs_lines(self._downloads.unpack(self._downloads.copies_of(listed))))
         calendar = self.table.spark.range(1).select(F.explode(F.lit(days)).alias("day"))
         counts = listed.groupBy("day").agg(F.count("*").alias("documents"))
         self.record.append(calendar.withColumn("attempt", F.lit(attempt)).join(counts, "day", "left").fillna(0))

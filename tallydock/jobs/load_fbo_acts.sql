@@ -1,22 +1,7 @@
--- uses: act_lines, act_register, document_list_rows
-WITH lines AS (
-    SELECT *, [regexp_extract(text, '^[\s\pZ]*([+-]?\d+)[\s\pZ]*$', 1)
-               FOR text IN [num, coalesce(fbo_quantity, '1'), coalesce(shk_id, '0')]] AS digits
-    FROM act_lines
-    JOIN act_register USING (response_id, account, document, workbook)
-    SEMI JOIN (
-        SELECT account, document FROM document_list_rows
-        WHERE category = 'act-income' AND fetched_at::DATE - created_at::DATE = 1
-    ) USING (account, document)
-    WHERE box_barcode IS NOT NULL
-), typed AS (
-    SELECT try_cast(digits[1] AS INT) AS num, product_name, unit, barcode, vendor_code, size,
-           coalesce(kiz, 'Нет КИЗов') AS kiz, box_barcode, try_cast(digits[2] AS INT) AS quantity, document,
-           document_number, date, try_cast(digits[3] AS BIGINT) AS shk_id, account,
-           (response_id, document, workbook, sheet_row) AS origin
-    FROM lines
-)
-SELECT * EXCLUDE (origin) FROM typed
-WHERE num IS NOT NULL AND quantity IS NOT NULL AND shk_id IS NOT NULL
+-- uses: box_lines, document_list_rows
+SELECT * EXCLUDE (origin) FROM box_lines
+SEMI JOIN (
+    FROM document_list_rows WHERE category = 'act-income' AND fetched_at::DATE - created_at::DATE = 1
+) USING (account, document)
 QUALIFY vendor_code IS NULL OR document_number IS NULL
      OR row_number() OVER (PARTITION BY vendor_code, box_barcode, document_number, shk_id ORDER BY origin DESC) = 1

@@ -1,14 +1,6 @@
--- uses: clean_assembly_tasks, task_status_rows
-WITH first_in_run AS (
-    SELECT task.*, supplier_status, wb_status
-    FROM clean_assembly_tasks task LEFT JOIN task_status_rows USING (run_id, account, id)
-    QUALIFY row_number() OVER (
-        PARTITION BY run_id, id, supplier_status, wb_status ORDER BY task.response_id, task.entry_no) = 1
-)
+-- uses: task_status_winners
 SELECT date, nm_id, local_vendor_code, vendor_code, id, supplier_status, wb_status, supply_id, address, scan_price,
        price, converted_price, comment, delivery_type, order_uid, color_code, rid, created_at, created_at_msk, offices,
        skus, warehouse_id, chrt_id, currency_code, converted_currency_code, cargo_type, is_zero_order, options,
        office_id, account
-FROM first_in_run
-QUALIFY supplier_status IS NULL OR wb_status IS NULL
-     OR row_number() OVER (PARTITION BY id, supplier_status, wb_status ORDER BY response_id DESC) = 1
+FROM task_status_winners

@@ -7,7 +7,7 @@ from tallydock.operators import grid
 from tallydock.operators.joins import lookup
 from tallydock.operators.ordered_groups import OrderedGroups
 from tallydock.plans.stock.ledger import MEASURES, stock_ledger
-from tallydock.plans.stock.sheets import stock_layouts, stock_sheet_rows
+from tallydock.plans.stock.sheets import KEY_MARKER, stock_layouts, stock_sheet_rows
 from tallydock.sinks.outputs import publish, report
 from tallydock.sources.inputs import Inputs
 from tallydock.workspace import materialize, output_folder
@@ -16,14 +16,21 @@ from tallydock.workspace import materialize, output_folder
 SHORTAGE_HEADERS = {"product_id": "Дефицит_код", "units_short": "Дефицит_шт"}
 
 
-def publish_stock_sheet(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def publish_stock_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    key_header: str = KEY_MARKER,
+    header_row: int = grid.HEADER_ROW,
+) -> DataFrame:
     """Patch the ledger's four measures into every sheet by product code, and write them as ``stock_sheet``.
 
     Sheets that cannot be patched stay as they are and are named in ``reports/unpatched_sheets``.
     """
     out_dir = output_folder(spark, out_dir)
     sheets = Inputs(spark, data_dir).read("stock_sheet")
-    layouts = stock_layouts(sheets)
+    layouts = stock_layouts(sheets, key_header, header_row)
     problem = F.expr(
         "CASE WHEN key_place IS NULL THEN 'no key column' WHEN array_max(places) IS NULL THEN 'no target column' END"
     )
@@ -32,28 +39,40 @@ def publish_stock_sheet(spark: SparkSession, data_dir: str, *, out_dir: str | No
     return publish(patched, out_dir, "stock_sheet")
 
 
-def write_shortage_columns(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def write_shortage_columns(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    key_header: str = KEY_MARKER,
+    header_row: int = grid.HEADER_ROW,
+    start_row: int | None = None,
+) -> DataFrame:
     """List each sheet's oversold products, worst first, down its shortage columns; written as ``shortage_sheet``.
 
-    The list starts under the header, whatever products those rows show. A sheet that lacks one of the
-    headers stays as it is and gets an error in ``reports/shortage_errors``.
+    The list starts under the header, or in ``start_row``, whatever products those rows show. A sheet that
+    lacks one of the headers stays as it is and gets an error in ``reports/shortage_errors``.
     """
+    rows_above = header_row if start_row is None else start_row - 1
+    if rows_above < header_row:
+        raise ValueError("the list must start below the header")
     out_dir = output_folder(spark, out_dir)
     sheets = Inputs(spark, data_dir).read("stock_sheet")
     headers = list(SHORTAGE_HEADERS.values())
-    layouts = grid.find_layouts(sheets, headers)
+    layouts = grid.find_layouts(sheets, headers, header_row=header_row)
     missing = F.filter(F.lit(headers), lambda _, at: F.get("places", at).isNull())
     problem = F.when(F.size(missing) > 0, F.concat(F.lit("missing header: "), F.array_join(missing, ", ")))
     report(_unusable_sheets(sheets, layouts, problem), out_dir, "shortage_errors")
 
-    shown = stock_sheet_rows(spark, data_dir).where("product_id != ''").select("sheet_id", "product_id")
+    rows = stock_sheet_rows(spark, data_dir, key_header=key_header, header_row=header_row)
+    shown = rows.where("product_id != ''").select("sheet_id", "product_id")
     oversold = stock_ledger(spark, data_dir).where("free < 0").select("product_id", "free")
     shortages = materialize(lookup(shown, oversold, ["product_id"], "inner").distinct(), "shortages")
     lines = (
         OrderedGroups.of(shortages, ["sheet_id"], ["free", "product_id"])
         .with_position("place")
         .rows()
-        .selectExpr("sheet_id", f"place + {grid.HEADER_ROW} AS row_idx", "product_id", "-free AS units_short")
+        .selectExpr("sheet_id", f"place + {rows_above} AS row_idx", "product_id", "-free AS units_short")
     )
     return publish(grid.write_by_position(sheets, layouts, lines, list(SHORTAGE_HEADERS)), out_dir, "shortage_sheet")
 

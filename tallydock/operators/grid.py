@@ -13,6 +13,9 @@ from tallydock.operators.joins import lookup
 
 HEADER_ROW = 1
 
+# A column is a place in an array, so it is below 2**31, which seven letters exceed.
+_LETTERS_OF_ANY_COLUMN = 7
+
 
 def find_layouts(
     sheets: DataFrame, headers: Sequence[str], key_marker: str | None = None, header_row: int = HEADER_ROW
@@ -43,7 +46,7 @@ def read_columns(sheets: DataFrame, layouts: DataFrame, key: str, names: list[st
         return f"if({place} IS NULL, NULL, coalesce(get(cells, {place} - 1), '')) AS {name}"
 
     return (
-        sheets.join(layouts, "sheet_id", "left")
+        lookup(sheets, layouts, ["sheet_id"])
         .where(f"row_idx > coalesce(header_row, {HEADER_ROW})")
         .selectExpr(
             "sheet_id",
@@ -60,7 +63,7 @@ def patch_by_key(sheets: DataFrame, layouts: DataFrame, patch: DataFrame, key: s
     Columns that a sheet lacks are skipped, a null in the patch keeps the old cell, and keys that are
     on no row are ignored. All rows of all sheets are returned.
     """
-    keyed = sheets.join(layouts, "sheet_id", "left").withColumn(
+    keyed = lookup(sheets, layouts, ["sheet_id"]).withColumn(
         key, F.expr("if(row_idx > header_row, get(cells, key_place - 1), NULL)")
     )
     values = patch.select(key, _as_texts(names))
@@ -74,7 +77,7 @@ def write_by_position(sheets: DataFrame, layouts: DataFrame, lines: DataFrame, n
     of all sheets are returned.
     """
     complete = layouts.where("forall(places, place -> place IS NOT NULL)")
-    values = lines.join(complete, "sheet_id").select("sheet_id", "row_idx", "places", _as_texts(names))
+    values = lookup(lines, complete, ["sheet_id"], "inner").select("sheet_id", "row_idx", "places", _as_texts(names))
     return (
         sheets.join(values, ["sheet_id", "row_idx"], "full")
         .withColumn("cells", F.expr("coalesce(cells, array())"))
@@ -83,9 +86,9 @@ def write_by_position(sheets: DataFrame, layouts: DataFrame, lines: DataFrame, n
 
 
 def cell_address(row: Column, column: Column) -> Column:
-    """A cell's name, such as 'AB7' for row 7 and column 28. Sheets end at column ZZZ."""
+    """A cell's name, such as 'AB7' for row 7 and column 28."""
     letters = []
-    for _ in range(3):
+    for _ in range(_LETTERS_OF_ANY_COLUMN):
         letters.insert(0, F.when(column > 0, F.char(ord("A") + (column - 1) % 26)))
         column = F.floor((column - 1) / 26)
     return F.concat_ws("", *letters, row)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.hot_keys import ROWS_PER_TASK, hot_keys, task_capacity
 from tallydock.operators.joins import lookup
-from tallydock.operators.spreading import SMALLEST_SPLIT_BYTES, scan_bytes
 from tallydock.workspace import materialize
 
 # How many cut points are sampled from a task's worth of rows.
@@ -76,9 +75,7 @@ class OrderedGroups:
         """
         groups = cls(tuple(keys), (*order, *then_by), rows)
         capacity = task_capacity(rows.sparkSession, rows_per_task)
-        # What a single task reads, a single task can order, unless the session allows it fewer rows.
-        one_split = sized_by is not None and capacity >= rows_per_task and scan_bytes(sized_by) <= SMALLEST_SPLIT_BYTES
-        cuts = None if one_split else _cut_points(rows if sized_by is None else sized_by, keys, order, capacity)
+        cuts = _cut_points(rows if sized_by is None else sized_by, keys, order, capacity)
         if cuts is not None:
             groups = groups._with_large_apart(cuts, order, copies_share)
         return groups._without_small_copies(copies_share) if copies_share else groups

@@ -4,15 +4,18 @@ The landed log holds every answer, including retries and pages asked for after t
 stopped. A chain is the responses of one fetch in the order they came; only those up to its end count.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.operators.ordered_groups import OrderedGroups
 
-# A page holds up to a thousand entries, so a task takes far fewer pages than ordinary rows.
-PAGES_PER_TASK = 5_000
+# A page holds up to a thousand entries and 600 KB, so a task takes far fewer pages than ordinary rows.
+PAGES_PER_TASK = 200
+
+# The conditions of ``ChainRules``. As columns, they record all that a chain needs to know of a response.
+CONDITIONS = ("readable", "last_page", "failure", "recovery", "refusal")
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,7 @@ class ChainRules:
         patience: the number of failures at which the fetch gives up.
         recovery: a response that sets the count of failures back to zero.
         refusal_voids: whether a refusal also discards the pages before it.
+        readable: a response whose page could be parsed.
     """
 
     keys: tuple[str, ...]
@@ -36,6 +40,15 @@ class ChainRules:
     recovery: str = "false"
     refusal: str = "false"
     refusal_voids: bool = False
+    readable: str = "page IS NOT NULL"
+
+    def recorded_in(self, pages: DataFrame) -> DataFrame:
+        """Add the ``CONDITIONS`` as columns, so that chains can be traced later without their pages."""
+        return pages.withColumns({name: F.expr(getattr(self, name)) for name in CONDITIONS})
+
+    def on_records(self) -> "ChainRules":
+        """The same rules for rows that have those columns."""
+        return replace(self, **{name: name for name in CONDITIONS})
 
 
 def trace_chains(pages: DataFrame, rules: ChainRules, sized_by: DataFrame | None = None) -> DataFrame:
@@ -59,7 +72,7 @@ def trace_chains(pages: DataFrame, rules: ChainRules, sized_by: DataFrame | None
         chains = chains.with_running_max("_forgiven", F.expr(f"if({rules.recovery}, _failures, 0)"))
         gives_up = f"_failures - _forgiven >= {rules.patience}"
     ending = F.expr(
-        f"""CASE WHEN page IS NOT NULL AND ({rules.last_page}) THEN 'complete'
+        f"""CASE WHEN {rules.readable} AND ({rules.last_page}) THEN 'complete'
                  WHEN {rules.refusal} THEN 'refused'
                  WHEN {gives_up} THEN 'gave_up' END"""
     )
@@ -73,6 +86,6 @@ def trace_chains(pages: DataFrame, rules: ChainRules, sized_by: DataFrame | None
             *pages.columns,
             "coalesce(_end.ending, 'unfinished') AS ending",
             f"{used} AS used",
-            f"page IS NOT NULL AND {used} AND NOT ({voided}) AS kept",
+            f"{rules.readable} AND {used} AND NOT ({voided}) AS kept",
         )
     )

@@ -28,7 +28,9 @@ MISSING_KEY = "None"
 NO_MARKING_CODE = "Нет КИЗов"
 FBO_DEFAULTS = {"kiz": NO_MARKING_CODE, "fbo_quantity": "1", "shk_id": "0"}
 
-_FBO_NUMBERS = {"num": "int", "fbo_quantity": "int", "shk_id": "bigint"}
+FBO_NUMBERS = {"num": "int", "fbo_quantity": "int", "shk_id": "bigint"}
+
+_LISTED_NEXT_DAY = "cast(created_at AS date) = cast(fetched_at AS date) - 1"
 
 
 def fbs_listings(document_responses: DataFrame, as_of: date, days: int = BACKFILL_DAYS) -> DataFrame:
@@ -53,14 +55,24 @@ def accepted_fbs_lines(inputs: Inputs, as_of: date, out_dir: str | None) -> Data
     """The FBS table in ``out_dir`` if it has been loaded, else the rows that a first load would leave."""
     if loaded := loaded_table(inputs.spark, out_dir, FBS_ACTS):
         return loaded.read()
-    unpacked = acts.unpack(inputs.read("act_downloads"), fbs_listings(inputs.read("document_responses"), as_of))
-    return winners(fbs_lines(unpacked), FBS_ACTS.key, FBS_ACTS.origin)
+    return fbs_lines_of(inputs, fbs_listings(inputs.read("document_responses"), as_of))
+
+
+def fbs_lines_of(inputs: Inputs, listings: DataFrame) -> DataFrame:
+    """The rows that loading the listed acts into an empty FBS table would leave."""
+    return winners(fbs_lines(acts.unpack(inputs.read("act_downloads"), listings)), FBS_ACTS.key, FBS_ACTS.origin)
 
 
 def fbo_listings(document_responses: DataFrame) -> DataFrame:
     """(account, document) for each listing of an FBO act as one of the day before."""
-    yesterdays = f"category = '{FBO_ACT}' AND cast(created_at AS date) = cast(fetched_at AS date) - 1"
-    return document_rows(document_responses).where(yesterdays).select(*acts.ACT)
+    return document_rows(document_responses).where(f"category = '{FBO_ACT}' AND {_LISTED_NEXT_DAY}").select(*acts.ACT)
+
+
+def missed_fbo_acts(document_responses: DataFrame) -> DataFrame:
+    """(account, document, created_on) for each listed FBO act that is in none of the ``fbo_listings``."""
+    listings = document_rows(document_responses).where(f"category = '{FBO_ACT}'").groupBy(*acts.ACT)
+    taken = F.count_if(F.expr(_LISTED_NEXT_DAY)).alias("taken")
+    return listings.agg(F.expr("date(min(created_at)) AS created_on"), taken).where("taken = 0").drop("taken")
 
 
 def fbo_lines(unpacked: DataFrame) -> DataFrame:
@@ -68,14 +80,14 @@ def fbo_lines(unpacked: DataFrame) -> DataFrame:
 
     The numbers are still text; ``is_valid`` says whether ``typed_fbo_lines`` can convert them.
     """
-    numbers = F.array(*(whole_number(name, data_type) for name, data_type in _FBO_NUMBERS.items()))
+    numbers = F.array(*(whole_number(name, data_type) for name, data_type in FBO_NUMBERS.items()))
     lines = acts.lines(acts.workbooks(unpacked)).where("box_barcode IS NOT NULL").fillna(FBO_DEFAULTS)
     return lines.drop("order_number", "sticker", "fbs_quantity").withColumn("is_valid", F.forall(numbers, F.isnotnull))
 
 
 def typed_fbo_lines(lines: DataFrame) -> DataFrame:
     """The candidates for the FBO table: the valid ``fbo_lines`` with their numbers converted."""
-    typed = lines.where("is_valid").withColumns({name: whole_number(name, kind) for name, kind in _FBO_NUMBERS.items()})
+    typed = lines.where("is_valid").withColumns({name: whole_number(name, kind) for name, kind in FBO_NUMBERS.items()})
     return typed.withColumnRenamed("fbo_quantity", "quantity").select(*FBO_ACTS.types)
 
 

@@ -1,21 +1,24 @@
--- uses: act_lines, act_register
+-- uses: sticker_lines, box_lines, act_register
 WITH copies AS (
-    SELECT account, document, min(response_id) AS oldest, max(response_id) AS newest
-    FROM act_register
-    GROUP BY ALL
-    HAVING oldest < newest
-), goods AS (
-    SELECT *, trim(if(sticker != 'Итого', fbs_quantity, coalesce(fbo_quantity, '1'))) AS written,
-           coalesce(try_cast(trunc(try_cast(written AS DOUBLE)) AS INT), 0) AS quantity
-    FROM act_lines JOIN copies USING (account, document)
-    WHERE sticker != 'Итого' OR box_barcode IS NOT NULL
+    SELECT account, document, max(response_id) AS newest FROM act_register GROUP BY ALL HAVING min(response_id) < newest
+), held AS (
+    SELECT account, document, order_number, sticker, vendor_code, box_barcode, shk_id, keyless,
+           origin[1] = newest AS is_latest, if(keyless, sum(quantity), last(quantity ORDER BY origin)) AS quantity
+    FROM (
+        SELECT *, false AS keyless FROM sticker_lines
+        UNION ALL BY NAME
+        SELECT *, vendor_code IS NULL OR document_number IS NULL AS keyless FROM box_lines
+    ) JOIN copies USING (account, document)
+    GROUP BY 1, 2, 3, 4, 5, 6, 7, 8, 9
 ), compared AS (
-    SELECT account, document, order_number, sticker, vendor_code, box_barcode,
-           (sum(quantity) FILTER (response_id = oldest))::BIGINT AS first_quantity,
-           (sum(quantity) FILTER (response_id = newest))::BIGINT AS latest_quantity
-    FROM goods
+    SELECT * EXCLUDE (is_latest, quantity),
+           (sum(quantity) FILTER (NOT is_latest))::BIGINT AS earlier_quantity,
+           (sum(quantity) FILTER (is_latest))::BIGINT AS latest_quantity
+    FROM held
     GROUP BY ALL
 )
-SELECT *, if(first_quantity IS NULL, 'added', if(latest_quantity IS NULL, 'withdrawn', 'recounted')) AS change
+SELECT * EXCLUDE (keyless),
+       CASE WHEN earlier_quantity IS NULL THEN 'added' WHEN latest_quantity IS NULL THEN 'withdrawn'
+            WHEN keyless THEN 'repeated' ELSE 'recounted' END AS change
 FROM compared
-WHERE first_quantity IS DISTINCT FROM latest_quantity
+WHERE keyless OR earlier_quantity IS DISTINCT FROM latest_quantity

@@ -3,58 +3,71 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.functions.numbers import truncated_or_zero, whole_number
-from tallydock.plans.acts.accepted import FBO_DEFAULTS
+from tallydock.functions.numbers import truncated, whole_number
+from tallydock.operators.upsert import STAND_IN, winners
+from tallydock.plans.acts.accepted import FBO_DEFAULTS, FBO_NUMBERS, fbo_lines, fbs_lines, typed_fbo_lines
+from tallydock.sinks.catalog import FBO_ACTS, FBS_ACTS
 from tallydock.sources import acts
 from tallydock.sources.inputs import Inputs
 
-# What a line is about: an order and its sticker in the FBS form, an article and its box in the FBO form.
-_GOODS = ["order_number", "sticker", "vendor_code", "box_barcode"]
-
-_IS_STICKER_LINE = f"sticker != '{acts.TOTALS}'"
-_IS_BOX_LINE = "box_barcode IS NOT NULL"
+# What identifies a line within an act: the key columns of the FBS table, and those of the FBO table.
+_GOODS = [name for name in (*FBS_ACTS.key, *FBO_ACTS.key) if name != "document_number"]
 
 
 def act_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The goods that an act's latest copy adds, withdraws or counts differently, against its first copy.
+    """The lines that an act's latest copy changes, against what all its earlier copies put into the act tables.
 
-    An upsert never removes a line, so withdrawn goods stay in the act tables as if they were accepted.
+    A line is 'added', 'recounted' or 'withdrawn'. An upsert never removes a line, so the withdrawn ones stay in
+    the tables as if they were accepted. A line whose key is incomplete is 'repeated': the table has it once
+    for each copy.
     """
     books = acts.registered_workbooks(Inputs(spark, data_dir).read("act_downloads"))
-    goods = acts.lines(books.where("is_first != is_latest")).where(f"{_IS_STICKER_LINE} OR {_IS_BOX_LINE}")
-    quantity = truncated_or_zero(F.expr(f"if({_IS_STICKER_LINE}, fbs_quantity, fbo_quantity)"))
-    change = """CASE WHEN first_quantity IS NULL THEN 'added'
+    earlier = _table_rows(books.where("NOT is_latest")).withColumnRenamed("quantity", "earlier_quantity")
+    latest = _table_rows(books.where("is_latest AND NOT is_first")).withColumnRenamed("quantity", "latest_quantity")
+    change = """CASE WHEN earlier_quantity IS NULL THEN 'added'
                      WHEN latest_quantity IS NULL THEN 'withdrawn'
-                     WHEN first_quantity != latest_quantity THEN 'recounted' END"""
+                     WHEN keyless > 0 THEN 'repeated'
+                     WHEN earlier_quantity != latest_quantity THEN 'recounted' END"""
+    totals = [F.sum(name).alias(name) for name in ("earlier_quantity", "latest_quantity")]
     return (
-        goods.fillna(FBO_DEFAULTS)
-        .withColumn("quantity", quantity)
+        earlier.unionByName(latest, allowMissingColumns=True)
         .groupBy(*acts.ACT, *_GOODS)
-        .agg(
-            F.expr("sum(quantity) FILTER (WHERE is_first) AS first_quantity"),
-            F.expr("sum(quantity) FILTER (WHERE is_latest) AS latest_quantity"),
-        )
+        .agg(*totals, F.count(STAND_IN).alias("keyless"))
         .withColumn("change", F.expr(change))
         .where("change IS NOT NULL")
+        .drop("keyless")
     )
 
 
 def act_line_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines on latest copies that the loads drop, or take with a made-up value; one row per defect."""
+    """The lines on latest copies that the loads drop, or take with a made-up value; one row per defect.
+
+    Numbers are judged as their load reads them: leniently on a line with a sticker, strictly on one with a box.
+    """
     latest = acts.registered_workbooks(Inputs(spark, data_dir).read("act_downloads")).where("is_latest")
-    sticker_line, box_line = F.expr(_IS_STICKER_LINE), F.expr(_IS_BOX_LINE)
-    numbered = whole_number("num", "int").isNotNull()
-    unreadable = whole_number("quantity", "int").isNull()
+    sticker_line, box_line = F.col("sticker") != acts.TOTALS, F.col("box_barcode").isNotNull()
+    refused = {
+        name: box_line & whole_number(F.coalesce(name, F.lit(FBO_DEFAULTS.get(name))), kind).isNull()
+        for name, kind in FBO_NUMBERS.items()
+    }
     defects = {
-        "no_sticker_or_box": numbered & F.expr("sticker IS NULL AND box_barcode IS NULL"),
+        "no_sticker_or_box": whole_number("num", "int").isNotNull() & F.col("sticker").isNull() & ~box_line,
         "no_order_number": sticker_line & F.col("order_number").isNull(),
         "no_vendor_code": box_line & F.col("vendor_code").isNull(),
-        # A box line may go without a quantity, because the later form has no such column.
-        "bad_quantity": unreadable & (sticker_line | box_line & F.col("quantity").isNotNull()),
+        "bad_line_number": refused["num"] | sticker_line & truncated("num").isNull(),
+        "bad_quantity": refused["fbo_quantity"] | sticker_line & truncated("fbs_quantity").isNull(),
+        "bad_item_code": refused["shk_id"],
     }
     found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in defects.items())))
     return (
         acts.lines(latest)
         .withColumn("quantity", F.coalesce("fbs_quantity", "fbo_quantity"))
-        .select(*acts.ACT, "workbook", "sheet_row", F.explode(found).alias("defect"), *_GOODS, "quantity")
+        .select(*acts.ACT, "workbook", "sheet_row", F.explode(found).alias("defect"), "num", *_GOODS, "quantity")
     )
+
+
+def _table_rows(books: DataFrame) -> DataFrame:
+    """What these copies would leave in the two act tables, with each act loaded on its own."""
+    fbs = winners(fbs_lines(books), [*acts.ACT, *FBS_ACTS.key], FBS_ACTS.origin)
+    fbo = winners(typed_fbo_lines(fbo_lines(books)), [*acts.ACT, *FBO_ACTS.key], FBO_ACTS.origin)
+    return fbs.unionByName(fbo, allowMissingColumns=True)

@@ -63,13 +63,13 @@ def backfill_day_coverage(
 
 
 def missing_supply_contents(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, days: int = OPEN_SUPPLY_DAYS
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, as_of: date = AS_OF, days: int = OPEN_SUPPLY_DAYS
 ) -> DataFrame:
     """The recent supplies whose orders have never arrived in readable form, and how the attempts went.
 
     A single failed request leaves a supply without orders in the table, where it looks like an empty one.
     """
-    worklist = supply_fetch_worklist(spark, data_dir, as_of=as_of, days=days)
+    worklist = supply_fetch_worklist(spark, data_dir, out_dir=out_dir, as_of=as_of, days=days)
     asked = Inputs(spark, data_dir).read("supply_responses").where("endpoint = 'supply_orders'")
     attempts = (
         with_page(KeySet(worklist).rows_in(asked), f"orders {UNREAD_LIST}")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallydock.operators.joins import lookup
 from tallydock.operators.ordered_groups import OrderedGroups
-from tallydock.operators.spreading import spread_if_small
 from tallydock.sinks.outputs import publish
 from tallydock.sources.inputs import Inputs
 from tallydock.sources.orders import ORDER, order_chains
@@ -50,7 +49,7 @@ def fetch_outcome_counts(spark: SparkSession, data_dir: str, *, out_dir: str | N
     listed = " ".join(f"WHEN '{endpoint}' THEN array_size(page.{path})" for endpoint, path in _LIST_PATHS.items())
     records = f"aggregate(pages, 0L, (total, page) -> total + coalesce(CASE endpoint {listed} END, 0))"
     counts = (
-        with_pages(spread_if_small(responses), schema)
+        with_pages(responses, schema)
         .selectExpr(
             "source",
             "response_id",
@@ -127,7 +126,7 @@ def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         entry -> struct(map_keys(entry) AS fields,
                         map_keys(map_filter(entry, (name, value) -> value IS NULL)) AS nulls))"""
     shapes = materialize(
-        with_page(spread_if_small(responses), f"orders {objects}, supplies {objects}")
+        with_page(responses, f"orders {objects}, supplies {objects}")
         .selectExpr("response_id", "endpoint", "fetched_at", f"{shapes_of_page} AS shapes")
         .dropDuplicates(["response_id", "endpoint"])
         .selectExpr("endpoint", "fetched_at", "explode(shapes) AS shape")

@@ -1,9 +1,4 @@
--- uses: order_chain_responses
-WITH entries AS (
-    SELECT response_id, run_id, account, unnest(listed) AS e, generate_subscripts(listed, 1)::INT AS entry_no
-    FROM (SELECT *, json_extract(if(good, body, NULL), '$.orders[*]') AS listed FROM order_chain_responses)
-    WHERE end_id IS NULL OR response_id <= end_id
-)
+-- uses: order_entries
 SELECT response_id, entry_no, run_id, account,
        (e ->> 'id')::BIGINT AS id,
        (e ->> 'nmId')::BIGINT AS nm_id,
@@ -29,5 +24,5 @@ SELECT response_id, entry_no, run_id, account,
        (e ->> 'cargoType')::INT AS cargo_type,
        (e ->> 'isZeroOrder')::BOOLEAN AS is_zero_order,
        e ->> 'options' AS options
-FROM entries
+FROM order_entries
 WHERE (e ->> 'id') IS NOT NULL

@@ -26,24 +26,29 @@ _SHEET_INTEGER = r"\A-?[0-9]{1,15}\z"
 CELLS_PER_UPDATE = 1000
 
 
-def stock_layouts(sheets: DataFrame) -> DataFrame:
+def stock_layouts(sheets: DataFrame, key_header: str, header_row: int) -> DataFrame:
     """Where each sheet keeps its product code and, in the order of ``MEASURES``, its stock figures."""
-    return grid.find_layouts(sheets, [MEASURE_HEADERS[name] for name in MEASURES], KEY_MARKER)
+    return grid.find_layouts(sheets, [MEASURE_HEADERS[name] for name in MEASURES], key_header, header_row)
 
 
-def stock_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_sheet_rows(
+    spark: SparkSession, data_dir: str, *, key_header: str = KEY_MARKER, header_row: int = grid.HEADER_ROW
+) -> DataFrame:
     """The product code and the four stock figures of every sheet row as text, whatever the sheet's layout."""
     sheets = Inputs(spark, data_dir).read("stock_sheet")
-    return grid.read_columns(sheets, stock_layouts(sheets), "product_id", MEASURES)
+    return grid.read_columns(sheets, stock_layouts(sheets, key_header, header_row), "product_id", MEASURES)
 
 
-def stock_sheet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_sheet_drift(
+    spark: SparkSession, data_dir: str, *, key_header: str = KEY_MARKER, header_row: int = grid.HEADER_ROW
+) -> DataFrame:
     """The sheet figures that disagree with the ledger, to be looked at before they are overwritten."""
     ledger = stock_ledger(spark, data_dir).select("product_id", F.struct(*MEASURES).alias("ledger"))
     figures = ", ".join(f"'{name}', {name}, ledger.{name}" for name in MEASURES)
     on_sheet = F.regexp_substr(trimmed("sheet_text"), F.lit(_SHEET_INTEGER)).cast("bigint")
+    rows = stock_sheet_rows(spark, data_dir, key_header=key_header, header_row=header_row)
     return (
-        lookup(stock_sheet_rows(spark, data_dir), ledger, ["product_id"], "inner")
+        lookup(rows, ledger, ["product_id"], "inner")
         .selectExpr("*", f"stack({len(MEASURES)}, {figures}) AS (measure, sheet_text, ledger_value)")
         .where("sheet_text != string(ledger_value)")
         .select("sheet_id", "row_idx", "measure", "product_id", "sheet_text", "ledger_value")
@@ -51,13 +56,21 @@ def stock_sheet_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stock_sheet_update_requests(spark: SparkSession, data_dir: str, *, size: int = CELLS_PER_UPDATE) -> DataFrame:
+def stock_sheet_update_requests(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size: int = CELLS_PER_UPDATE,
+    key_header: str = KEY_MARKER,
+    header_row: int = grid.HEADER_ROW,
+) -> DataFrame:
     """The request bodies that bring the live spreadsheets in line with the ledger, a batch of cells in each.
 
     Only cells that differ are sent, so that the buyers' own edits elsewhere in a row are never overwritten.
     """
     sheets = Inputs(spark, data_dir).read("stock_sheet")
-    cells = lookup(stock_sheet_drift(spark, data_dir), stock_layouts(sheets), ["sheet_id"], "inner").withColumn(
+    drift = stock_sheet_drift(spark, data_dir, key_header=key_header, header_row=header_row)
+    cells = lookup(drift, stock_layouts(sheets, key_header, header_row), ["sheet_id"], "inner").withColumn(
         "column", F.map_from_arrays(F.lit(MEASURES), "places")[F.col("measure")]
     )
     in_order = OrderedGroups.of(cells, ["sheet_id"], ["row_idx"], then_by=["column"], sized_by=sheets)

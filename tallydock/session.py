@@ -8,6 +8,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bodies inflate tenfold and are costly to parse, so even a small piece of a table is worth a core.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One response can weigh 600 KB, so buffers that count rows must hold fewer than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.windowExec.buffer.in.memory.threshold": "512",

@@ -100,6 +100,7 @@ TASK_STATUSES = TableSpec(
 )
 
 UNFILTERED_TASK_STATUSES = replace(TASK_STATUSES, name="assembly_task_status_model_unfiltered")
+SCANNED_TASK_STATUSES = replace(TASK_STATUSES, name="assembly_task_status_model_scanned")
 
 RESHIPMENTS = TableSpec(
     "re_shipments",
@@ -125,6 +126,7 @@ FBS_ACTS = TableSpec(
     key=("order_number", "sticker", "document_number"),
     origin=_ACT_LINE_ORIGIN,
     hidden=_ACT_LINE,
+    lead="document_number",
 )
 
 FBO_ACTS = TableSpec(
@@ -148,6 +150,7 @@ FBO_ACTS = TableSpec(
     key=("vendor_code", "box_barcode", "document_number", "shk_id"),
     origin=_ACT_LINE_ORIGIN,
     hidden=_ACT_LINE,
+    lead="document_number",
 )
 
 STATUS_HISTORY = TableSpec(
@@ -178,7 +181,6 @@ SENT_ORDERS = TableSpec(
 # The tables that the daily loads keep, and that are copied to the seller's database.
 WAREHOUSE_TABLES = (SUPPLIES, SUPPLY_ORDERS, TASK_STATUSES, RESHIPMENTS, FBS_ACTS, FBO_ACTS)
 
-DECLARED_TABLES = {
-    spec.name: spec
-    for spec in (*WAREHOUSE_TABLES, UNFILTERED_TASK_STATUSES, STATUS_HISTORY, SUPPLY_ORDER_LINKS, SENT_ORDERS)
-}
+_FURTHER_TABLES = (UNFILTERED_TASK_STATUSES, SCANNED_TASK_STATUSES, STATUS_HISTORY, SUPPLY_ORDER_LINKS, SENT_ORDERS)
+
+DECLARED_TABLES = {spec.name: spec for spec in (*WAREHOUSE_TABLES, *_FURTHER_TABLES)}

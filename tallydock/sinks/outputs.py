@@ -1,6 +1,7 @@
 """The layout of an output folder: tables at the top, with ``reports/`` and ``state/`` beside them."""
 
 import logging
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallydock.folders import Folder
+from tallydock.operators.joins import lookup
 from tallydock.sinks.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,14 @@ def report(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     return publish(in_few_files(rows), out_dir, _REPORTS + name)
 
 
+def add_to_report(rows: DataFrame, subject: Sequence[str], out_dir: str, name: str) -> None:
+    """Append to a report that grows from run to run, except about a ``subject`` that it covers already."""
+    table = output_table(rows.sparkSession, out_dir, _REPORTS + name)
+    if table.exists():
+        rows = lookup(rows, table.read().select(*subject).distinct(), subject, "left_anti", nulls_match=True)
+    table.append(in_few_files(rows))
+
+
 def in_few_files(rows: DataFrame) -> DataFrame:
     """Gather the few rows that are left of a large scan; otherwise each of its tasks would write a tiny file."""
     return rows.hint("rebalance")
@@ -43,19 +53,14 @@ def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return output_table(spark, out_dir, name).read()
 
 
-def output_table(spark: SparkSession, out_dir: str, name: str) -> VersionedTable:
+def output_table(spark: SparkSession, out_dir: str, name: str, order: Sequence[str] = ()) -> VersionedTable:
     """The table at the path ``name`` inside ``out_dir``, whether or not it has been written yet."""
-    return VersionedTable(spark, f"{out_dir}/{name}")
-
-
-def report_table(spark: SparkSession, out_dir: str, name: str) -> VersionedTable:
-    """A report that grows from run to run instead of being published whole."""
-    return output_table(spark, out_dir, _REPORTS + name)
+    return VersionedTable(spark, f"{out_dir}/{name}", order)
 
 
-def state_table(spark: SparkSession, out_dir: str, name: str) -> VersionedTable:
+def state_table(spark: SparkSession, out_dir: str, name: str, order: Sequence[str] = ()) -> VersionedTable:
     """A table in which a job remembers what its next run must know."""
-    return output_table(spark, out_dir, _STATE + name)
+    return output_table(spark, out_dir, _STATE + name, order)
 
 
 def state_path(out_dir: str, name: str) -> str:

@@ -67,6 +67,7 @@ class TableSpec:
         origin: columns that say where a row came from, most significant first. They decide which of
             two conflicting rows is newer (see ``tallydock.operators.upsert``).
         hidden: columns that are stored but not shown, with their SQL types.
+        lead: the key column that rises with time, if that is not the first. Files are cut along it.
     """
 
     name: str
@@ -74,6 +75,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     origin: tuple[str, ...] = ()
     hidden: Mapping[str, str] = field(default_factory=dict)
+    lead: str | None = None
 
     def __post_init__(self):
         if not self.columns:
@@ -84,6 +86,13 @@ class TableSpec:
         undeclared = (set(self.key) - set(self.columns)) | (set(self.origin) - set(self.types))
         if undeclared:
             raise ValueError(f"{self.name} does not declare {', '.join(sorted(undeclared))}")
+        if self.lead not in (None, *self.key):
+            raise ValueError(f"{self.lead} is not part of the key of {self.name}")
+
+    @property
+    def sort_key(self) -> list[str]:
+        """The key columns, ``lead`` first."""
+        return sorted(self.key, key=lambda name: name != self.lead)
 
     @property
     def types(self) -> dict[str, ColumnType]:

@@ -25,7 +25,7 @@ class Table:
         self.spark = spark
         self.out_dir = out_dir
         self.spec = spec
-        self.storage = VersionedTable(spark, f"{out_dir}/{spec.name}")
+        self.storage = VersionedTable(spark, f"{out_dir}/{spec.name}", [*spec.sort_key, *spec.origin])
 
     def read(self, *hidden: str) -> DataFrame:
         """The visible columns, followed by any ``hidden`` ones asked for."""
@@ -81,7 +81,7 @@ class Table:
         if start_from is not None and not self.storage.exists():
             self.storage.overwrite(combine(spec.conform(start_from).rows, incoming.drop(STAND_IN)))
         else:
-            self.storage.merge(incoming, [*spec.key, STAND_IN] if spec.origin else spec.key, combine)
+            self.storage.merge(incoming, [*spec.sort_key, STAND_IN] if spec.origin else spec.sort_key, combine)
         return conformed
 
     def conform(self, batch: DataFrame) -> Conformed:

@@ -53,11 +53,16 @@ _ABSENT = Version(0, None, [], {})
 
 
 class VersionedTable:
-    """The table in the folder ``path``. It comes into being with its first write."""
+    """The table in the folder ``path``. It comes into being with its first write.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With an ``order``, every write is cut into files by ranges of those columns. If the first one rises with
+    time, the keys of a day's batch lie in a few files, and a merge neither reads nor rewrites the others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self._order = list(order)
         self._folder = Folder(spark, path)
 
     def version(self, number: int | None = None) -> Version:
@@ -79,25 +84,20 @@ class VersionedTable:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._scan(version.parts, version.schema)
 
-    def rows_for(self, scope: KeySet) -> DataFrame:
-        """The current rows in ``scope``. Files without any are read only for their key columns."""
-        version = self.version()
-        return scope.rows_in(self._scan(self._files_touching(version, scope), version.schema))
-
     def files(self) -> set[str]:
         """The names of the current version's data files."""
         return self._files(self.version().parts)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, whatever its columns were."""
-        self._publish(self.version(), rows.schema, [self._write(rows)])
+        self._publish(self.version(), rows.schema, [self._write(self._arranged(rows))])
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add ``rows``, unless the table has already taken their ``batch``."""
         base = self.version()
         if not base.includes(batch):
             self._check_fit(rows, base)
-            self._publish(base, rows.schema, [*base.parts, self._write(rows)], batch)
+            self._publish(base, rows.schema, [*base.parts, self._write(self._arranged(rows))], batch)
 
     def merge(
         self,
@@ -114,11 +114,11 @@ class VersionedTable:
         if base.includes(batch):
             return
         self._check_fit(rows, base)
-        added = self._write(rows)
+        added = self._write(self._arranged(rows))
         incoming = self._scan([added], rows.schema)
         others, matched = self._take_out(base, KeySet(incoming.select(*keys)))
         if matched is not None:
-            added = self._write(combine(matched, incoming).select(*rows.columns))
+            added = self._write(self._arranged(combine(matched, incoming).select(*rows.columns)))
         self._publish(base, rows.schema, [*others, added], batch)
 
     def replace(self, scope: KeySet, rows: DataFrame) -> None:
@@ -126,27 +126,27 @@ class VersionedTable:
         base = self.version()
         self._check_fit(rows, base)
         others, _ = self._take_out(base, scope)
-        self._publish(base, rows.schema, [*others, self._write(rows)])
+        self._publish(base, rows.schema, [*others, self._write(self._arranged(rows))])
 
     def compact(self) -> None:
-        """Rewrite what has been written since the last compaction into few files, in order of arrival.
+        """Rewrite what has been written since the last compaction into few files, in the table's order.
 
-        Loads change recent rows. Once those lie together, a merge rewrites a few files and skips the rest.
+        A table without one is put in order of arrival.
         """
         base = self.version()
-        arrival = "response_id" if "response_id" in base.schema.names else base.schema.names[0]
+        order = self._order or ["response_id" if "response_id" in base.schema.names else base.schema.names[0]]
         # A row's place in its file breaks ties, so that a hot value is shared out among tasks.
-        arranged = self._scan(_loose(base.parts), base.schema).orderBy(arrival, "_metadata.row_index")
+        arranged = self._scan(_loose(base.parts), base.schema).orderBy(*order, "_metadata.row_index")
         settled = [part for part in base.parts if part.startswith(_COMPACTED)]
         self._publish(base, base.schema, [*settled, self._write(arranged, _COMPACTED)])
 
-    def added_between(self, earlier: int, later: int) -> DataFrame:
-        """The rows of version ``later`` that version ``earlier`` lacks. Only files that differ are read."""
+    def added_between(self, earlier: int, later: int, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The rows of version ``later`` that ``earlier`` lacks, by ``columns``. Only files that differ are read."""
         old, new = self.version(earlier), self.version(later)
         old_files, new_files = (self._files(set(a.parts) - set(b.parts)) for a, b in ((old, new), (new, old)))
-        added = self._scan(new_files - old_files, new.schema)
+        added = self._scan(new_files - old_files, new.schema).select(*columns)
         retired = old_files - new_files
-        return added.exceptAll(self._scan(retired, new.schema)) if retired else added
+        return added.exceptAll(self._scan(retired, new.schema).select(*columns)) if retired else added
 
     def unused_paths(self, oldest_needed: int) -> list[str]:
         """The data files that no version from ``oldest_needed`` on refers to, for a retention job to remove.
@@ -205,6 +205,9 @@ class VersionedTable:
         paths = [self._folder / f"data/{part}" for part in sorted(parts)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self._order).sortWithinPartitions(*self._order) if self._order else rows
+
     def _write(self, rows: DataFrame, prefix: str = "") -> str:
         part = prefix + uuid.uuid4().hex
         rows.write.parquet(self._folder / f"data/{part}")

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallydock.functions.text import document_number, trimmed
 from tallydock.functions.times import act_date
 from tallydock.operators.joins import having_key_in, lookup
-from tallydock.operators.spreading import spread_if_small
+from tallydock.operators.key_sets import KeySet
 from tallydock.sources import unzip
 from tallydock.sources.responses import with_page
 from tallydock.workspace import materialize
@@ -59,13 +59,29 @@ def unpack(downloads: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     Reading workbooks is the costly part. Given ``wanted``, a frame with ``account`` and ``document``,
     only those acts are read and returned.
     """
-    archives = _archives(downloads)
     if wanted is None:
-        zipped, read = archives.dropDuplicates(["response_id"]), unzip.read_archives
-    else:
-        documents = archives.mapInArrow(unzip.split_archives, from_arrow_schema(unzip.DOCUMENTS))
-        zipped, read = only_acts(documents, wanted).dropDuplicates(COPY), unzip.read_documents
-    return spread_if_small(zipped, sized_by=downloads).mapInArrow(read, from_arrow_schema(unzip.WORKBOOKS))
+        archives = _archives(downloads).dropDuplicates(["response_id"])
+        return archives.mapInArrow(unzip.read_archives, from_arrow_schema(unzip.WORKBOOKS))
+    return _read(only_acts(_documents(downloads), wanted))
+
+
+def contents(downloads: DataFrame) -> DataFrame:
+    """What the downloads hold: a row per copy of a document, or per ``fault`` for which there is none."""
+    return _archives(downloads).mapInArrow(unzip.list_archives, from_arrow_schema(unzip.CONTENTS)).distinct()
+
+
+def unpack_copies(downloads: DataFrame, copies: DataFrame) -> DataFrame:
+    """Like ``unpack``, for these rows of ``contents`` alone. Other downloads are not even decoded."""
+    documents = _documents(KeySet(copies.select("response_id")).rows_in(downloads))
+    return _read(lookup(documents, copies.select(*COPY), COPY, "left_semi", nulls_match=True))
+
+
+def _documents(downloads: DataFrame) -> DataFrame:
+    return _archives(downloads).mapInArrow(unzip.split_archives, from_arrow_schema(unzip.DOCUMENTS))
+
+
+def _read(documents: DataFrame) -> DataFrame:
+    return documents.dropDuplicates(COPY).mapInArrow(unzip.read_documents, from_arrow_schema(unzip.WORKBOOKS))
 
 
 def _archives(downloads: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """The input tables and their declared schemas. Nothing is ever inferred from the files."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallydock.database import configured_database
 from tallydock.folders import Folder
+from tallydock.functions.times import midnight
 from tallydock.workspace import materialize
 
 _RESPONSE = "response_id bigint, run_id string, account string, http_status int, body string, fetched_at timestamp_ntz"
@@ -49,10 +52,12 @@ class Inputs:
     """A folder that holds each input table as ``<name>.<format>``: one file, or a folder of files.
 
     A table of the seller's database that the folder lacks is read from the database, if one is configured.
+    With ``fetched_before``, responses of that day and later are not read, so that a past day can be replayed.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, fetched_before: date | None = None):
         self.spark = spark
+        self._fetched_before = fetched_before
         self._folder = Folder(spark, data_dir)
 
     def names(self) -> list[str]:
@@ -64,7 +69,9 @@ class Inputs:
         file_format = self._format_of(name)
         if file_format:
             path = self._folder / f"{name}.{file_format}"
-            return self.spark.read.load(path, file_format, SCHEMAS[name], **_FORMATS[file_format])
+            rows = self.spark.read.load(path, file_format, SCHEMAS[name], **_FORMATS[file_format])
+            replayed = self._fetched_before and "fetched_at" in rows.columns
+            return rows.where(rows["fetched_at"] < midnight(self._fetched_before)) if replayed else rows
         if self._in_database(name):
             return self._snapshot(name)
         raise self._missing(name)

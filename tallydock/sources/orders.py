@@ -10,7 +10,7 @@ from tallydock.functions.text import flags_text, list_text, product_code, readab
 from tallydock.functions.times import moscow_time, utc_time
 from tallydock.operators.page_chains import ChainRules
 from tallydock.operators.picking import last_per_key
-from tallydock.sources.responses import ARRIVAL, Fields, endpoint_chains, endpoint_pages, entries
+from tallydock.sources.responses import ARRIVAL, Fields, chain_records, endpoint_chains, endpoint_pages, entries
 
 # Prices are variants because the API sometimes sends text in their place. The address stays JSON text.
 ORDER = Fields(
@@ -74,15 +74,27 @@ def order_chains(responses: DataFrame, fields: Fields = ORDER) -> DataFrame:
     return endpoint_chains(responses, "orders", f"orders {fields.list_type}, next bigint", ORDER_CHAINS)
 
 
-def order_rows(responses: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
-    """One typed row per order on the pages that count; only ``id`` and ``columns`` are parsed, if given."""
+def order_entries(responses: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """The orders on the pages that count, as delivered; only ``id`` and ``columns`` are parsed, if given."""
     fields = ORDER.only(None if columns is None else ["id", *columns])
-    pages = order_chains(responses, fields).where("kept")
-    rows = entries(pages, "orders", fields, ["run_id", "account"], having="id")
-    if "address" in fields.columns:
-        rows = rows.withColumn("address", readable_json(F.col("address")))
-    prices = [name for name in PRICES if name in fields.columns]
-    return rows.withColumns({name: json_number(name, "decimal(38,0)").try_cast("bigint") for name in prices})
+    return entries(order_chains(responses, fields).where("kept"), "orders", fields, ["run_id", "account"], having="id")
+
+
+def order_rows(responses: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """The ``order_entries`` with prices as whole kopecks and the address as readable JSON."""
+    return _typed(order_entries(responses, columns))
+
+
+def task_records(responses: DataFrame) -> DataFrame:
+    """The ``chain_records`` of order pages as cleaned tasks, and a row for each reported status."""
+    tasks = clean_tasks(_typed(chain_records(responses, "orders", ORDER, ORDER_CHAINS)))
+    return tasks.unionByName(status_rows(responses, distinct=False).drop("fetched_at"), allowMissingColumns=True)
+
+
+def _typed(orders: DataFrame) -> DataFrame:
+    typed = {name: json_number(name, "decimal(38,0)").try_cast("bigint") for name in PRICES}
+    typed["address"] = readable_json(F.col("address"))
+    return orders.withColumns({name: value for name, value in typed.items() if name in orders.columns})
 
 
 def clean_tasks(orders: DataFrame) -> DataFrame:

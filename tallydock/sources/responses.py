@@ -5,6 +5,7 @@ which is most of the data, therefore never leaves the task that read it.
 """
 
 import re
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
@@ -12,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.times import midnight
-from tallydock.operators.page_chains import ChainRules, trace_chains
-from tallydock.operators.spreading import spread_if_small
+from tallydock.operators.page_chains import CONDITIONS, ChainRules, trace_chains
 
 # Entries are ordered by when they were fetched, then by their place in the body.
 ARRIVAL = ("response_id", "entry_no")
@@ -21,6 +21,9 @@ ARRIVAL = ("response_id", "entry_no")
 # The type of a list of which only the length matters: the parser skips whatever its entries hold.
 UNREAD_LIST = "array<struct<unused int>>"
 
+# Two keys that no body can know.
+_OPENING, _CLOSING = uuid.uuid4().hex, uuid.uuid4().hex
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -73,15 +76,17 @@ def with_pages(responses: DataFrame, schema: str) -> DataFrame:
 def _with_objects(responses: DataFrame, schema: str, json_list: Column) -> DataFrame:
     """Replace ``body`` by ``objects``: ``json_list`` parsed, if the status is 200 and it is valid JSON."""
     # Spark stops reading after the first JSON value and would accept anything behind it. Inside an
-    # envelope, the parser reaches the closing field only if the body ends where it should.
-    envelope = F.when(F.expr("http_status = 200"), F.concat(F.lit('{"objects":'), json_list, F.lit(',"closed":true}')))
+    # envelope, the closing key comes right after the opening one only if the body ends where it should.
+    before, after = f'{{"objects":{{"{_OPENING}":', f',"{_CLOSING}":[]}},"closed":true}}'
+    envelope = F.when(F.expr("http_status = 200"), F.concat(F.lit(before), json_list, F.lit(after)))
     syntax = "closed boolean, corrupt string"
-    parsed = F.from_json(envelope, f"objects array<struct<{schema}>>, {syntax}", _STRICT_JSON)
+    parsed = F.from_json(envelope, f"objects map<string,array<struct<{schema}>>>, {syntax}", _STRICT_JSON)
+    sealed = F.expr(f"parsed.closed AND map_keys(parsed.objects) = array('{_OPENING}', '{_CLOSING}')")
     # A value of an unexpected type is flagged like broken syntax, so a flagged body is read once more,
     # without types, to tell the two apart.
     well_formed = F.from_json(envelope, syntax, _STRICT_JSON)["corrupt"].isNull()
-    valid = F.expr("parsed.closed <=> true") & (F.expr("parsed.corrupt IS NULL") | well_formed)
-    objects = F.when(valid, F.col("parsed.objects"))
+    valid = sealed.eqNullSafe(True) & (F.expr("parsed.corrupt IS NULL") | well_formed)
+    objects = F.when(valid, F.col("parsed.objects")[_OPENING])
     return responses.withColumn("parsed", parsed).withColumn("objects", objects).drop("body", "parsed")
 
 
@@ -92,14 +97,23 @@ def endpoint_pages(responses: DataFrame, endpoint: str, schema: str, *, distinct
     latest entry of each key, saves a shuffle with ``distinct=False``.
     """
     answered = responses.where(f"endpoint = '{endpoint}' AND http_status = 200")
-    pages = with_page(spread_if_small(answered), schema)
+    pages = with_page(answered, schema)
     return pages.dropDuplicates(["response_id"]) if distinct else pages
 
 
 def endpoint_chains(responses: DataFrame, endpoint: str, schema: str, rules: ChainRules) -> DataFrame:
     """The distinct responses of a paged endpoint, with their ``page`` and the columns of ``trace_chains``."""
     asked = responses.where(f"endpoint = '{endpoint}'")
-    return trace_chains(with_page(spread_if_small(asked), schema), rules, sized_by=asked)
+    return trace_chains(with_page(asked, schema), rules, sized_by=asked)
+
+
+def chain_records(responses: DataFrame, endpoint: str, fields: Fields, rules: ChainRules) -> DataFrame:
+    """The entries of all pages of ``endpoint``, whether or not they count, with the ``CONDITIONS`` of ``rules``.
+
+    A response without entries gives one row too, whose ``entry_no`` is null. Nothing is shuffled.
+    """
+    pages = with_page(responses.where(f"endpoint = '{endpoint}'"), f"{endpoint} {fields.list_type}, next bigint")
+    return entries(rules.recorded_in(pages), endpoint, fields, [*rules.keys, *CONDITIONS], having="readable")
 
 
 def entries(pages: DataFrame, path: str, fields: Fields, carry: Sequence[str], having: str | None = None) -> DataFrame:

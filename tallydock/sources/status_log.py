@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.times import seconds_between
 from tallydock.operators.joins import lookup
+from tallydock.operators.key_sets import KeySet
 from tallydock.operators.ordered_groups import OrderedGroups
 from tallydock.operators.picking import all_last_per_key
 from tallydock.sources.inputs import Inputs
@@ -119,20 +120,27 @@ def with_product(orders: DataFrame, inputs: Inputs, how: str = "inner") -> DataF
 
 
 def per_product(
-    orders: DataFrame, inputs: Inputs, measures: Mapping[str, Callable], keys: Sequence[str] = (), how: str = "inner"
+    orders: DataFrame,
+    inputs: Inputs,
+    measures: Mapping[str, Callable],
+    keys: Sequence[str] = (),
+    how: str = "inner",
+    scope: KeySet | None = None,
 ) -> DataFrame:
     """Aggregate rows about orders by ``local_vendor_code`` and ``keys``.
 
     ``measures`` gives each column its sum, min or max. They are taken per card first, so a best seller
-    enters the join with the cards as a few rows and not as all its orders.
+    enters the join with the cards as a few rows and not as all its orders. Given the ``scope`` of the order
+    ids, only the tasks in it are read.
     """
     totals = [aggregate(name).alias(name) for name, aggregate in measures.items()]
-    per_card = _with_task(orders, inputs, how).groupBy("article_id", *keys).agg(*totals)
+    per_card = _with_task(orders, inputs, how, scope).groupBy("article_id", *keys).agg(*totals)
     return per_card.join(_cards(inputs), "article_id", how).groupBy("local_vendor_code", *keys).agg(*totals)
 
 
-def _with_task(orders: DataFrame, inputs: Inputs, how: str) -> DataFrame:
-    return orders.join(inputs.read("assembly_task").selectExpr("*", "task_id AS order_id"), "order_id", how)
+def _with_task(orders: DataFrame, inputs: Inputs, how: str, scope: KeySet | None = None) -> DataFrame:
+    tasks = inputs.read("assembly_task").selectExpr("*", "task_id AS order_id")
+    return orders.join(scope.rows_in(tasks) if scope else tasks, "order_id", how)
 
 
 def _cards(inputs: Inputs) -> DataFrame:

@@ -11,7 +11,15 @@ from tallydock.functions.times import utc_time
 from tallydock.operators.page_chains import ChainRules
 from tallydock.operators.picking import last_per_key
 from tallydock.sources.orders import ORDER
-from tallydock.sources.responses import ARRIVAL, Fields, endpoint_chains, endpoint_pages, entries, with_pages
+from tallydock.sources.responses import (
+    ARRIVAL,
+    Fields,
+    chain_records,
+    endpoint_chains,
+    endpoint_pages,
+    entries,
+    with_pages,
+)
 
 SUPPLY = Fields(
     {
@@ -57,6 +65,12 @@ def supply_rows(responses: DataFrame, columns: Collection[str] | None = None) ->
     return rows.withColumns({name: utc_time(F.col(name)) for name in _SUPPLY_TIMES if name in fields.columns})
 
 
+def supply_records(responses: DataFrame) -> DataFrame:
+    """The ``chain_records`` of supply pages, typed."""
+    records = chain_records(responses, "supplies", SUPPLY, SUPPLY_CHAINS)
+    return records.withColumns({name: utc_time(F.col(name)) for name in _SUPPLY_TIMES})
+
+
 def current_supplies(responses: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``id`` and ``columns`` of every supply: as last listed, or as stored if it is no longer listed."""
     listed = supply_rows(responses, columns).select("id", *columns, *ARRIVAL)

@@ -9,17 +9,16 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
-# A member that would inflate beyond this is reported as damaged instead of exhausting the task's memory.
-LARGEST_MEMBER_BYTES = 1 << 30
-
 _PLACE = [("response_id", pa.int64()), ("account", pa.string()), ("document", pa.string())]
 _SHEET = pa.map_(pa.int32(), pa.map_(pa.int32(), pa.string()))
 
-DOCUMENTS = pa.schema([*_PLACE, ("fault", pa.string()), ("content", pa.binary())])
+CONTENTS = pa.schema([*_PLACE, ("fault", pa.string())])
+DOCUMENTS = CONTENTS.append(pa.field("content", pa.binary()))
 WORKBOOKS = pa.schema([*_PLACE, ("workbook", pa.string()), ("fault", pa.string()), ("sheet", _SHEET)])
 
 # How much zipped input is opened before the results are handed back to Spark.
@@ -31,6 +30,11 @@ _LAST_ROW, _LAST_COLUMN = 1_048_576, 16_384
 Batches = Iterable[pa.RecordBatch]
 
 
+def list_archives(downloads: Batches) -> Batches:
+    """Turn (response_id, account, fault, content) rows into ``CONTENTS`` rows, without inflating anything."""
+    return _expand(downloads, _names_in, CONTENTS)
+
+
 def split_archives(downloads: Batches) -> Batches:
     """Turn (response_id, account, fault, content) rows into ``DOCUMENTS`` rows."""
     return _expand(downloads, _documents_in, DOCUMENTS)
@@ -61,14 +65,20 @@ def _expand(batches: Batches, members_of: Callable[[bytes], Iterator[dict]], sch
             yield pa.RecordBatch.from_pylist(found, schema)
 
 
+def _names_in(content: bytes) -> Iterator[dict]:
+    """The names of an archive's documents. One without any gives a blank row, so it is known to have been opened."""
+    archive = _unless_damaged(_open_zip, content)
+    names = archive.namelist() if archive else []
+    yield from [{"document": name} for name in names] or [{"fault": None if archive else "bad_archive"}]
+
+
 def _documents_in(content: bytes) -> Iterator[dict]:
-    """An archive's documents. An empty archive gives one blank row, so that it is known to have been opened."""
     archive = _unless_damaged(_open_zip, content)
-    if archive is None or not archive.namelist():
-        yield {"fault": None if archive else "bad_archive"}
+    if archive is None:
+        yield {"fault": "bad_archive"}
         return
     for name in archive.namelist():
-        document = _unless_damaged(_read, archive, name)
+        document = _unless_damaged(archive.read, name)
         yield {"document": name, "content": document, "fault": "bad_document" if document is None else None}
 
 
@@ -97,35 +107,41 @@ def _open_zip(content: bytes) -> zipfile.ZipFile:
     return zipfile.ZipFile(io.BytesIO(content))
 
 
-def _read(archive: zipfile.ZipFile, name: str) -> bytes:
-    if archive.getinfo(name).file_size > LARGEST_MEMBER_BYTES:
-        raise ValueError(f"{name} is too large to be an act")
-    return archive.read(name)
-
-
 def _first_sheet(document: zipfile.ZipFile, name: str) -> list[tuple[int, list[tuple[int, str]]]]:
     """The non-empty cells of a workbook's first sheet, as (row, [(column, text)]) counted from 1."""
-    workbook = _open_zip(_read(document, name))
+    workbook = _open_zip(document.read(name))
 
-    def part(target: str) -> ElementTree.Element:
-        return ElementTree.fromstring(_read(workbook, posixpath.normpath(posixpath.join("/xl", target))[1:]))
+    def part(target: str) -> IO[bytes]:
+        return workbook.open(posixpath.normpath(posixpath.join("/xl", target))[1:])
 
-    links = part("_rels/workbook.xml.rels")
-    first = part("workbook.xml").find("{*}sheets/{*}sheet")
+    links = ElementTree.parse(part("_rels/workbook.xml.rels")).getroot()
+    first = ElementTree.parse(part("workbook.xml")).find("{*}sheets/{*}sheet")
     (link_id,) = (value for key, value in first.items() if key.endswith("}id"))
     (sheet,) = (part(link.get("Target")) for link in links if link.get("Id") == link_id)
-    space = sheet.tag.removesuffix("worksheet")
     tables = [link.get("Target") for link in links if link.get("Type", "").endswith("/sharedStrings")]
     if not tables and "xl/sharedStrings.xml" in workbook.namelist():
         tables = ["sharedStrings.xml"]
-    shared = dict(enumerate(_text(item, space) for table in tables for item in part(table).iter(f"{space}si")))
-    return [(number, list(cells.items())) for number, cells in _rows(sheet, space, shared).items()]
+    shared = dict(enumerate(_text(*item) for table in tables for item in _streamed(part(table), "si")))
+    return [(number, list(cells.items())) for number, cells in _rows(sheet, shared).items()]
+
+
+def _streamed(xml: IO[bytes], name: str) -> Iterator[tuple[ElementTree.Element, str]]:
+    """Each element called ``name``, with its namespace, while the XML is inflated.
+
+    What has been passed is emptied, so memory follows the cells that are kept and not the size of the XML.
+    """
+    ending, previous = f"}}{name}", ElementTree.Element(name)
+    for _, element in ElementTree.iterparse(xml):
+        if element.tag.endswith(ending) or element.tag == name:
+            yield element, element.tag.removesuffix(name)
+            previous.clear()
+            previous = element
 
 
-def _rows(sheet: ElementTree.Element, space: str, shared: dict[int, str]) -> dict[int, dict[int, str]]:
+def _rows(sheet: IO[bytes], shared: dict[int, str]) -> dict[int, dict[int, str]]:
     """Texts by row and column. A row or cell that does not state its place follows the one before it."""
     rows, row_no = {}, 0
-    for row in sheet.iter(f"{space}row"):
+    for row, space in _streamed(sheet, "row"):
         row_no, column = int(row.get("r", row_no + 1)), 0
         for cell in row:
             column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1

@@ -1,4 +1,8 @@
-"""The table loads as streams. Each ends with the same table as its batch job."""
+"""The table loads as streams. Each ends with the same table as its batch job.
+
+Rows carry their origin, so late, repeated and replayed ones do no harm. A chain of pages is never known to be
+complete, so what has been seen of it is kept in tables and not in Spark's state, which would hold it for good.
+"""
 
 from collections.abc import Callable
 from datetime import date
@@ -9,15 +13,14 @@ from tallydock.defaults import AS_OF
 from tallydock.jobs.supplies import SUPPLY_PAGES, revisable_supplies
 from tallydock.jobs.supply_orders import SUPPLY_CONTENTS, orders_in
 from tallydock.jobs.tasks import revisable_task_statuses
-from tallydock.operators.joins import having_key_in
+from tallydock.operators.joins import having_key_in, lookup
 from tallydock.operators.key_sets import KeySet
 from tallydock.plans.acts.accepted import fbs_lines, fbs_listings
 from tallydock.plans.fetching.requests import supply_fetch_worklist
 from tallydock.sinks.catalog import FBS_ACTS, RESHIPMENTS, SUPPLY_ORDERS
-from tallydock.sinks.outputs import state_table
-from tallydock.sinks.revisable import RevisableTable
+from tallydock.sinks.outputs import in_few_files, state_table
 from tallydock.sinks.table import Table
-from tallydock.sinks.versioned import BatchId
+from tallydock.sinks.versioned import BatchId, no_rows
 from tallydock.sources import acts
 from tallydock.sources.inputs import Inputs
 from tallydock.sources.supplies import reshipment_rows
@@ -36,7 +39,8 @@ def stream_supplies(
     """Keep the supplies table current as supply pages land; pages that are voided later leave no trace."""
     inputs = Inputs(spark, data_dir)
     pages = inputs.stream("supply_responses", files_per_batch).where(SUPPLY_PAGES)
-    return _revise_continuously(pages, revisable_supplies(inputs, output_folder(spark, out_dir)), every)
+    supplies = revisable_supplies(inputs, output_folder(spark, out_dir))
+    return _follow_into(supplies.table, pages, supplies.take, every)
 
 
 def stream_task_status_model(
@@ -49,7 +53,8 @@ def stream_task_status_model(
 ) -> DataFrame:
     """Keep the task status table current while order pages and status answers land in any order."""
     responses = Inputs(spark, data_dir).stream("order_responses", files_per_batch)
-    return _revise_continuously(responses, revisable_task_statuses(spark, output_folder(spark, out_dir)), every)
+    statuses = revisable_task_statuses(spark, output_folder(spark, out_dir))
+    return _follow_into(statuses.table, responses, statuses.take, every)
 
 
 def stream_supply_orders(
@@ -61,11 +66,22 @@ def stream_supply_orders(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Upsert the orders of recent supplies as their responses land."""
-    contents = Inputs(spark, data_dir).stream("supply_responses", files_per_batch).where(SUPPLY_CONTENTS)
-    worklist = supply_fetch_worklist(spark, data_dir, as_of=as_of)
-    table = Table(spark, output_folder(spark, out_dir), SUPPLY_ORDERS)
-    return _upsert_continuously(contents, lambda batch: orders_in(having_key_in(batch, worklist)), table, every)
+    """Upsert the orders of recent supplies as their responses land.
+
+    The supplies are those of ``supply_fetch_worklist`` at the start. A response for any other waits, and is
+    loaded by the first restart that finds its supply on the list.
+    """
+    inputs, table = Inputs(spark, data_dir), Table(spark, output_folder(spark, out_dir), SUPPLY_ORDERS)
+    worklist = materialize(supply_fetch_worklist(spark, data_dir, out_dir=table.out_dir, as_of=as_of), "worklist")
+    return _upsert_when_wanted(
+        inputs.stream("supply_responses", files_per_batch).where(SUPPLY_CONTENTS),
+        landed=inputs.read("supply_responses"),
+        wanted=worklist,
+        subjects_of=lambda responses: responses,
+        rows_of=lambda responses: orders_in(having_key_in(responses, worklist)),
+        table=table,
+        every=every,
+    )
 
 
 def stream_reshipments(
@@ -79,7 +95,7 @@ def stream_reshipments(
     """Keep the re-shipments table current as responses land."""
     rows = reshipment_rows(Inputs(spark, data_dir).stream("supply_responses", files_per_batch))
     table = Table(spark, output_folder(spark, out_dir), RESHIPMENTS)
-    return _upsert_continuously(rows, lambda batch: batch, table, every)
+    return _follow_into(table, rows, lambda batch, _: table.upsert(batch), every)
 
 
 def stream_fbs_acts(
@@ -91,42 +107,54 @@ def stream_fbs_acts(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Unpack act archives as they land and keep the FBS table current, by the lists landed at the start."""
+    """Unpack act archives as they land and keep the FBS table current.
+
+    The acts are those listed at the start. A copy of any other waits, and is loaded by the first restart that
+    finds its act listed.
+    """
     inputs = Inputs(spark, data_dir)
     listed = materialize(fbs_listings(inputs.read("document_responses"), as_of).select(*acts.ACT).distinct(), "listed")
-    table = Table(spark, output_folder(spark, out_dir), FBS_ACTS)
-    downloads = inputs.stream("act_downloads", files_per_batch)
-    return _upsert_continuously(downloads, lambda batch: fbs_lines(acts.unpack(batch, listed)), table, every)
-
-
-def _upsert_continuously(
-    stream: DataFrame, rows_of: Callable[[DataFrame], DataFrame], table: Table, every: str | None
-) -> DataFrame:
-    """Upsert each batch. Rows carry their origin, so late, repeated and replayed ones do no harm."""
-    follow(
-        stream,
-        lambda batch, _: table.upsert(rows_of(batch)),
-        name=table.spec.name,
-        out_dir=table.out_dir,
-        target=table.storage,
+    return _upsert_when_wanted(
+        inputs.stream("act_downloads", files_per_batch),
+        landed=inputs.read("act_downloads"),
+        wanted=listed,
+        subjects_of=acts.contents,
+        rows_of=lambda downloads: fbs_lines(acts.unpack(downloads, listed)),
+        table=Table(spark, output_folder(spark, out_dir), FBS_ACTS),
         every=every,
     )
-    return table.read()
 
 
-def _revise_continuously(responses: DataFrame, revisable: RevisableTable, every: str | None) -> DataFrame:
-    """Keep the responses seen so far, and revise the units that each batch adds to.
+def _upsert_when_wanted(
+    stream: DataFrame,
+    *,
+    landed: DataFrame,
+    wanted: DataFrame,
+    subjects_of: Callable[[DataFrame], DataFrame],
+    rows_of: Callable[[DataFrame], DataFrame],
+    table: Table,
+    every: str | None,
+) -> DataFrame:
+    """Upsert the responses about ``wanted`` subjects, and remember the ids of the others.
 
-    A unit is never known to be complete, so its responses are kept in a table and not in Spark's state,
-    which would have to hold them all for good.
+    The stream's progress moves past a response for good. So each start first looks for waiting ones that have
+    become wanted, and reads them from ``landed``.
     """
-    table = revisable.table
-    seen = state_table(table.spark, table.out_dir, f"{table.spec.name}_landed")
+    waiting = state_table(table.spark, table.out_dir, f"{table.spec.name}_waiting")
+    if waiting.exists() and not (due := KeySet(having_key_in(waiting.read(), wanted))).is_empty():
+        table.upsert(rows_of(KeySet(due.rows_in(waiting.read()).select("response_id")).rows_in(landed)))
+        waiting.replace(due, no_rows(table.spark, waiting.read().schema))
 
     def apply(batch: DataFrame, batch_id: BatchId | None) -> None:
-        is_first = not seen.exists()
-        seen.append(batch, batch_id)
-        revisable.revise(seen.read() if is_first else KeySet(batch.select(*revisable.unit)).rows_in(seen.read()))
+        subjects = subjects_of(batch).select("response_id", *wanted.columns).dropna()
+        waiting.append(in_few_files(lookup(subjects, wanted, wanted.columns, "left_anti")), batch_id)
+        table.upsert(rows_of(batch))
+
+    return _follow_into(table, stream, apply, every)
 
-    follow(responses, apply, name=table.spec.name, out_dir=table.out_dir, target=table.storage, every=every)
+
+def _follow_into(
+    table: Table, stream: DataFrame, apply: Callable[[DataFrame, BatchId | None], object], every: str | None
+) -> DataFrame:
+    follow(stream, apply, name=table.spec.name, out_dir=table.out_dir, target=table.storage, every=every)
     return table.read()

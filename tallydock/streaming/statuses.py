@@ -7,6 +7,7 @@ row per order and merged with the stored rows of just those orders.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallydock.operators.key_sets import KeySet
 from tallydock.plans.stock.ledger import build_ledger
 from tallydock.sinks.outputs import output_table, state_table
 from tallydock.sinks.versioned import BatchId
@@ -23,7 +24,7 @@ from tallydock.streaming.runner import follow
 from tallydock.workspace import materialize, output_folder
 
 _ORDER = ["order_id"]
-_IS_PENDING = " OR ".join(f"{count} > 0" for count in PENDING_COUNTS)
+_HAS_PENDING = " OR ".join(f"{count} != 0" for count in PENDING_COUNTS)
 
 
 def stream_latest_order_status(
@@ -36,7 +37,7 @@ def stream_latest_order_status(
 ) -> DataFrame:
     """Keep ``current_order_status``: each order's last instant in the log and the statuses logged at it."""
     name, out_dir = "current_order_status", output_folder(spark, out_dir)
-    current = output_table(spark, out_dir, name)
+    current = output_table(spark, out_dir, name, _ORDER)
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return _last_statuses(stored.unionByName(incoming).selectExpr(*INSTANT, "explode_outer(statuses) AS status"))
@@ -57,26 +58,48 @@ def stream_stock_ledger(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep ``stock_ledger`` current as statuses are logged; an order that moves on gives its units back."""
+    """Keep ``stock_ledger`` current as statuses are logged; an order that moves on gives its units back.
+
+    A batch reads the tallies and tasks of its own orders only, and posts what changed for them to the pending
+    counts per product. Each start counts those afresh, which takes in new tasks and mends a stop in mid-batch.
+    """
     name, out_dir, inputs = "stock_ledger", output_folder(spark, out_dir), Inputs(spark, data_dir)
     ledger = output_table(spark, out_dir, name)
-    tallies = state_table(spark, out_dir, "pending_tallies")
+    tallies = state_table(spark, out_dir, "pending_tallies", _ORDER)
+    counts = state_table(spark, out_dir, "pending_by_product")
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.unionByName(incoming).groupBy(*INSTANT)
-        return last_tallies(both.agg(*(F.sum(count).alias(count) for count in PENDING_COUNTS)), _ORDER)
+        return last_tallies(_summed(stored.unionByName(incoming), INSTANT), _ORDER)
+
+    def post(orders: DataFrame, earlier: DataFrame | None = None) -> None:
+        # Written down, the few pending orders show their true size, which can spare the tasks a shuffle.
+        orders = materialize(orders.where(_HAS_PENDING), "pending")
+        postings = per_product(orders, inputs, PENDING_SUMS, scope=KeySet(orders.select(*_ORDER)))
+        postings = postings if earlier is None else _summed(postings.unionByName(earlier), ["local_vendor_code"])
+        counts.overwrite(postings.where(_HAS_PENDING))
+        ledger.overwrite(build_ledger(inputs, counts.read()))
 
     def apply(batch: DataFrame, batch_id: BatchId | None) -> None:
+        before = tallies.version().number
         # Rows at one instant add up across batches; the id keeps a replayed batch from adding twice.
         tallies.merge(last_tallies(pending_tallies(batch, INSTANT), _ORDER), _ORDER, combine, batch_id)
-        # Written down, the few pending orders show their true size, which can spare the tasks a shuffle.
-        pending = materialize(tallies.read().where(_IS_PENDING), "pending")
-        ledger.overwrite(build_ledger(inputs, per_product(pending, inputs, PENDING_SUMS)))
-
+        if not before:
+            post(tallies.read())
+            return
+        orders = KeySet(batch.select(*_ORDER))
+        taken_back = orders.rows_in(tallies.read(before)).withColumns({name: -F.col(name) for name in PENDING_COUNTS})
+        post(_summed(orders.rows_in(tallies.read()).unionByName(taken_back), _ORDER), counts.read())
+
+    if tallies.exists():
+        post(tallies.read())
     follow(_timed_log(inputs, files_per_batch), apply, name=name, out_dir=out_dir, target=ledger, every=every)
     return ledger.read()
 
 
+def _summed(tallies: DataFrame, keys: list[str]) -> DataFrame:
+    return tallies.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in PENDING_COUNTS))
+
+
 def _timed_log(inputs: Inputs, files_per_batch: int | None) -> DataFrame:
     return inputs.stream("order_status_log", files_per_batch).where("created_at IS NOT NULL")
 

@@ -1,14 +1,18 @@
 """From archives to loaded act lines. The damaged archives in here are made up for the tests."""
 
 import base64
+import io
+import tracemalloc
+import zipfile
 from datetime import date
 
-from tallydock.jobs.acts import load_fbo_acts, load_fbs_acts
+from tallydock.jobs.acts import load_fbo_acts, load_fbs_acts, recover_missed_fbo_acts
 from tallydock.jobs.backfill import backfill_fbs_acts
 from tallydock.plans.acts.workbooks import act_archive_faults, act_lines, act_register, act_sheet_cells
 from tallydock.sinks.catalog import FBS_ACTS
-from tallydock.sinks.outputs import read_output
+from tallydock.sinks.outputs import output_table, read_output
 from tallydock.sinks.table import Table
+from tallydock.sources import acts, unzip
 from tests.support.archives import FBO_HEADERS, act, workbook, workbook_from_xml, zipped
 from tests.support.compare import rows_of
 from tests.support.landing import at, document_list, download, response
@@ -123,7 +127,7 @@ def test_a_corrected_copy_replaces_lines_whichever_lands_first(spark, landing, o
     ]
     check = read_output(spark, out_dir, "check_act_fbs")
     assert rows_of(check, "order_number", "verdict") == [("11", "not_sent"), ("None", "not_sent")]
-    assert rows_of(read_output(spark, out_dir, "state/unpacked_acts"), "response_id") == [(1,), (2,)]
+    assert rows_of(read_output(spark, out_dir, "state/downloaded_documents"), "response_id") == [(1,), (2,)]
 
 
 def test_fbo_lines_load_once_even_if_their_listing_comes_late(spark, landing, out_dir):
@@ -166,3 +170,76 @@ def test_a_backfill_resumes_at_its_open_days_and_then_rests(spark, landing, out_
     assert rows_of(table.read(), "document", "document_number") == [("newer.zip", "None")]
     version = table.storage.version()
     assert backfill() == record and table.storage.version() == version
+
+
+def test_a_sheet_of_over_a_gibibyte_is_read_as_a_stream():
+    small, large = zipfile.ZipFile(io.BytesIO(workbook_from_xml("ROWS"))), io.BytesIO()
+    with zipfile.ZipFile(large, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        for name in small.namelist():
+            before, is_act, after = small.read(name).partition(b"ROWS")
+            with archive.open(name, "w") as member:
+                member.write(before)
+                for number in range(1050 if is_act else 0):
+                    member.write(b"<row>%s<c><v>%d</v></c></row>" % (b" " * 2**20, number))
+                member.write(after)
+    document = zipped({"act.xlsx": large.getvalue()})
+
+    tracemalloc.start()
+    (found,) = unzip._workbooks_in(document)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found["sheet"] == [(number + 1, [(1, str(number))]) for number in range(1050)] and peak < 2**25
+
+
+def test_a_load_reads_only_new_copies_of_listed_acts_and_reports_each_fault_once(spark, landing, out_dir, monkeypatch):
+    opened, read = [], acts._read
+
+    def noting(documents):
+        opened.extend(rows_of(documents.where("content IS NOT NULL"), "document"))
+        return read(documents)
+
+    def load(**tables):
+        opened.clear()
+        return rows_of(load_fbs_acts(spark, landing.add(**tables), out_dir=out_dir), "sticker")
+
+    monkeypatch.setattr(acts, "_read", noting)
+    faults = output_table(spark, out_dir, "reports/quarantined_act_archives")
+    # The damaged members are made up for the test.
+    documents = {f"{name}.zip": act([[1, 1, None, name, 1]]) for name in ("early", "late", "never")} | {"bad.zip": b"?"}
+    downloads = [download(1, documents), response(2, None, "<html>")]
+    assert load(act_downloads=downloads, document_responses=[document_list(1, ["early", "bad"])]) == [("early",)]
+    assert opened == [("bad.zip",), ("early.zip",)]
+
+    assert load(document_responses=[document_list(2, ["late", "bad"], run_id="next")]) == [("early",), ("late",)]
+    assert opened == [("late.zip",)]
+    version = faults.version()
+    assert load(act_downloads=downloads) == [("early",), ("late",)]
+    assert opened == [] and faults.version() == version
+    assert rows_of(faults.read(), "response_id", "fault") == [(1, "bad_document"), (2, "bad_body")]
+
+
+def test_acts_that_no_run_listed_the_next_day_are_recovered_once(spark, landing, out_dir):
+    def copy(quantity):
+        lines = [[1, "b", "wild1", None, "box", quantity], [2, "b", None, None, "box", 10]]
+        return act([*lines, ["?", "b", "x", None, "box"]], FBO_HEADERS)
+
+    landing.add(
+        document_responses=[
+            document_list(1, ["act-1"], "act-income", "2025-09-20"),
+            document_list(2, ["act-1", "act-2", "act-3"], "act-income", "2025-09-19", run_id="two days on"),
+            document_list(3, ["act-2", "act-4"], "act-income", "no day", run_id="undated"),
+        ],
+        act_downloads=[
+            download(1, {"act-1.zip": copy(1), "act-2.zip": copy(2), "act-3.zip": b"made-up damage"}),
+            download(2, {"act-2.zip": copy(3)}),
+        ],
+    )
+    assert load_fbo_acts(spark, landing.path, out_dir=out_dir).count() == 2
+    for _ in range(2):
+        assert rows_of(recover_missed_fbo_acts(spark, landing.path, out_dir=out_dir).drop("account")) == [
+            ("act-2.zip", date(2025, 9, 19), 2, 3, 23),
+            ("act-3.zip", date(2025, 9, 19), 0, 0, 0),
+            ("act-4.zip", None, 0, 0, 0),
+        ]
+    assert load_fbo_acts(spark, landing.path, out_dir=out_dir).count() == 5
+    assert read_output(spark, out_dir, "reports/invalid_fbo_lines").count() == 3

@@ -1,17 +1,37 @@
 """Batch loads that are run again: with nothing new, with late responses, and after a stop."""
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 
 from tallydock.folders import Folder
 from tallydock.jobs import daily
 from tallydock.jobs.supplies import load_supplies, upsert_supplies_strict, upsert_supply_progress
 from tallydock.jobs.supply_orders import insert_supply_order_links, load_reshipments
-from tallydock.jobs.tasks import append_status_history, load_task_status_model, load_task_status_model_unfiltered
+from tallydock.jobs.tasks import (
+    append_status_history,
+    load_task_status_model,
+    load_task_status_model_unfiltered,
+    supply_scan_price_totals,
+)
 from tallydock.plans.supplies.contents import validate_supply_orders
-from tallydock.sinks.outputs import read_output
+from tallydock.sinks.catalog import FBO_ACTS, RESHIPMENTS, SUPPLIES, TASK_STATUSES
+from tallydock.sinks.outputs import all_tables, read_output
+from tallydock.sinks.table import Table
 from tallydock.sinks.versioned import VersionedTable
+from tests.support.archives import act
 from tests.support.compare import Definitions, rows_of
-from tests.support.landing import at, order_page, response, status_answer, supply_contents, supply_page
+from tests.support.landing import (
+    at,
+    document_list,
+    download,
+    order_page,
+    response,
+    status_answer,
+    supply_contents,
+    supply_page,
+)
 from tests.support.stops import stop_before_commit
 
 STORED = {"id": "a", "name": "stored", "account": "old", "done": True, "created_at_db": at(1)}
@@ -34,7 +54,7 @@ def test_a_late_refusal_takes_a_chain_back(spark, landing, out_dir):
     assert VersionedTable(spark, f"{out_dir}/supplies_data").version() == version
 
 
-@pytest.mark.parametrize("table", ["_candidates", "assembly_task_status_model", "_responses"])
+@pytest.mark.parametrize("table", ["_records", "_pages", "assembly_task_status_model", "_responses"])
 def test_a_task_load_that_stops_at_any_commit_is_finished_by_the_next(spark, landing, out_dir, table):
     statuses = [(1, None, "sold"), (2, "new", "waiting"), (2, "cancel", "waiting"), (2, "new", "NaN")]
     page = order_page(5, [{"id": 1, "comment": "beyond the end"}, 2])
@@ -59,6 +79,86 @@ def test_a_late_status_replaces_the_row_without_one(spark, landing, out_dir):
     assert load() == [(1, "NaN"), (2, None)]
 
 
+def test_a_late_answer_is_parsed_alone_and_rewrites_one_file(spark, landing, out_dir, configure):
+    configure({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    statuses = [(order, "new", "waiting") for order in range(900)]
+    landing.add(order_responses=[order_page(1, list(range(900))), status_answer(2, statuses)])
+    before = set(load_task_status_model(spark, landing.path, out_dir=out_dir).inputFiles())
+
+    landing.add(order_responses=[status_answer(3, [(500, "complete", "sold")])])
+    after = load_task_status_model(spark, landing.path, out_dir=out_dir)
+    assert after.count() == 901 and len(before) == 16 and len(before - set(after.inputFiles())) == 1
+    records = read_output(spark, out_dir, "state/assembly_task_status_model_records")
+    assert rows_of(records.groupBy("response_id").count()) == [(1, 900), (2, 900), (3, 1)]
+
+
+def test_a_page_that_is_taken_back_lets_another_account_of_its_run_win(spark, landing, out_dir):
+    def listing(response_id, **chain):
+        return [order_page(response_id, [1], **chain), status_answer(response_id + 1, [(1, "new", "sold")], **chain)]
+
+    def load(*responses):
+        landing.add(order_responses=responses)
+        return rows_of(load_task_status_model(spark, landing.path, out_dir=out_dir), "account")
+
+    between = listing(20, run_id="other", account="b")
+    assert load(*listing(10, account="a"), *between, *listing(30, account="c")) == [("b",)]
+    assert load(order_page(9, [], account="a")) == [("c",)]
+
+
+def test_scan_prices_are_totalled_once_per_order_as_delivered(spark, landing, out_dir):
+    def order(order_id, supply_id, scan_price):
+        return {"id": order_id, "supplyId": supply_id, "scanPrice": scan_price, "price": 900}
+
+    first = [order(1, "old", 1), order(2, "s", -50), order(3, "s", None), order(4, "", None), order(5, "s", 7)]
+    statuses = [(order_id, "new", "waiting") for order_id in (1, 2, 3, 4)] + [(5, "cancel", "waiting")]
+    later = [order_page(3, [order(1, "s", 175)], run_id="later"), status_answer(4, [(1, None, "sold")], run_id="later")]
+    landing.add(order_responses=[order_page(1, first), status_answer(2, statuses), *later])
+    assert rows_of(supply_scan_price_totals(spark, landing.path, out_dir=out_dir).drop("account")) == [
+        ("", 1, 0, Decimal("0.00")),
+        ("s", 3, 2, Decimal("1.25")),
+    ]
+    assert set(rows_of(load_task_status_model(spark, landing.path, out_dir=out_dir), "scan_price")) == {(Decimal(9),)}
+
+
+def test_the_next_day_keeps_what_left_the_window_and_survives_a_stop(spark, landing, out_dir):
+    later = {"fetched_at": datetime(2025, 9, 30), "run_id": "later"}
+    leaving = {"id": "leaving", "createdAt": "2025-09-19T12:00:00Z"}
+    recent = {"id": "recent", "createdAt": "2025-09-29T12:00:00Z"}
+    landing.add(
+        seller_accounts=[("shop", True)],
+        supply_responses=[
+            supply_page(1, [leaving, "renamed"]),
+            supply_contents(2, "leaving", [1, 2]),
+            supply_contents(3, "recent", [2, 3]),
+            supply_page(4, [leaving, recent, {"id": "renamed", "name": "new"}], **later),
+            supply_contents(5, "leaving", [4], **later),
+        ],
+        document_responses=[document_list(1, ["old"], day="2025-09-01"), document_list(2, ["new"], **later)],
+        act_downloads=[download(1, {f"{name}.zip": act([[1, 1, None, name, 1]]) for name in ("old", "new")})],
+    )
+    with stop_before_commit("daily_loads/2025-10-01"):
+        daily.load_next_day(spark, landing.path, out_dir=out_dir)
+
+    versions = []
+    for _ in range(2):
+        assert rows_of(daily.load_next_day(spark, landing.path, out_dir=out_dir).where("rows_after > 0")) == [
+            ("load_fbs_acts", 1, 2, 1),
+            ("load_supplies", 2, 3, 1),
+            ("load_supply_orders", 2, 3, 1),
+        ]
+        versions.append({name: table.version() for name, table in all_tables(spark, out_dir).items()})
+    assert versions[0] == versions[1]
+
+
+def test_two_days_of_loads_equal_one_load_of_everything(spark, sample_tables, out_dir):
+    folder = sample_tables("sf0.01")
+    daily.load_next_day(spark, folder, out_dir=out_dir)
+    definitions = Definitions(folder)
+    jobs = {"load_supplies": SUPPLIES, "load_task_status_model": TASK_STATUSES}
+    for job, spec in (jobs | {"load_reshipments": RESHIPMENTS, "load_fbo_acts": FBO_ACTS}).items():
+        definitions.check(job, Table(spark, out_dir, spec).read())
+
+
 def test_reshipments_without_an_order_are_inserted_once_each(spark, landing, out_dir):
     unknown = {"supplyId": "s", "orderId": None}
     as_list = [

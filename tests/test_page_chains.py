@@ -26,6 +26,11 @@ BROKEN_BODIES = [
     '{"orders":[{"id":1}]}}',
     '{"orders":[{"id":1}]}]}',
     '{"orders":[{"id":1}]},{"orders":[]}',
+    '{"orders":[{"id":7,"wbStatus":"sold"}]}],"x":[1',
+    '{"orders":[]}],"closed":[]},"x":{"y":[1',
+    '{}]},"objects":{"objects":[{"orders":[]}',
+    '{"orders":[]}]},"closed":true}',
+    '[{"orders":[]}],"x":[]',
     '{"orders":[{"id":1},]}',
     '{"orders":[{"id":1x}],"next":0}',
     "{'orders':[]}",

@@ -6,17 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydock.commands import commands
+from tallydock.jobs.tasks import load_task_status_model
+from tallydock.operators import grid
 from tallydock.operators.joins import lookup
 from tallydock.operators.picking import last_per_key
+from tallydock.sinks.versioned import VersionedTable
 
 
 @pytest.fixture
 def plan_of(capsys, configure):
     configure({"spark.sql.maxMetadataStringLength": 2000, "spark.sql.debug.maxToStringFields": 200})
 
-    def explain(rows):
+    def explain(rows, mode="simple"):
         capsys.readouterr()
-        rows.explain()
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -83,8 +86,24 @@ def test_pending_orders_are_counted_before_any_shuffle_of_the_log(plan, configur
     assert len(scans_of_log) == 2 and all("partial_" in reader for reader in scans_of_log)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, configure, plan_of, how):
+def test_the_task_load_shuffles_whole_orders_only_to_attach_and_to_file_them(
+    spark, sample_tables, plan_of, monkeypatch, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plans, write = [], VersionedTable._write
+
+    def noting(table, rows):
+        plans.append(plan_of(rows, "formatted"))
+        return write(table, rows)
+
+    monkeypatch.setattr(VersionedTable, "_write", noting)
+    load_task_status_model(spark, sample_tables("sf0.001"))
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert sum("comment#" in columns for columns in shuffled) == 2 and "body#" not in "".join(shuffled)
+
+
+@pytest.fixture
+def small_skew_counts(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -94,6 +113,19 @@ def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, configure, plan
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
+
+
+def test_a_huge_sheet_is_split_when_it_meets_its_layout(spark, small_skew_counts, plan_of):
+    sheets = spark.range(0, 90_000, 1, 12).selectExpr(
+        "if(id < 30000, 0, id) AS sheet_id", "if(id < 30000, id, 1) AS row_idx", "array(md5(string(id))) AS cells"
+    )
+    result = grid.read_columns(sheets, grid.find_layouts(sheets, ["a"], "b"), "key", ["a"]).agg(F.max("key"))
+    result.collect()
+    assert "skew=true" in plan_of(result)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_hot_key_is_split_when_joined_with_an_aggregate(spark, small_skew_counts, plan_of, how):
     rows = spark.range(0, 90_000, 1, 12).selectExpr("if(id < 30000, 0, id) AS key", "xxhash64(id) AS value")
     joined = lookup(rows, rows.groupBy("key").agg(F.max("value").alias("peak")), ["key"], how)
     result = joined.groupBy("key").agg(F.sum(F.hash(*joined.columns)))

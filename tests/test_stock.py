@@ -103,3 +103,13 @@ def test_shortages_are_written_by_position(spark, warehouse, out_dir):
     sheets = write_shortage_columns(spark, warehouse.path, out_dir=out_dir)
     assert rows_of(sheets) == [header, *written, *below, *lacking]
     assert rows_of(read_output(spark, out_dir, "reports/shortage_errors")) == [(2, "missing header: Дефицит_шт")]
+
+
+def test_the_key_header_the_header_row_and_the_start_row_can_be_chosen(spark, warehouse):
+    header = ["Код товара", FREE, "Дефицит_код", "Дефицит_шт"]
+    folder = warehouse.add(stock_sheet=sheet(1, ["b", "title"], header, ["b", "?"]))
+    form = {"key_header": "код т", "header_row": 2}
+    above = [(1, ["b", "title"]), (2, header)]
+    assert rows_of(publish_stock_sheet(spark, folder, **form), "row_idx", "cells") == [*above, (3, ["b", "-2"])]
+    shortages = write_shortage_columns(spark, folder, start_row=5, **form)
+    assert rows_of(shortages, "row_idx", "cells") == [*above, (3, ["b", "?"]), (5, ["", "", "b", "2"])]

@@ -7,12 +7,28 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallydock.commands import commands
+from tallydock.jobs.acts import load_fbs_acts
+from tallydock.jobs.supplies import load_supplies
+from tallydock.plans.fetching.coverage import missing_supply_contents
 from tallydock.sinks.outputs import output_table, read_output
 from tallydock.sources.inputs import SCHEMAS
+from tallydock.streaming import statuses
 from tallydock.streaming.health import stream_fetch_health
+from tallydock.streaming.loads import stream_fbs_acts, stream_supply_orders, stream_task_status_model
 from tallydock.streaming.statuses import stream_latest_order_status, stream_stock_ledger
+from tests.support.archives import act
 from tests.support.compare import Definitions, rows_of
-from tests.support.landing import at, read_table, response
+from tests.support.landing import (
+    at,
+    document_list,
+    download,
+    order_page,
+    read_table,
+    response,
+    status_answer,
+    supply_contents,
+    supply_page,
+)
 from tests.support.stops import stop_after_commit
 
 STREAMS = {
@@ -57,6 +73,59 @@ def test_an_order_that_moves_on_gives_its_units_back(spark, landing, out_dir):
     assert ledger_after((1, None, at(3)), (2, "NEW", at(1)), (2, "NEW", None)) == [("kept", 5, 0)]
 
 
+def test_a_batch_of_the_ledger_posts_only_its_own_orders(spark, landing, monkeypatch):
+    posted, per_product = [], statuses.per_product
+
+    def noting(orders, *arguments, **options):
+        posted.append(rows_of(orders, "order_id", "new_count"))
+        return per_product(orders, *arguments, **options)
+
+    monkeypatch.setattr(statuses, "per_product", noting)
+    landing.add(assembly_task=[(order, 10) for order in range(4)], article=[(10, "a")])
+    landing.add(order_status_log=[(order, "NEW", at(1)) for order in range(3)])
+    landing.add(order_status_log=[(1, "PACKED", at(2)), (3, "NEW", at(2)), (3, "NEW", at(2))])
+    assert rows_of(stream_stock_ledger(spark, landing.path, files_per_batch=1), "reserve_fbs") == [(4,)]
+    assert posted[1:] == [[(1, -1), (3, 2)]]
+
+
+@pytest.mark.parametrize("table", ["pending_tallies", "pending_by_product"])
+def test_the_ledger_is_right_after_a_stop_in_mid_batch_and_a_late_task(spark, landing, out_dir, table):
+    landing.add(assembly_task=[(1, 10)], article=[(10, "a")], order_status_log=[(1, "NEW", at(1)), (2, "NEW", at(1))])
+    stream_stock_ledger(spark, landing.path, out_dir=out_dir)
+    with stop_after_commit(table):
+        stream_stock_ledger(spark, landing.add(order_status_log=[(1, "NEW", at(1))]), out_dir=out_dir)
+    assert rows_of(stream_stock_ledger(spark, landing.add(assembly_task=[(2, 10)]), out_dir=out_dir), "free") == [(-3,)]
+
+
+def test_a_download_that_lands_before_its_listing_is_loaded_at_the_next_start(spark, landing, out_dir):
+    documents = {f"{name}.zip": act([[1, 1, None, name, 1]]) for name in ("early", "late", "never")}
+    landing.add(act_downloads=[download(1, documents)], document_responses=[document_list(1, ["early"])])
+    assert stream_fbs_acts(spark, landing.path, out_dir=out_dir).count() == 1
+
+    landing.add(document_responses=[document_list(2, ["late"], run_id="next")])
+    streamed = rows_of(stream_fbs_acts(spark, landing.path, out_dir=out_dir))
+    assert len(streamed) == 2 and streamed == rows_of(load_fbs_acts(spark, landing.path))
+    assert rows_of(read_output(spark, out_dir, "state/acceptance_fbs_acts_new_waiting"), "document") == [("never.zip",)]
+
+
+def test_orders_that_land_before_their_supply_are_loaded_at_the_next_start(spark, landing, out_dir):
+    landing.add(seller_accounts=[("shop", True)], supply_responses=[supply_contents(1, "new", [7])])
+    assert stream_supply_orders(spark, landing.path, out_dir=out_dir).isEmpty()
+
+    listed = [{"id": name, "createdAt": "2025-09-30T10:00:00Z"} for name in ("new", "unasked")]
+    load_supplies(spark, landing.add(supply_responses=[supply_page(2, listed)]), out_dir=out_dir)
+    assert rows_of(stream_supply_orders(spark, landing.path, out_dir=out_dir), "supply_id", "id") == [("new", 7)]
+    assert rows_of(missing_supply_contents(spark, landing.path, out_dir=out_dir), "supply_id") == [("unasked",)]
+
+
+def test_a_chain_that_arrives_page_by_page_has_each_body_parsed_once(spark, landing, out_dir):
+    for page in (order_page(1, [1], 5), status_answer(3, [(1, "new", "sold"), (2, "new", "sold")]), order_page(2, [2])):
+        landing.add(order_responses=[page])
+    assert stream_task_status_model(spark, landing.path, out_dir=out_dir, files_per_batch=1).count() == 2
+    records = read_output(spark, out_dir, "state/assembly_task_status_model_records")
+    assert rows_of(records, "response_id", "id") == [(1, 1), (2, 2), (3, 1), (3, 2)] and "body" not in records.columns
+
+
 def test_tied_statuses_meet_across_batches(spark, landing):
     landing.add(order_status_log=[(1, "b", at(2)), (2, None, at(2)), (3, "timeless", None)])
     landing.add(order_status_log=[(1, "B", at(2)), (1, "b", at(2)), (1, None, at(2)), (2, "older", at(1))])

@@ -147,6 +147,20 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, out_dir, ba
     assert len(table.storage.unused_paths(oldest_needed=3)) == len(table.storage.unused_paths(oldest_needed=2)) + 1
 
 
+@pytest.mark.parametrize("key", [("id",), ("size", "id")])
+def test_a_few_recent_keys_replace_at_most_two_of_many_files(spark, out_dir, configure, key):
+    def things(first, seen):
+        return spark.range(first, 40_000).selectExpr("id", "id % 7 AS size", f"'{seen}' AS note", f"{seen} AS seen")
+
+    configure({"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    table = Table(spark, out_dir, replace(ORDERED, key=key, lead="id"))
+    table.upsert(things(0, seen=1))
+    before = table.storage.files()
+    table.upsert(things(39_600, seen=2))
+    assert len(before) == 16 and len(before - table.storage.files()) <= 2
+    assert rows_of(table.read().groupBy("note").count()) == [("1", 39_600), ("2", 400)]
+
+
 def test_compacting_changes_the_files_and_not_the_rows(spark, out_dir, batch):
     table = VersionedTable(spark, out_dir)
     for number in range(3):
