@@ -1,12 +1,14 @@
 """Reads from and upserts into a relational database, against databases embedded in the test's own processes."""
 
 from dataclasses import replace
+from decimal import Decimal
 
 import duckdb
 import pytest
 
 from tallydock.database import configured_database, embedded_database
 from tallydock.jobs.database import sync_tables_to_database
+from tallydock.operators.key_sets import KeySet
 from tallydock.plans.status_log.pending import pending_orders_by_vendor
 from tallydock.sinks.catalog import WAREHOUSE_TABLES
 from tallydock.sinks.database import sync_tables
@@ -53,6 +55,30 @@ def test_only_changes_are_sent_and_rows_without_a_key_are_not_doubled(spark, out
     assert held(spark, database) == rows_of(table.read())
 
 
+def test_rows_that_a_table_takes_back_leave_the_database_too(spark, out_dir, database):
+    table = load(spark, out_dir, [("a", 1, 1), ("a ", 2, 2), (None, 0, 3), (None, 0, 4)])
+    sync_tables(spark, [table], database)
+    stored = table.storage.read()
+    table.storage.replace(KeySet(stored.where("seen IN (1, 3)").select("seen")), stored.limit(0))
+    sync_tables(spark, [table], database)
+    assert held(spark, database) == [(None, 0), ("a ", 2)]
+
+
+@pytest.mark.parametrize(
+    "text, amount", [("x" * 32672 + " ", 0), ("😀" * 16337, 0), ("", -(10**21))], ids=["space", "emoji", "digits"]
+)
+def test_a_value_that_would_not_arrive_whole_is_refused(spark, out_dir, database, text, amount):
+    spec = TableSpec("wide", {"id": "INTEGER", "text": "TEXT", "amount": "NUMERIC"}, ("id",))
+    table, widest = Table(spark, out_dir, spec), (1, "x" * 32672, Decimal(10**21 - 1))
+    table.upsert(frame(spark, "id int, text string, amount decimal(38,10)", [widest]))
+    sync_tables(spark, [table], database)
+    table.upsert(frame(spark, "id int, text string, amount decimal(38,10)", [(2, text, Decimal(amount))]))
+    with pytest.raises(ValueError, match="cannot hold whole"):
+        sync_tables(spark, [table], database)
+    with database.connect(spark) as connection:
+        assert connection.execute('SELECT SUM(LENGTH("text")) FROM "wide"') == 32672
+
+
 def test_a_refused_row_rolls_every_table_back(spark, out_dir, database):
     others = replace(THINGS, name="others")
     sync_tables(spark, [load(spark, out_dir, [("a", 1, 1)], spec) for spec in (THINGS, others)], database)
@@ -106,6 +132,9 @@ def test_postgresql_statements_survive_rows_staged_twice():
             connection.execute(statement)
     stored = in_order(connection.execute("SELECT * FROM things").fetchall())
     assert stored == [(None, 0), (None, 0), ("a", 2), ("b", 3), ("kept", 1)]
+    for statement in dialect.delete(THINGS, "stage"):
+        connection.execute(statement)
+    assert connection.execute("SELECT * FROM things").fetchall() == [("kept", 1)]
 
 
 def test_the_connection_comes_from_settings_and_is_never_printed(spark, configure):
