@@ -61,3 +61,7 @@ class ScratchFolder(Folder):
 
     def discard(self) -> None:
         self._fs.delete(self._hadoop_path(self.path), True)
+
+    def discard_at_exit(self) -> None:
+        self._fs.mkdirs(self._hadoop_path(self.path))
+        self._fs.deleteOnExit(self._hadoop_path(self.path))

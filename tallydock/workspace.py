@@ -1,10 +1,12 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,20 +16,23 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch: ContextVar[ScratchFolder | None] = ContextVar("scratch", default=None)
 
+# For each application and shared folder, where results go that are materialized outside any scratch space.
+_lasting_scratch: dict[tuple[str, str], ScratchFolder] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may go without the setting; it gets a temporary folder.
+    Only a session in a single process may go without the setting. It gets a temporary folder, which is
+    removed when the process ends. The session's own settings are never changed.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallydock-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -39,10 +44,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, the Parquet copy
-    lets each reader prune columns, and gives the planner a true size to choose joins by.
+    lets each reader prune columns, and gives the planner a true size to choose joins by. The copy is
+    discarded at the end of the enclosing ``scratch_space``, or else at the end of the application.
     """
-    spark, scratch = rows.sparkSession, _scratch.get()
-    path = f"{scratch.path if scratch else _own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    spark = rows.sparkSession
+    path = (_scratch.get() or _scratch_of_application(spark)) / f"{label}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -64,3 +70,18 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
 def _own_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/tallydock"
+
+
+def _scratch_of_application(spark: SparkSession) -> ScratchFolder:
+    owner = (spark.sparkContext.applicationId, _own_folder(spark))
+    if owner not in _lasting_scratch:
+        _lasting_scratch[owner] = scratch = ScratchFolder(spark, _own_folder(spark))
+        scratch.discard_at_exit()
+    return _lasting_scratch[owner]
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="tallydock-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name

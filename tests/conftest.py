@@ -47,6 +47,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample_tables():
     """The folder of a named set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
 
     def folder(name: str) -> str:

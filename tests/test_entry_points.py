@@ -21,6 +21,7 @@ from tests.support.landing import Landing, at
 # The commands that give a row per job, day or table even when there is nothing to load.
 ROWS_WITHOUT_INPUT = {
     "run_daily_loads": 7,
+    "load_next_day": 6,
     "backfill_fbs_acts": 29,
     "resume_fbs_backfill": 29,
     "sync_tables_to_database": 6,
@@ -91,7 +92,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_single_process_gets_a_folder_without_a_change_to_its_session():
+    spark = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None), conf={})
+    assert Path(shared_folder(spark)).is_dir() and shared_folder(spark) == shared_folder(spark) and not spark.conf
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
