@@ -23,14 +23,14 @@ _lasting_scratch: dict[tuple[str, str], ScratchFolder] = {}
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session in a single process may go without the setting. It gets a temporary folder, which is
+    Only a session on a single machine may go without the setting. It gets a temporary folder, which is
     removed when the process ends. The session's own settings are never changed.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _temporary_folder()
 

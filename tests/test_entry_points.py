@@ -92,12 +92,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
-def test_a_single_process_gets_a_folder_without_a_change_to_its_session():
+def test_a_single_machine_gets_a_folder_without_a_change_to_its_session():
     spark = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None), conf={})
     assert Path(shared_folder(spark)).is_dir() and shared_folder(spark) == shared_folder(spark) and not spark.conf
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "k8s://cluster.invalid"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
