@@ -3,15 +3,17 @@
 1. Each document is sketched. Documents with equal sets are represented by the first of them.
 2. Retained values go into inverted lists. Near duplicates share most of their sketches, so a document needs
    to be listed only under its rarest values. Boilerplate that many documents have thus makes no list.
-3. In each list, every document is compared with the most central one: by the estimate from the union
-   sketch, and if that passes, by the exact Jaccard similarity. This settles most lists in linear work.
-4. In lists that still hold several groups, all remaining pairs across groups are compared in the same way.
-   That happens inside tasks, on tiles of bounded size, and only links that join two groups come out.
+3. Each list has a centre, its most typical document, and the lists of one centre make its neighbourhood. Every
+   document there is compared with the centre: by the estimate from the union sketch, and if that passes, by
+   the exact Jaccard similarity. This settles most neighbourhoods in linear work.
+4. In the others, the remaining pairs that share a list are compared in the same way. That happens inside
+   tasks, on tiles of bounded size, and only links that join two groups come out.
 
 No list is capped. Only step 4 can be quadratic, in documents that are close to each other yet not linked.
 """
 
 from functools import cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import from_lists, offsets_of, owners
-from tallydock.llm.frames import id_and_text, identified, interim_space, per_text, with_findings, without_ids
+from tallydock.llm.frames import (
+    id_and_text,
+    identified,
+    interim_space,
+    per_text,
+    with_fields,
+    with_findings,
+    without_ids,
+)
 from tallydock.llm.shingles import SKETCH, ExactSets, Similarity
 from tallydock.operators.components import into_stars
 from tallydock.operators.joins import lookup
 from tallydock.workspace import materialize
 
-# A block of a list weighs about this much. A document weighs its shingles and a fixed amount, which bounds
-# both the text and the number of pairs in a tile.
+# A block of a neighbourhood weighs about this much. A document weighs its shingles and a fixed amount, which
+# bounds both the text and the number of pairs in a tile.
 BLOCK_WEIGHT = 1 << 19
 _DOCUMENT_WEIGHT = 512
 
@@ -55,23 +65,27 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _components(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    sketch = per_text(similarity.sketches, SKETCH, F.col("text"))
     with interim_space(docs.sparkSession) as keep:
-        sketched = docs.select("doc_id", per_text(similarity.sketches, SKETCH, F.col("text")).alias("set"))
-        sets = materialize(sketched.select("doc_id", "set.*"), "sketches")
+        sets = materialize(with_fields(docs, sketch).drop("text"), "sketches")
         copies = materialize(_copies(sets.where("n_shingles > 0")), "copies")
-        originals = sets.join(copies, "doc_id", "left_anti")
-        listed = materialize(_rarest_values(originals), "listed")
-        details = sets.select("doc_id", "n_shingles", "sketch")
-        suspects = materialize(listed.join(details, "doc_id").join(docs, "doc_id"), "suspects")
-
-        entries = suspects.selectExpr("doc_id", "n_shingles", "centrality", "inline(lists)")
-        stars = into_stars(materialize(_links_to_centres(entries, suspects, similarity), "links"))
-        further = _remaining_links(_tiles(entries, stars, block_weight), suspects, similarity)
-        stars = into_stars(materialize(stars.unionByName(further), "links"))
+        listed = _rarest_values(sets.join(copies, "doc_id", "left_anti")).join(docs, "doc_id")
+        # Sketching these few again is cheaper than shuffling the sketches of all.
+        suspects = materialize(with_fields(listed, sketch).drop("digest", "least_shared"), "suspects")
+
+        neighbours = materialize(_neighbourhoods(suspects), "neighbours")
+        links = materialize(_links_to_centres(neighbours, suspects, similarity), "links")
+        tiles = lookup(_tiles(neighbours, links, block_weight), suspects, ["doc_id"], "inner")
+        further = tiles.groupBy("centre", "low", "high").applyInArrow(
+            lambda tile: _links_in_tile(tile, similarity), "node long, parent long"
+        )
+        edges = links.selectExpr("greatest(doc_id, centre) AS node", "least(doc_id, centre) AS parent")
+        stars = into_stars(materialize(edges.unionByName(further), "edges"))
 
         nodes = sets.join(copies, "doc_id", "left").withColumn("node", F.coalesce("original", "doc_id"))
-        labelled = lookup(nodes, stars, ["node"]).withColumn("component_id", F.coalesce("parent", "node"))
-        return keep(labelled.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"), "groups")
+        groups = lookup(nodes, stars, ["node"]).withColumn("component_id", F.coalesce("parent", "node"))
+        groups = groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+        return keep(groups, "groups")
 
 
 def _copies(sets: DataFrame) -> DataFrame:
@@ -81,7 +95,7 @@ def _copies(sets: DataFrame) -> DataFrame:
 
 
 def _rarest_values(sets: DataFrame) -> DataFrame:
-    """The ``lists`` (holders, value) that each document joins, rarest first; and how typical it is of its likes.
+    """The values whose ``lists`` each document joins, rarest first; and how typical it is of its likes.
 
     If two sketches share ``least_shared`` values, the rarest of those has at least ``least_shared`` - 1 more
     frequent ones after it in both. So a document's most frequent values can be left out, as can its own alone.
@@ -89,28 +103,34 @@ def _rarest_values(sets: DataFrame) -> DataFrame:
     retained = sets.selectExpr("doc_id", "least_shared", "explode(sketch) AS value")
     shared = materialize(retained.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"), "shared")
     return (
-        lookup(retained, shared, ["value"], "inner")
+        retained.join(shared, "value")
         .groupBy("doc_id", "least_shared")
         .agg(F.expr("sort_array(collect_list(struct(holders, value))) AS lists"), F.sum("holders").alias("centrality"))
         .where("size(lists) >= least_shared")
-        .selectExpr("doc_id", "centrality", "slice(lists, 1, size(lists) - int(least_shared) + 1) AS lists")
+        .selectExpr("doc_id", "centrality", "slice(lists.value, 1, size(lists) - int(least_shared) + 1) AS lists")
     )
 
 
-def _links_to_centres(entries: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links (node, smaller parent) between the documents of each list and its most central one."""
-    centres = entries.groupBy("value").agg(F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre"))
-    pairs = (
-        lookup(entries, centres, ["value"], "inner")
-        .where("doc_id != centre")
-        .selectExpr("greatest(doc_id, centre) AS node", "least(doc_id, centre) AS parent")
-        .distinct()
+def _neighbourhoods(suspects: DataFrame) -> DataFrame:
+    """Each ``centre`` with its ``centrality``, the documents on its lists, and what each is ``listed_under``."""
+    entries = suspects.selectExpr("doc_id", "n_shingles", "centrality", "explode(lists) AS value")
+    centres = entries.groupBy("value").agg(F.max(F.struct("centrality", F.col("doc_id").alias("centre"))).alias("best"))
+    return (
+        lookup(entries.drop("centrality"), centres.select("value", "best.*"), ["value"], "inner")
+        .groupBy("centre", "centrality", "doc_id", "n_shingles")
+        .agg(F.collect_list("value").alias("listed_under"))
     )
 
+
+def _links_to_centres(neighbours: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``neighbours`` that are near duplicates of their centre."""
+    pair = ["doc_id", "centre", "centrality"]
+
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        for end in ("node", "parent"):
-            own = suspects.select(F.col("doc_id").alias(end), *(F.col(name).alias(f"{end}_{name}") for name in columns))
-            pairs = lookup(pairs, own, [end], "inner")
+        pairs = pairs.select(*pair)
+        for end, prefix in (("doc_id", ""), ("centre", "centre_")):
+            own = suspects.select(F.col("doc_id").alias(end), *(F.col(name).alias(prefix + name) for name in columns))
+            pairs = pairs.join(own, end)
         return pairs
 
     @F.arrow_udf("boolean")
@@ -122,62 +142,49 @@ def _links_to_centres(entries: DataFrame, suspects: DataFrame, similarity: Simil
         firsts = np.arange(len(texts))
         return pa.array(ExactSets(pa.concat_arrays([texts, others]), similarity).linked(firsts, firsts + len(texts)))
 
-    passes = estimated("node_sketch", "node_n_shingles", "parent_sketch", "parent_n_shingles")
-    likely = with_both(with_both(pairs, "sketch", "n_shingles").where(passes).select("node", "parent"), "text")
-    return likely.where(per_text(exact, "boolean", F.col("node_text"), F.col("parent_text"))).select("node", "parent")
+    passes = estimated("sketch", "n_shingles", "centre_sketch", "centre_n_shingles")
+    likely = with_both(with_both(neighbours.where("doc_id != centre"), "sketch", "n_shingles").where(passes), "text")
+    return likely.where(per_text(exact, "boolean", F.col("text"), F.col("centre_text"))).select(*pair)
 
 
-def _tiles(entries: DataFrame, stars: DataFrame, block_weight: int) -> DataFrame:
-    """The documents of each tile: a pair of blocks (``low``, ``high``) of a list that is not settled yet.
+def _tiles(neighbours: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
+    """The documents of each tile: a pair of blocks (``low``, ``high``) of a neighbourhood that is not settled yet.
 
-    A list's largest group has blocks of its own, which come last and are not paired with each other. Of
-    lists with the same documents, only the rarest is worked through.
+    A document's ``leader`` is the most central one that it is linked with so far, or itself. The followers of a
+    neighbourhood's main leader have blocks of their own, which come last and are not paired with each other.
     """
-    members = lookup(entries, stars.withColumnRenamed("node", "doc_id"), ["doc_id"]).selectExpr(
-        "value", "holders", "doc_id", "coalesce(parent, doc_id) AS component", f"n_shingles + {_DOCUMENT_WEIGHT} AS weight"
-    )
-    groups = members.groupBy("value", "holders", "component").agg(
-        F.sum("weight").alias("weight"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("roll")
-    )
-    lists = groups.groupBy("value", "holders").agg(
-        F.max(F.struct("weight", "component")).alias("largest"),
-        F.sum("weight").alias("weight"),
-        F.sum("size").alias("size"),
-        F.bit_xor("roll").alias("roll"),
+    leaders = links.groupBy("doc_id").agg(F.max(F.struct("centrality", "centre"))["centre"].alias("leader"))
+    members = neighbours.join(leaders, "doc_id", "left").withColumns(
+        {"leader": F.coalesce("leader", "doc_id"), "weight": F.col("n_shingles") + _DOCUMENT_WEIGHT}
     )
     unsettled = (
-        lists.where("size > 2 AND weight > largest.weight")
-        .groupBy("roll", "weight", "largest")
-        .agg(F.min(F.struct("holders", "value"))["value"].alias("value"))
+        members.groupBy("centre", "leader")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
+        .groupBy("centre")
+        .agg(F.max(F.struct("weight", "leader")).alias("main"), *(F.sum(of).alias(of) for of in ("weight", "size")))
+        .where("size > 2 AND weight > main.weight")
         .selectExpr(
-            "value",
-            "largest.component AS largest",
-            f"ceil((weight - largest.weight) / {block_weight}) AS mixed",
-            f"ceil(largest.weight / {block_weight}) AS pure",
+            "centre",
+            "main.leader AS main",
+            f"ceil((weight - main.weight) / {block_weight}) AS mixed",
+            f"ceil(main.weight / {block_weight}) AS pure",
         )
     )
     return (
-        lookup(members, materialize(unsettled, "unsettled"), ["value"], "inner")
+        lookup(members, unsettled, ["centre"], "inner")
         .withColumn("lot", F.xxhash64("doc_id"))
-        .withColumn("block", F.expr("if(component = largest, mixed + pmod(lot, pure), pmod(lot, mixed))"))
-        .withColumn("partner", F.expr("explode(sequence(0, mixed + if(component = largest, 0, pure) - 1))"))
-        .selectExpr("value", "least(block, partner) AS low", "greatest(block, partner) AS high", "block", "doc_id", "component")
-    )
-
-
-def _remaining_links(tiles: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The links (node, smaller parent) between groups that meet in some tile."""
-    filled = lookup(tiles, suspects.drop("centrality"), ["doc_id"], "inner")
-    filled = filled.withColumn("lists", F.expr("slice(lists.value, 1, int(array_position(lists.value, value)))"))
-    return filled.groupBy("value", "low", "high").applyInArrow(
-        lambda tile: _links_in_tile(tile, similarity), "node long, parent long"
+        .withColumn("block", F.expr("if(leader = main, mixed + pmod(lot, pure), pmod(lot, mixed))"))
+        .withColumn("partner", F.expr("explode(sequence(0, mixed + if(leader = main, 0, pure) - 1))"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select("centre", "low", "high", "block", "doc_id", "leader", "listed_under")
     )
 
 
 def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    block, sizes, component = (tile[name].to_numpy().copy() for name in ("block", "n_shingles", "component"))
+    """The links (node, smaller parent) between leaders that pairs of their followers establish."""
+    block, sizes, component = (tile[name].to_numpy().copy() for name in ("block", "n_shingles", "leader"))
     low, high = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    pending = _first_meeting(tile["lists"].take(low), tile["lists"].take(high))
+    pending = _meeting_here(tile["lists"].take(low), tile["lists"].take(high), from_lists(tile["listed_under"])[0])
     rows, columns = np.nonzero(np.triu(pending, 1) if tile["low"][0] == tile["high"][0] else pending)
     sketches = similarity.sketch_rows(tile["sketch"])
     full_sets = cache(partial(ExactSets, tile["text"].combine_chunks(), similarity))
@@ -195,14 +202,17 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "parent"])
 
 
-def _first_meeting(lists: pa.ChunkedArray, other_lists: pa.ChunkedArray) -> np.ndarray:
-    """Which pairs are together in no rarer list than the last of each. The others are compared there."""
+def _meeting_here(lists: pa.ChunkedArray, other_lists: pa.ChunkedArray, here: np.ndarray) -> np.ndarray:
+    """Which pairs have their rarest common list among those ``here``. Other pairs are compared elsewhere, if at all."""
     (values, counts), (other_values, other_counts) = from_lists(lists), from_lists(other_lists)
     common = np.intersect1d(values, other_values)
-    held = np.isin(other_values, common)
+    held, is_here = np.isin(other_values, common), np.isin(values, here)
     holders = np.zeros((len(common) + 1, len(other_counts)), bool)
     holders[np.searchsorted(common, other_values[held]), owners(other_counts)[held]] = True
     rows = np.where(np.isin(values, common), np.searchsorted(common, values), len(common))
-    edges = offsets_of(counts)
-    met = [holders[rows[first : stop - 1]].any(axis=0) for first, stop in zip(edges[:-1], edges[1:])]
-    return ~np.array(met, bool).reshape(len(counts), len(other_counts))
+
+    meeting = np.zeros((len(counts), len(other_counts)), bool)
+    for doc, (first, stop) in enumerate(pairwise(offsets_of(counts))):
+        together = holders[rows[first:stop]]
+        meeting[doc] = together.any(axis=0) & is_here[first + together.argmax(axis=0)]
+    return meeting
