@@ -1,6 +1,6 @@
 """Numpy helpers for many sequences that lie end to end in one array."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,19 @@ def slabs(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         first = stop
 
 
+def gathered(tables: Iterable[pa.Table], budget: int) -> Iterator[pa.Table]:
+    """Consecutive tables joined until they have ``budget`` bytes."""
+    waiting, weight = [], 0
+    for table in tables:
+        waiting.append(table)
+        weight += table.nbytes
+        if weight >= budget:
+            yield pa.concat_tables(waiting)
+            waiting, weight = [], 0
+    if waiting:
+        yield pa.concat_tables(waiting)
+
+
 def merged_spans(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each owner's spans in order, with those that overlap or touch made one. Positions are below 2**32."""
     if not len(owner):

@@ -14,7 +14,7 @@ Frequent text cannot crowd a bucket:
 The sample decides only where windows meet. Any sample gives the same result.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple, Protocol
@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import (
+    gathered,
     merged_spans,
     mix,
     offsets_of,
@@ -214,8 +215,8 @@ def _exchange(rows: DataFrame, to_fragments: Callable, windows: Windows) -> Data
     """Shuffle the fragments of ``rows`` and compare them. Gives removed spans, and fragments to send on."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gathered in _gathered(to_fragments(batches), _BUFFER_BYTES):
-            removed, fragments = _merged(gathered, windows)
+        for part in gathered(to_fragments(batches), _BUFFER_BYTES):
+            removed, fragments = _merged(part, windows)
             # A span that is already decided needs no particular bucket, so it rides with any parcel.
             carriers = np.resize(fragments["bucket"].to_numpy(), len(removed))
             yield _packed(pa.concat_tables([fragments, removed.append_column("bucket", pa.array(carriers))]))
@@ -231,9 +232,9 @@ def _exchange(rows: DataFrame, to_fragments: Callable, windows: Windows) -> Data
 def _compared(parcels: Iterator[pa.RecordBatch], windows: Windows, is_relay: bool) -> Iterator[pa.Table]:
     """Work through one bucket, holding only the fragments that differ."""
     held = []
-    for gathered in _gathered(map(pa.table, parcels), _BUFFER_BYTES):
-        for slab in slabs(byte_sizes(gathered["bodies"]), _BUFFER_BYTES // 2):
-            removed, fragments = _merged(pa.concat_tables([*held, _unpacked(gathered[slab])]), windows)
+    for part in gathered(map(pa.table, parcels), _BUFFER_BYTES):
+        for slab in slabs(byte_sizes(part["bodies"]), _BUFFER_BYTES // 2):
+            removed, fragments = _merged(pa.concat_tables([*held, _unpacked(part[slab])]), windows)
             held = [fragments]
             yield removed
     if is_relay:
@@ -244,18 +245,6 @@ def _compared(parcels: Iterator[pa.RecordBatch], windows: Windows, is_relay: boo
         yield _removed(doc_ids[row], starts[row] + place, windows.width)
 
 
-def _gathered(tables: Iterable[pa.Table], budget: int) -> Iterator[pa.Table]:
-    waiting, weight = [], 0
-    for table in tables:
-        waiting.append(table)
-        weight += table.nbytes
-        if weight >= budget:
-            yield pa.concat_tables(waiting)
-            waiting, weight = [], 0
-    if waiting:
-        yield pa.concat_tables(waiting)
-
-
 def _merged(fragments: pa.Table, windows: Windows) -> tuple[pa.Table, pa.Table]:
     """The spans that equal fragments decide, and the fragments that must still be compared."""
     doc_ids, starts, lengths = (fragments[name].to_numpy() for name in ("doc_id", "start", "length"))

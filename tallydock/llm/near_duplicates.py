@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import from_lists, offsets_of, owners
+from tallydock.llm.contraction import connected_stars
 from tallydock.llm.frames import (
     id_and_text,
     identified,
@@ -31,8 +32,8 @@ from tallydock.llm.frames import (
     without_ids,
 )
 from tallydock.llm.shingles import SKETCH, ExactSets, Similarity
-from tallydock.operators.components import into_stars
 from tallydock.operators.joins import lookup
+from tallydock.operators.picking import first_per_key
 from tallydock.workspace import materialize
 
 # A block of a neighbourhood weighs about this much. A document weighs its shingles and a fixed amount, which
@@ -68,8 +69,8 @@ def _components(docs: DataFrame, similarity: Similarity, block_weight: int) -> D
     sketch = per_text(similarity.sketches, SKETCH, F.col("text"))
     with interim_space(docs.sparkSession) as keep:
         sets = materialize(with_fields(docs, sketch).drop("text"), "sketches")
-        copies = materialize(_copies(sets.where("n_shingles > 0")), "copies")
-        listed = _rarest_values(sets.join(copies, "doc_id", "left_anti")).join(docs, "doc_id")
+        originals = materialize(first_per_key(sets.where("n_shingles > 0"), ["digest"], ["doc_id"]), "originals")
+        listed = _rarest_values(originals).join(docs, "doc_id")
         # Sketching these few again is cheaper than shuffling the sketches of all.
         suspects = materialize(with_fields(listed, sketch).drop("digest", "least_shared"), "suspects")
 
@@ -80,20 +81,14 @@ def _components(docs: DataFrame, similarity: Similarity, block_weight: int) -> D
             lambda tile: _links_in_tile(tile, similarity), "node long, parent long"
         )
         edges = links.selectExpr("greatest(doc_id, centre) AS node", "least(doc_id, centre) AS parent")
-        stars = into_stars(materialize(edges.unionByName(further), "edges"))
+        stars = connected_stars(materialize(edges.unionByName(further), "edges"))
 
-        nodes = sets.join(copies, "doc_id", "left").withColumn("node", F.coalesce("original", "doc_id"))
-        groups = lookup(nodes, stars, ["node"]).withColumn("component_id", F.coalesce("parent", "node"))
+        leaders = originals.selectExpr("digest", "doc_id AS node").join(stars, "node", "left")
+        groups = sets.join(leaders, "digest", "left").withColumn("component_id", F.coalesce("parent", "node", "doc_id"))
         groups = groups.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
         return keep(groups, "groups")
 
 
-def _copies(sets: DataFrame) -> DataFrame:
-    """The documents whose set a smaller id has too, with the least such id as ``original``."""
-    originals = sets.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    return lookup(sets, originals, ["digest"]).where("doc_id != original").select("doc_id", "original")
-
-
 def _rarest_values(sets: DataFrame) -> DataFrame:
     """The values whose ``lists`` each document joins, rarest first; and how typical it is of its likes.
 
@@ -104,8 +99,12 @@ def _rarest_values(sets: DataFrame) -> DataFrame:
     shared = materialize(retained.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"), "shared")
     return (
         retained.join(shared, "value")
-        .groupBy("doc_id", "least_shared")
-        .agg(F.expr("sort_array(collect_list(struct(holders, value))) AS lists"), F.sum("holders").alias("centrality"))
+        .groupBy("doc_id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(holders, value))) AS lists"),
+            F.sum("holders").alias("centrality"),
+            F.max("least_shared").alias("least_shared"),
+        )
         .where("size(lists) >= least_shared")
         .selectExpr("doc_id", "centrality", "slice(lists.value, 1, size(lists) - int(least_shared) + 1) AS lists")
     )
@@ -124,27 +123,21 @@ def _neighbourhoods(suspects: DataFrame) -> DataFrame:
 
 def _links_to_centres(neighbours: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``neighbours`` that are near duplicates of their centre."""
-    pair = ["doc_id", "centre", "centrality"]
-
-    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        pairs = pairs.select(*pair)
-        for end, prefix in (("doc_id", ""), ("centre", "centre_")):
-            own = suspects.select(F.col("doc_id").alias(end), *(F.col(name).alias(prefix + name) for name in columns))
-            pairs = pairs.join(own, end)
-        return pairs
-
-    @F.arrow_udf("boolean")
-    def estimated(sketches: pa.Array, sizes: pa.Array, others: pa.Array, other_sizes: pa.Array) -> pa.Array:
-        rows, others = similarity.sketch_rows(sketches), similarity.sketch_rows(others)
-        return pa.array(similarity.may_link(rows, sizes.to_numpy(), others, other_sizes.to_numpy()))
-
-    def exact(texts: pa.Array, others: pa.Array) -> pa.Array:
-        firsts = np.arange(len(texts))
-        return pa.array(ExactSets(pa.concat_arrays([texts, others]), similarity).linked(firsts, firsts + len(texts)))
-
-    passes = estimated("sketch", "n_shingles", "centre_sketch", "centre_n_shingles")
-    likely = with_both(with_both(neighbours.where("doc_id != centre"), "sketch", "n_shingles").where(passes), "text")
-    return likely.where(per_text(exact, "boolean", F.col("text"), F.col("centre_text"))).select(*pair)
+    compared = ["text", "sketch", "n_shingles"]
+    centres = suspects.select(F.col("doc_id").alias("centre"), F.struct(*compared).alias("other"))
+    pairs = neighbours.where("doc_id != centre").select("doc_id", "centre", "centrality")
+
+    def linked(texts: pa.Array, sketches: pa.Array, sizes: pa.Array, others: pa.StructArray) -> pa.Array:
+        other_texts, other_sketches, other_sizes = others.flatten()
+        rows, other_rows = similarity.sketch_rows(sketches), similarity.sketch_rows(other_sketches)
+        passes = similarity.may_link(rows, sizes.to_numpy(), other_rows, other_sizes.to_numpy())
+        full_sets = ExactSets(pa.concat_arrays([texts.filter(passes), other_texts.filter(passes)]), similarity)
+        firsts = np.arange(passes.sum())
+        passes[np.flatnonzero(passes)] = full_sets.linked(firsts, firsts + len(firsts))
+        return pa.array(passes)
+
+    filled = pairs.join(suspects.select("doc_id", *compared), "doc_id").join(centres, "centre")
+    return filled.where(per_text(linked, "boolean", *map(F.col, [*compared, "other"]))).select(*pairs.columns)
 
 
 def _tiles(neighbours: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:

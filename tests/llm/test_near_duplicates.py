@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallydock.llm.contraction import connected_stars
 from tallydock.llm.near_duplicates import BLOCK_WEIGHT, drop_near_duplicates, group_near_duplicates
 from tallydock.llm.shingles import Similarity
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, table, words_of
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -65,3 +66,12 @@ def test_the_estimate_passes_pairs_on_the_threshold_and_stops_distant_ones():
 
     assert passed(600, 100).all() and passed(120, 20).all() and passed(6, 1).all()
     assert not passed(200, 300).any() and not passed(59, 10).any()
+
+
+@pytest.mark.parametrize("links_per_task", [10, 10**6])
+def test_components_are_whole_also_when_their_links_lie_in_several_tasks(spark, links_per_task):
+    ids = random.Random(18).sample(range(-99, 99), 40)
+    paths = [ids[:24], ids[24:38], ids[38:]]
+    links = table(spark, [link for path in paths for link in zip(path, path[1:])] * 2, "node long, parent long")
+    stars = connected_stars(links.repartition(3, "node"), links_per_task)
+    assert sorted(stars.collect()) == sorted((node, min(path)) for path in paths for node in path if node != min(path))
