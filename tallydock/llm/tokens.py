@@ -4,6 +4,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from tallydock.llm.arrays import as_lists, from_lists, slabs, sums
 from tallydock.llm.frames import id_and_text, identified
 from tallydock.llm.texts import as_binary, byte_sizes, is_space, laid_out
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 4 << 20
 
 # A task that has met more distinct words than this forgets them and starts again.
 _MOST_WORDS_REMEMBERED = 1 << 20
@@ -54,6 +55,9 @@ _LOWER_CASE_WORDS = {
 # Latin letters after at most one space: both ways leave such a word in one part.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
+# Punctuation that both ways part from the letters before it.
+_MARKS = ".,!?;:#$%&*"
+
 # Byte-level vocabularies spell the bytes that Latin-1 cannot print with the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _SPELLING = np.arange(256, dtype="<u2")
@@ -153,19 +157,22 @@ def _id_lists(lists: list[list[int]]) -> pa.ListArray:
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of texts, and places inside them that no token can reach across.
 
-    These are before white space that follows a visible character, and before a full stop or comma that
-    follows a letter. A place that is missed only makes a longer word to remember.
+    These are before white space that follows a visible character, after a line feed between two such, and before
+    a mark that follows a Latin letter. A place that is missed only makes a longer word to remember.
     """
     before, after = data[:-1], data[1:]
     visible = before - np.uint8(0x21) < 0x7F - 0x21
-    # No character of two bytes from U+00C0 on is white space.
-    visible[1:] |= data[:-2] - np.uint8(0xC3) < 0xE0 - 0xC3
     letter = (before | np.uint8(0x20)) - np.uint8(ord("a")) < 26
-    cuts = np.append(False, (visible & is_space(after)) | (letter & ((after == ord(".")) | (after == ord(",")))))
+    # No character of two bytes from U+00C0 on is white space, and up to U+00FF all but × and ÷ are letters.
+    visible[1:] |= data[:-2] - np.uint8(0xC3) < 0xE0 - 0xC3
+    letter[1:] |= (data[:-2] == 0xC3) & (before[1:] != 0x97) & (before[1:] != 0xB7)
+    mark = reduce(np.logical_or, (after == ord(character) for character in _MARKS))
+    cuts = np.append(False, (visible & is_space(after)) | (letter & mark))
+    cuts[2:-1] |= visible[:-2] & (after[:-2] == ord("\n")) & (visible[2:] | (before[2:] == 0xC3))
     cuts[offsets] = True
     return np.flatnonzero(cuts[: offsets[-1] + 1])
 
 
 def _is_marker(token: str) -> bool:
     """Whether a special token is written in such a way that no cut falls inside it."""
-    return not any(character.isspace() or character in ".," for character in token)
+    return not any(character.isspace() or character in _MARKS for character in token)

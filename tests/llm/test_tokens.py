@@ -39,10 +39,10 @@ def encoded(file: str, texts: list[str | None]) -> list[list[int]]:
 @pytest.mark.parametrize("name", [BYTES, WORDS])
 def test_remembering_words_changes_no_id(name):
     # Made-up jumbles of everything that decides where a tokenizer splits.
-    parts = [*"  \n\t\r\x0b\x1c\x85\xa0 　..,,!'-_=09aZsßÿÉİΣς×̸́中😀\x00", "'s", "'ll", "the", "Über"]
+    parts = [*"  \n\t\r\x0b\x1c\x85\xa0 　..,,!#*'-_=÷09aZsßÿÉİΣς×̸́中😀\x00", "'s", "'ll", "the", "Über"]
     rng, parts = random.Random(4), [*parts, "<|endoftext|>", *map(chr, range(0xC0, 0x100, 3))]
     texts = [*ODD_TEXTS, " ".join(f"a{chr(code)} {chr(code)}" for code in range(0x21, 0x250))]
-    texts += ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(4000)]
+    texts += ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(10_000)]
     assert encoded(tokenizer_path(name), texts) == whole_text_ids(tokenizer_path(name), texts, 7)
 
 
