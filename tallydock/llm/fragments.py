@@ -40,6 +40,7 @@ from tallydock.llm.arrays import (
     window_hashes,
 )
 from tallydock.llm.frames import id_and_text, interim_space, part_count, text_bytes
+from tallydock.llm.memory import release_memory, releasing
 from tallydock.llm.texts import CHUNK_BYTES, as_binary, byte_sizes
 from tallydock.workspace import materialize
 
@@ -224,8 +225,9 @@ def _exchange(rows: DataFrame, to_fragments: Callable, windows: Windows) -> Data
     def compare(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _compared(parcels, windows, is_relay=key[0].as_py() < 0):
             yield from found.drop_columns("body").append_column("body", found["body"].cast(pa.binary())).to_batches()
+        release_memory()
 
-    parcels = rows.mapInArrow(send, "bucket long, heads binary, bodies binary")
+    parcels = rows.mapInArrow(releasing(send), "bucket long, heads binary, bodies binary")
     return parcels.groupBy("bucket").applyInArrow(compare, _FRAGMENT)
 
 

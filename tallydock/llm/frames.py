@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import slabs
+from tallydock.llm.memory import release_memory
 from tallydock.llm.texts import CHUNK_BYTES, byte_sizes
 from tallydock.workspace import materialize, scratch_space
 
@@ -69,11 +70,16 @@ def per_text(
 ) -> Column:
     """Apply ``function`` to the ``columns``, of which the first holds texts, a chunk of whole texts at a time."""
 
-    @F.arrow_udf(schema)
-    def in_chunks(*arrays: pa.Array) -> pa.Array:
+    def of_batch(batch: pa.Array | tuple[pa.Array, ...]) -> pa.Array:
+        arrays = batch if isinstance(batch, tuple) else (batch,)
         chunks = slabs(byte_sizes(arrays[0]), chunk_bytes)
         return pa.concat_arrays([function(*(array[chunk] for array in arrays)) for chunk in chunks])
 
+    @F.arrow_udf(schema)
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(of_batch, batches)
+        release_memory()
+
     # The results are deterministic. The mark only keeps Spark from computing them again for a later filter.
     return in_chunks.asNondeterministic()(columns[0].cast("string"), *columns[1:])
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import offsets_of, owners, ranges
+from tallydock.llm.memory import releasing
 from tallydock.llm.texts import as_binary
 from tallydock.llm.tokens import DocumentEncoder, encodable
 from tallydock.workspace import materialize
@@ -44,7 +45,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                 }
             )
 
-    return encodable(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return encodable(docs).mapInArrow(releasing(cut), "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_group: int = 100_000) -> DataFrame:

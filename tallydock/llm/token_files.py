@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tallydock.llm.arrays import offsets_of, slabs
 from tallydock.llm.elias_fano import EliasFano, encode
 from tallydock.llm.frames import interim_space, part_count, text_bytes
+from tallydock.llm.memory import releasing
 from tallydock.llm.texts import as_binary
 from tallydock.llm.tokens import DocumentEncoder, encodable
 from tallydock.operators.ordered_groups import OrderedGroups
@@ -78,7 +79,7 @@ class TokenFile:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, ids_per_file: int = 1 << 24
+    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, ids_per_file: int = 1 << 23
 ) -> DataFrame:
     """Encode all texts, each followed by ``end_id``, into a new folder, and return its manifest.
 
@@ -96,7 +97,7 @@ def write_token_files(
     with interim_space(spark):
         docs = encodable(docs)
         ordered = docs.repartitionByRange(part_count(spark, text_bytes(docs), _TEXT_BYTES_PER_TASK), "doc_id")
-        contents = ordered.sortWithinPartitions("doc_id").mapInArrow(build, "content binary")
+        contents = ordered.sortWithinPartitions("doc_id").mapInArrow(releasing(build), "content binary")
         writer = contents.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
         writer.text(f"{folder}/tokens", compression="none", lineSep="\n")
 
