@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import as_struct, run_offsets, slabs, sums
 from tallydock.llm.frames import per_text, with_fields
+from tallydock.llm.memory import releasing
 from tallydock.llm.ppm import MAX_ORDER, ContextTree, grams_of
 from tallydock.llm.texts import byte_sizes
 from tallydock.operators.joins import lookup
+from tallydock.workspace import materialize, scratch_space
 
 UNDETERMINED = "und"
 
@@ -40,16 +42,10 @@ def fit_language_model(docs: DataFrame, order: int = 3, max_grams: int = 1_000_0
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"contexts have 0 to {MAX_ORDER} bytes")
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    longest = labelled.mapInArrow(partial(_counted, order), "lang string, gram long, n long")
-    longest = longest.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    endings = ", ".join(f"gram % {256**length} + {256**length}" for length in range(1, order + 2))
-    counts = longest.selectExpr("lang", f"explode(array({endings})) AS gram", "n")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    shares = lookup(counts, longest.groupBy("lang").agg(F.sum("n").alias("total")), ["lang"], "inner")
-    # An ending is at least as frequent as its gram and sorts before it, so it is never cut off first.
-    kept = shares.orderBy((F.col("n") / F.col("total")).desc(), "gram", "lang").limit(max_grams)
-
-    kept = kept.drop("total").toArrow().to_pandas().sort_values("gram").groupby("lang")
+    partial_counts = labelled.mapInArrow(releasing(partial(_counted, order)), "lang string, gram long, n long")
+    with scratch_space(docs.sparkSession):
+        longest = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
+        kept = _largest_shares(longest, order, max_grams).toArrow().to_pandas().sort_values("gram").groupby("lang")
     trees = {lang: ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order) for lang, own in kept}
     return LanguageModel(order, trees)
 
@@ -81,6 +77,16 @@ def _counted(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             yield from pa.table({"lang": language, "gram": counts["values"], "n": counts["counts_sum"]}).to_batches()
 
 
+def _largest_shares(longest: DataFrame, order: int, max_grams: int) -> DataFrame:
+    """Of the ``longest`` grams and all their endings, the counts that weigh most in their language."""
+    endings = ", ".join(f"gram % {256**length} + {256**length}" for length in range(1, order + 2))
+    counts = longest.selectExpr("lang", f"explode(array({endings})) AS gram", "n")
+    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    shares = lookup(counts, longest.groupBy("lang").agg(F.sum("n").alias("total")), ["lang"], "inner")
+    # An ending is at least as frequent as its gram and sorts before it, so it is never cut off first.
+    return shares.orderBy((F.col("n") / F.col("total")).desc(), "gram", "lang").limit(max_grams).drop("total")
+
+
 def _predicted(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     grams, offsets = grams_of(texts, model.order)
     which, distinct = pd.factorize(grams, sort=True, size_hint=1 << 16)
