@@ -1,6 +1,8 @@
 """The command line, input formats, ad hoc SQL, the working folder, and days without any input."""
 
 import json
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -92,6 +94,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_an_application_that_ends_discards_its_own_intermediate_results_only(tmp_path):
+    (kept := tmp_path / "of_another_job.txt").write_text("stays")
+    program = (
+        "import sys; from tallydock.session import build_session; from tallydock.workspace import materialize;"
+        "spark = build_session('brief', {'spark.master': 'local[1]', 'spark.checkpoint.dir': sys.argv[1]});"
+        "print(materialize(spark.range(3), 'numbers').inputFiles())"
+    )
+    # The JVM shares the captured streams, so this also waits for its end.
+    command = [sys.executable, "-c", program, str(tmp_path)]
+    ended = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert str(tmp_path) in ended.stdout, ended.stderr
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [kept]
+
+
 def test_a_single_machine_gets_a_folder_without_a_change_to_its_session():
     spark = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None), conf={})
     assert Path(shared_folder(spark)).is_dir() and shared_folder(spark) == shared_folder(spark) and not spark.conf

@@ -58,6 +58,13 @@ def test_one_shuffle_is_enough(plan, name):
     assert plan(name).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("name", ["order_page_rows", "supply_page_rows", "fetch_outcome_counts", "act_sheet_cells"])
+def test_the_size_of_the_input_does_not_change_the_shuffles(spark, sample_tables, plan_of, name):
+    plans = [plan_of(commands()[name](spark, sample_tables(size))) for size in ("sf0.001", "sf0.1")]
+    small, large = (re.findall(r"Exchange (\w+)", text) for text in plans)
+    assert small == large and "RoundRobinPartitioning" not in large
+
+
 def test_filters_and_column_choices_reach_the_scan_and_the_parser(plan):
     assert "EqualTo(endpoint,statuses)" in plan("task_status_rows")
     assert "GreaterThan(created_at," in plan("supply_fetch_worklist")
