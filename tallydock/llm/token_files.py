@@ -41,7 +41,7 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 _DESCRIPTION = "file string, n_docs long, n_tokens long, first_doc_id long, last_doc_id long"
 
 _TEXT_BYTES_PER_TASK = 64 << 20
-_IDS_PER_BATCH = 1 << 21
+_IDS_PER_BATCH = 1 << 18
 
 
 class TokenFile:
@@ -116,7 +116,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` is binary, with four little-endian bytes to an id.
     """
     schema = "file string, doc_id long, place long, n_tokens long, ids binary"
-    docs = _files(spark, folder).mapInArrow(_documents, schema)
+    docs = _files(spark, folder).mapInArrow(releasing(_documents), schema)
     placed = docs.join(_manifest(spark, folder).select("file", "start"), "file")
     return placed.selectExpr("doc_id", "start + place AS start", "n_tokens", "ids", "file")
 
