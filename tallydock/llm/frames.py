@@ -90,13 +90,20 @@ def interim_space(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], Da
 
     It yields a form of ``materialize`` for the results that must outlive the block.
     """
-    keep, before = partial(copy_context().run, materialize), spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    keep = partial(copy_context().run, materialize)
+    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"), scratch_space(spark):
+        yield keep
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A block in which a setting has this value. The session then gets its own back."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        with scratch_space(spark):
-            yield keep
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(name, before)
 
 
 def text_bytes(docs: DataFrame) -> int:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import offsets_of, slabs
 from tallydock.llm.elias_fano import EliasFano, encode
-from tallydock.llm.frames import interim_space, part_count, text_bytes
+from tallydock.llm.frames import interim_space, part_count, session_setting, text_bytes
 from tallydock.llm.memory import releasing
 from tallydock.llm.texts import as_binary
 from tallydock.llm.tokens import DocumentEncoder, encodable
@@ -43,6 +43,9 @@ _DESCRIPTION = "file string, n_docs long, n_tokens long, first_doc_id long, last
 _TEXT_BYTES_PER_TASK = 64 << 20
 _IDS_PER_BATCH = 1 << 18
 
+# A batch of texts is held several times over, outside the heap, on its way to the encoder.
+_TEXT_PER_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", "3m")
+
 
 class TokenFile:
     """One file, read in place from its bytes or from a memory map of it.
@@ -94,7 +97,7 @@ def write_token_files(
         for parts in _per_file(encoder(batches), ids_per_file):
             yield pa.record_batch({"content": [_file_content(*zip(*parts))]})
 
-    with interim_space(spark):
+    with interim_space(spark), session_setting(spark, *_TEXT_PER_BATCH):
         docs = encodable(docs)
         ordered = docs.repartitionByRange(part_count(spark, text_bytes(docs), _TEXT_BYTES_PER_TASK), "doc_id")
         contents = ordered.sortWithinPartitions("doc_id").mapInArrow(releasing(build), "content binary")
