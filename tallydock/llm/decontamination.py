@@ -4,6 +4,7 @@
    the benchmark's seeds cover, told by a Bloom filter of bounded size. Nothing else can be in a tile, so no
    text is shuffled.
 2. The seeds of excerpts and items are joined. A pair goes on if its shared seeds could cover enough of the item.
+   Stock phrases, such as a question's template, are taken as shared without a join, so they pair nothing.
 3. Greedy string tiling (see ``tiling``) gives each such pair its true coverage.
 
 The benchmark is a table like any other and may be of any size.
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import as_lists, as_struct, owners, ranges, window_hashes
@@ -31,6 +32,9 @@ _MOST_FILTER_WORDS = 1 << 22
 # A seed's low bits choose its word, and the six bits from each of these places choose a bit in it.
 _FILTER_SHIFTS = (40, 46, 52, 58)
 
+# A seed that the benchmark has more often than this is a stock phrase. The figure changes no result.
+_MOST_PLAIN_OCCURRENCES = 8
+
 _TILES = "array<struct<item_start long, doc_start long, length long>>"
 _ARROW_TILES = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_start", "doc_start", "length")]))
 
@@ -78,7 +82,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, threshold: f
         split = per_text(partial(_item_tokens, min_match), "item_tokens array<long>, seeds array<long>", text)
         items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id")).withColumn("split", split)
         items = materialize(items.select(F.monotonically_increasing_id().alias("item"), "item_id", "split.*"), "items")
-        seeds = items.selectExpr("item", "size(item_tokens) AS n_tokens", "explode(seeds) AS seed")
+        seeds = items.selectExpr("item", "size(item_tokens) AS n_tokens", "posexplode(seeds) AS (place, seed)")
 
         cut = partial(_excerpts, min_match, _bloom_filter(seeds))
         excerpt = per_text(cut, "places array<long>, doc_tokens array<long>, seeds array<long>", text)
@@ -86,10 +90,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, threshold: f
 
         pairs = (
             excerpts.selectExpr("doc_id", "explode(array_distinct(seeds)) AS seed")
-            .join(seeds, "seed")
-            .groupBy("doc_id", "item", "n_tokens")
+            .join(_telling_seeds(seeds, min_match, threshold), "seed")
+            .groupBy("doc_id", "item", "n_tokens", "granted")
             .count()
-            .where(F.col("count") * min_match / F.col("n_tokens") >= threshold)
+            .where((F.col("granted") + F.col("count") * min_match) / F.col("n_tokens") >= threshold)
         )
         pairs = lookup(pairs.join(excerpts.drop("seeds"), "doc_id"), items.drop("seeds"), ["item"], "inner")
         tiles = F.arrow_udf(_tiled, _TILES)("item_tokens", "doc_tokens", "places", F.lit(min_match))
@@ -98,6 +102,28 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, threshold: f
         return keep(tiled.withColumn("coverage", coverage).where(F.col("coverage") >= threshold), "matches")
 
 
+def _telling_seeds(seeds: DataFrame, min_match: int, threshold: float) -> DataFrame:
+    """The seeds to join, each with the number of its item's tokens that are ``granted`` to every document.
+
+    Joining on a stock phrase would pair all items that have it with all documents that do. So an item's stock
+    seeds are left out for as long as the tokens under them stay below the threshold. A document that reaches the
+    threshold must then share one of the other seeds, and no match is lost.
+    """
+    common = seeds.groupBy("seed").count().where(F.col("count") > _MOST_PLAIN_OCCURRENCES)
+    in_item, is_stock = Window.partitionBy("item"), F.col("count").isNotNull()
+    so_far = in_item.orderBy("place")
+    previous = F.max(F.when(is_stock, F.col("place"))).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        lookup(seeds, common, ["seed"])
+        .withColumn("gain", F.when(is_stock, F.least(F.col("place") - previous, F.lit(min_match))).otherwise(0))
+        .withColumn("covered", F.sum("gain").over(so_far))
+        .withColumn("left_out", is_stock & (F.col("covered") / F.col("n_tokens") < threshold))
+        .withColumn("granted", F.max(F.expr("if(left_out, covered, 0)")).over(in_item))
+        .where("NOT left_out")
+        .select("seed", "item", "n_tokens", "granted")
+    )
+
+
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     words = np.zeros(min(1 << seeds.count().bit_length(), _MOST_FILTER_WORDS), np.int64)
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in _FILTER_SHIFTS))

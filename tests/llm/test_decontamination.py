@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from tallydock.llm.decontamination import drop_contaminated, flag_contamination
+from tallydock.llm.decontamination import _telling_seeds, drop_contaminated, flag_contamination
 from tallydock.llm.tiling import greedy_tiles
 from tests.llm.corpus import GERMAN, ODD_TEXTS, by_id, documents, edited, prose, table
 
@@ -30,6 +30,24 @@ def one_tile_at_a_time(item: list, doc: list, min_match: int) -> list[tuple]:
     return tiles
 
 
+def tiling_every_pair(texts: list[str | None], items: list[str]) -> dict[int, tuple]:
+    def tokens(text: str | None) -> list[str]:
+        return re.findall(r"[^\W_]+", (text or "").casefold())
+
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        tilings = [one_tile_at_a_time(tokens(item), tokens(text), 4) for item in items]
+        matches = [(n, sum(tile[2] for tile in own) / len(tokens(items[n])), own) for n, own in enumerate(tilings)]
+        matches = sorted((match for match in matches if match[1] >= 0.5), key=lambda match: -match[1])
+        expected[doc_id] = (True, *matches[0][:2], matches) if matches else (False, None, 0.0, [])
+    return expected
+
+
+def verdicts(spark, texts: list[str | None], items: list[str]) -> dict[int, tuple]:
+    flagged = flag_contamination(documents(spark, texts), table(spark, list(enumerate(items)), ITEMS))
+    return by_id(flagged, "contaminated", "item_id", "coverage", "matches")
+
+
 @pytest.mark.parametrize("min_match", [1, 2, 3])
 def test_tiles_equal_marking_one_longest_match_at_a_time(min_match):
     rng = random.Random(min_match)
@@ -49,19 +67,32 @@ def test_matches_equal_tiling_every_document_with_every_item(spark):
         texts.append(" — ".join(rng.sample(parts, len(parts) - rng.randrange(2))))
     texts += [f"«{items[0].upper()}»", f"{items[2]}, {items[1]}"]
 
-    def tokens(text: str | None) -> list[str]:
-        return re.findall(r"[^\W_]+", (text or "").casefold())
+    expected = tiling_every_pair(texts, items)
+    assert verdicts(spark, texts, items) == expected
+    assert 10 < sum(row[0] for row in expected.values()) < len(texts) - len(ODD_TEXTS)
 
-    expected = {}
-    for doc_id, text in enumerate(texts):
-        tilings = [one_tile_at_a_time(tokens(item), tokens(text), 4) for item in items]
-        matches = [(n, sum(tile[2] for tile in own) / len(tokens(items[n])), own) for n, own in enumerate(tilings)]
-        matches = sorted((match for match in matches if match[1] >= 0.5), key=lambda match: -match[1])
-        expected[doc_id] = (True, *matches[0][:2], matches) if matches else (False, None, 0.0, [])
 
-    flagged = flag_contamination(documents(spark, texts), table(spark, list(enumerate(items)), ITEMS))
-    assert by_id(flagged, "contaminated", "item_id", "coverage", "matches") == expected
-    assert 10 < sum(row[0] for row in expected.values()) < len(texts) - len(ODD_TEXTS)
+def test_items_with_one_template_match_as_if_every_pair_were_tiled(spark):
+    rng = random.Random(4)
+    opening, closing = prose(rng, 7), prose(rng, 5)
+    questions = [prose(rng, length).split() for length in range(1, 25)]
+    items = [" ".join([opening, *question, closing]) for question in questions]
+    texts = [opening, closing, f"{closing} {opening}"]
+    texts += [" ".join([opening, *question[:part]]) for question in questions[::2] for part in (1, 4, 9)]
+    texts += [" ".join([closing, opening, *question[:2]]) for question in questions[10:]]
+
+    expected = tiling_every_pair(texts, items)
+    assert verdicts(spark, texts, items) == expected
+    assert [len(expected[doc_id][3]) for doc_id in range(3)] == [2, 0, 12]
+
+
+def test_a_template_below_the_threshold_is_not_joined(spark):
+    template = [-1, -2, -3, -4, -5, -6]
+    own = {item: [*template, *range(100 * item, 100 * item + 11)] for item in range(30)}
+    rows = [(item, 20, place, seed) for item, seeds in own.items() for place, seed in enumerate(seeds)]
+    joined = _telling_seeds(table(spark, rows, "item long, n_tokens int, place int, seed long"), 4, 0.5).collect()
+    assert sorted(row.seed for row in joined) == [seed for *_, seed in rows if seed not in template]
+    assert {row.granted for row in joined} == {9}
 
 
 def test_reordered_halves_count_and_odd_items_match_nothing(spark):
