@@ -11,7 +11,10 @@ Frequent text cannot crowd a bucket:
 * Equal fragments are merged before the shuffle, and again as they arrive.
 * Windows that consist of frequent grams alone are spread by their whole content.
 
-The sample decides only where windows meet. Any sample gives the same result.
+A task sends its fragments for one bucket as one compressed parcel. The larger the corpus, the more buckets and
+the smaller the parcels, so all of them share a compression dictionary that is trained on the same sample.
+
+The sample decides only where windows meet and how tightly they are packed. Any sample gives the same result.
 """
 
 from collections.abc import Callable, Iterator
@@ -62,6 +65,10 @@ _MOST_FREQUENT_GRAMS = 1 << 20
 
 _DEMOTED = np.uint64(1 << 63)
 
+# The compression dictionary, and the specimens of text (4 MB in all) that it is trained on.
+_DICTIONARY_BYTES = 128 << 10
+_SPECIMENS, _SPECIMEN_BYTES = 4096, 1024
+
 # ``start`` and ``length`` count units. ``anchor`` stands for the minimiser, and ``recurs`` is false only if that
 # occurs just once in the fragment. An empty ``body`` marks a span that is known to be removed.
 _FRAGMENT = "doc_id long, start int, length int, anchor long, recurs boolean, body binary"
@@ -116,9 +123,12 @@ def repeated_spans(docs: DataFrame, windows: Windows, frequent_from: int = FREQU
     docs = id_and_text(docs)
     buckets = part_count(docs.sparkSession, text_bytes(docs), _TEXT_BYTES_PER_BUCKET)
     with interim_space(docs.sparkSession) as keep:
-        cut = partial(_cut, windows, _frequent_grams(docs, windows, frequent_from), buckets)
-        first = materialize(_exchange(docs, cut, windows), "fragments")
-        second = _exchange(first.where("length(body) > 0"), partial(_relay, buckets), windows)
+        share = min(1.0, _PROBES / frequent_from)
+        sample = materialize(docs.sample(share, seed=0), "sample")
+        cut = partial(_cut, windows, _frequent_grams(sample, windows, share * frequent_from), buckets)
+        exchange = partial(_exchange, windows, _dictionary(sample))
+        first = materialize(exchange(docs, cut), "fragments")
+        second = exchange(first.where("length(body) > 0"), partial(_relay, buckets))
         spans = first.where("length(body) = 0").unionByName(second)
         return keep(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans")), "spans")
 
@@ -129,7 +139,7 @@ def ordered_spans(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return merged_spans(owners(spans.value_lengths().fill_null(0).to_numpy()), start, start + length)
 
 
-def _frequent_grams(docs: DataFrame, windows: Windows, frequent_from: int) -> np.ndarray:
+def _frequent_grams(sample: DataFrame, windows: Windows, frequent_from: float) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             grams = windows.grams(chunk["text"])
@@ -137,13 +147,21 @@ def _frequent_grams(docs: DataFrame, windows: Windows, frequent_from: int) -> np
             gram, occurrences = np.unique(grams.hashes[whole].view(np.int64), return_counts=True)
             yield pa.record_batch({"gram": gram, "n": occurrences})
 
-    share = min(1.0, _PROBES / frequent_from)
-    sampled = docs.sample(share, seed=0).mapInArrow(count, "gram long, n long")
-    counts = sampled.groupBy("gram").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= share * frequent_from).orderBy(F.desc("n")).limit(_MOST_FREQUENT_GRAMS)
+    counts = sample.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    frequent = counts.where(F.col("n") >= frequent_from).orderBy(F.desc("n")).limit(_MOST_FREQUENT_GRAMS)
     return frequent.toArrow()["gram"].to_numpy().view(np.uint64)
 
 
+def _dictionary(sample: DataFrame) -> bytes:
+    """A compression dictionary for text like the sample's. It is empty if there is too little to learn from."""
+    specimens = sample.where("text != ''").select(F.substring(F.col("text").cast("binary"), 1, _SPECIMEN_BYTES))
+    specimens = [bytes(specimen) for (specimen,) in specimens.take(_SPECIMENS)]
+    try:
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, specimens, k=64, d=6, level=1).as_bytes()
+    except zstandard.ZstdError:
+        return b""
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[chunk] for batch in batches for chunk in slabs(byte_sizes(batch["text"]), CHUNK_BYTES))
 
@@ -212,18 +230,18 @@ def _relay(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table
         yield fragments.append_column("bucket", pa.array(batch["anchor"].to_numpy() % buckets))
 
 
-def _exchange(rows: DataFrame, to_fragments: Callable, windows: Windows) -> DataFrame:
+def _exchange(windows: Windows, dictionary: bytes, rows: DataFrame, to_fragments: Callable) -> DataFrame:
     """Shuffle the fragments of ``rows`` and compare them. Gives removed spans, and fragments to send on."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in gathered(to_fragments(batches), _BUFFER_BYTES):
             removed, fragments = _merged(part, windows)
             # A span that is already decided needs no particular bucket, so it rides with any parcel.
-            carriers = np.resize(fragments["bucket"].to_numpy(), len(removed))
-            yield _packed(pa.concat_tables([fragments, removed.append_column("bucket", pa.array(carriers))]))
+            carriers = pa.array(np.resize(fragments["bucket"].to_numpy(), len(removed)))
+            yield _packed(pa.concat_tables([fragments, removed.append_column("bucket", carriers)]), dictionary)
 
     def compare(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found in _compared(parcels, windows, is_relay=key[0].as_py() < 0):
+        for found in _compared(parcels, windows, dictionary, is_relay=key[0].as_py() < 0):
             yield from found.drop_columns("body").append_column("body", found["body"].cast(pa.binary())).to_batches()
         release_memory()
 
@@ -231,12 +249,14 @@ def _exchange(rows: DataFrame, to_fragments: Callable, windows: Windows) -> Data
     return parcels.groupBy("bucket").applyInArrow(compare, _FRAGMENT)
 
 
-def _compared(parcels: Iterator[pa.RecordBatch], windows: Windows, is_relay: bool) -> Iterator[pa.Table]:
+def _compared(
+    parcels: Iterator[pa.RecordBatch], windows: Windows, dictionary: bytes, is_relay: bool
+) -> Iterator[pa.Table]:
     """Work through one bucket, holding only the fragments that differ."""
     held = []
     for part in gathered(map(pa.table, parcels), _BUFFER_BYTES):
         for slab in slabs(byte_sizes(part["bodies"]), _BUFFER_BYTES // 2):
-            removed, fragments = _merged(pa.concat_tables([*held, _unpacked(part[slab])]), windows)
+            removed, fragments = _merged(pa.concat_tables([*held, _unpacked(part[slab], dictionary)]), windows)
             held = [fragments]
             yield removed
     if is_relay:
@@ -264,7 +284,7 @@ def _removed(doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int)
     return _as_fragments(heads, b"")
 
 
-def _packed(fragments: pa.Table) -> pa.RecordBatch:
+def _packed(fragments: pa.Table, dictionary: bytes) -> pa.RecordBatch:
     """One compressed parcel per bucket. Like bytes of the heads are put side by side, where they shrink best."""
     fragments = fragments.sort_by("bucket")
     buckets, sizes = fragments["bucket"].to_numpy(), byte_sizes(fragments["body"])
@@ -272,18 +292,20 @@ def _packed(fragments: pa.Table) -> pa.RecordBatch:
     heads = np.frombuffer(heads.tobytes(), np.uint8).reshape(-1, _HEAD.itemsize)
     bodies = memoryview(fragments["body"].combine_chunks().buffers()[2])
     edges, compress = run_offsets(buckets), zstandard.ZstdCompressor(level=1).compress
+    compress_text = zstandard.ZstdCompressor(1, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
     return pa.record_batch(
         {
             "bucket": buckets[edges[:-1]],
             "heads": [compress(heads[first:stop].T.tobytes()) for first, stop in pairwise(edges)],
-            "bodies": [compress(bodies[first:stop]) for first, stop in pairwise(offsets_of(sizes)[edges])],
+            "bodies": [compress_text(bodies[first:stop]) for first, stop in pairwise(offsets_of(sizes)[edges])],
         }
     )
 
 
-def _unpacked(parcels: pa.Table) -> pa.Table:
-    expand = zstandard.ZstdDecompressor().decompress
-    heads, bodies = (map(expand, parcels[name].to_pylist()) for name in ("heads", "bodies"))
+def _unpacked(parcels: pa.Table, dictionary: bytes) -> pa.Table:
+    expand_text = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
+    heads = map(zstandard.ZstdDecompressor().decompress, parcels["heads"].to_pylist())
+    bodies = map(expand_text, parcels["bodies"].to_pylist())
     planes = np.hstack([np.frombuffer(part, np.uint8).reshape(_HEAD.itemsize, -1) for part in heads])
     return _as_fragments(np.frombuffer(planes.T.tobytes(), _HEAD), b"".join(bodies))
 

@@ -105,6 +105,23 @@ def test_a_phrase_in_every_document_does_not_crowd_one_bucket(spark, windows):
     assert largest_bucket(fragments._frequent_grams(documents(spark, texts), windows, 16)) < 120
 
 
+@pytest.mark.parametrize("windows", [_WordWindows(13, 3), _ByteWindows(200, 32)], ids=["words", "bytes"])
+def test_parcels_of_single_fragments_shrink_by_the_dictionary_and_arrive_whole(spark, windows):
+    rng = random.Random(3)
+    trained = fragments._dictionary(documents(spark, [*ODD_TEXTS, *(prose(rng, 150) for _ in range(300))]))
+    untrained = fragments._dictionary(documents(spark, [None, "", "a"]))
+    texts = [*ODD_TEXTS, prose(rng, 80, GERMAN), *(prose(rng, 200) for _ in range(40))]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    cut = pa.concat_tables(fragments._cut(windows, np.array([], np.uint64), 1 << 40, [batch])).sort_by("bucket")
+
+    def packed_bytes(dictionary: bytes) -> int:
+        parcels = pa.table(fragments._packed(cut, dictionary))
+        assert fragments._unpacked(parcels, dictionary) == cut.drop_columns("bucket")
+        return parcels["bodies"].nbytes
+
+    assert packed_bytes(trained) < 0.8 * packed_bytes(untrained)
+
+
 @pytest.mark.parametrize("depth", [1, 7, 8, 16, 17, 200])
 @pytest.mark.parametrize("weights", [(1, 1, 1), (60, 1, 1), (1, 0, 0)], ids=["random", "long repeats", "one letter"])
 def test_suffix_ranks_equal_sorting_the_strings(depth, weights):
