@@ -5,7 +5,7 @@ a vector is approximated by its cell numbers. A search scans the approximations,
 both sides. It then reads exact vectors, most promising bound first, until no bound can reach the k-th score.
 Taking the negative score as the distance, that is the order of rising lower bounds.
 
-Each block of queries meets each block of vectors in a task of its own, and only k rows per query leave it.
+Each block of queries meets each block of vectors in a tile, and only k rows per query leave a task.
 """
 
 from __future__ import annotations
@@ -28,6 +28,11 @@ BLOCK_COMPONENTS = 1 << 20
 # No matrix of bounds or of exact components has more entries than this.
 _ENTRIES_PER_STEP = 1 << 20
 
+# Tiles reach tasks by hash, so spare tasks keep two from queueing in one. But tiles grow with the square of the
+# data, and a stage cannot: beyond this many tasks, each works through several tiles, one at a time.
+_TASKS_PER_TILE = 4
+_MOST_TASKS = 1 << 16
+
 _LONG = np.iinfo(np.int64)
 
 
@@ -80,8 +85,8 @@ def top_inner_products(
         return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
     # A tile is small but long to compute, so the number of tasks is fixed and not left to follow the bytes.
-    tile, tiles = ["block", "batch"], batches * ((last_block or 0) + 1)
-    files, asked = (side.repartition(tiles, *tile).groupBy(*tile) for side in (files, asked))
+    tile, tasks = ["block", "batch"], min(_TASKS_PER_TILE * batches * ((last_block or 0) + 1), _MOST_TASKS)
+    files, asked = (side.repartition(tasks, *tile).groupBy(*tile) for side in (files, asked))
     found = files.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

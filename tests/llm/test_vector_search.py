@@ -1,6 +1,7 @@
 """Top-k search against scoring every pair."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -62,3 +63,11 @@ def test_the_bounds_spare_nearly_all_exact_reads(monkeypatch):
     monkeypatch.setattr(ApproximationFile, "_scores", counted)
     file.search(np.arange(100), vectors[:100], 20)
     assert sum(reads) < 0.03 * 100 * 5000
+
+
+def test_tiles_beyond_the_most_tasks_share_them_and_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr("tallydock.llm.vector_search._MOST_TASKS", 3)
+    vectors = table(spark, [(n, [n, 1]) for n in range(1, 41)], VECTORS)
+    found = top_inner_products(approximation_files(vectors, block_components=8), vectors, 1, block_components=16)
+    assert {row.query_id: row.vec_id for row in found.collect()} == dict.fromkeys(range(1, 40), 40) | {40: 39}
+    assert re.search(r"hashpartitioning\(block#\w+, batch#\w+, 3\)", found._jdf.queryExecution().toString())
