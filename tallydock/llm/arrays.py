@@ -50,16 +50,22 @@ def slabs(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def gathered(tables: Iterable[pa.Table], budget: int) -> Iterator[pa.Table]:
-    """Consecutive tables joined until they have ``budget`` bytes."""
+    """Consecutive tables joined until they have ``budget`` bytes. What has been handed on is no longer held here."""
     waiting, weight = [], 0
     for table in tables:
         waiting.append(table)
         weight += table.nbytes
         if weight >= budget:
-            yield pa.concat_tables(waiting)
-            waiting, weight = [], 0
+            yield _drained(waiting)
+            weight = 0
     if waiting:
-        yield pa.concat_tables(waiting)
+        yield _drained(waiting)
+
+
+def _drained(tables: list[pa.Table]) -> pa.Table:
+    joined = pa.concat_tables(tables)
+    tables.clear()
+    return joined
 
 
 def merged_spans(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

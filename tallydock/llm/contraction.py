@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallydock.llm.arrays import gathered
+from tallydock.llm.memory import releasing
 from tallydock.operators.components import into_stars
 from tallydock.workspace import materialize
 
@@ -27,7 +28,8 @@ def connected_stars(links: DataFrame, links_per_task: int = 1 << 20) -> DataFram
         for part in gathered(map(pa.table, batches), links_per_task * _BYTES_PER_LINK):
             yield _stars(part["node"].to_numpy(), part["parent"].to_numpy())
 
-    contracted = links.coalesce(1 + links.count() // links_per_task).mapInArrow(contract, "node long, parent long")
+    parts = links.coalesce(1 + links.count() // links_per_task)
+    contracted = parts.mapInArrow(releasing(contract), "node long, parent long")
     return into_stars(materialize(contracted, "contracted"))
 
 

@@ -40,6 +40,7 @@ from tallydock.llm.arrays import (
     run_offsets,
     slabs,
     sliding_min,
+    sums,
     window_hashes,
 )
 from tallydock.llm.frames import id_and_text, interim_space, part_count, text_bytes
@@ -147,7 +148,7 @@ def _frequent_grams(sample: DataFrame, windows: Windows, frequent_from: float) -
             gram, occurrences = np.unique(grams.hashes[whole].view(np.int64), return_counts=True)
             yield pa.record_batch({"gram": gram, "n": occurrences})
 
-    counts = sample.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = sample.mapInArrow(releasing(count), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     frequent = counts.where(F.col("n") >= frequent_from).orderBy(F.desc("n")).limit(_MOST_FREQUENT_GRAMS)
     return frequent.toArrow()["gram"].to_numpy().view(np.uint64)
 
@@ -234,11 +235,7 @@ def _exchange(windows: Windows, dictionary: bytes, rows: DataFrame, to_fragments
     """Shuffle the fragments of ``rows`` and compare them. Gives removed spans, and fragments to send on."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in gathered(to_fragments(batches), _BUFFER_BYTES):
-            removed, fragments = _merged(part, windows)
-            # A span that is already decided needs no particular bucket, so it rides with any parcel.
-            carriers = pa.array(np.resize(fragments["bucket"].to_numpy(), len(removed)))
-            yield _packed(pa.concat_tables([fragments, removed.append_column("bucket", carriers)]), dictionary)
+        return _parcels(to_fragments(batches), windows, dictionary)
 
     def compare(key: tuple[pa.Scalar, ...], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _compared(parcels, windows, dictionary, is_relay=key[0].as_py() < 0):
@@ -249,6 +246,25 @@ def _exchange(windows: Windows, dictionary: bytes, rows: DataFrame, to_fragments
     return parcels.groupBy("bucket").applyInArrow(compare, _FRAGMENT)
 
 
+def _parcels(cut: Iterator[pa.Table], windows: Windows, dictionary: bytes) -> Iterator[pa.RecordBatch]:
+    """Merge each buffer of fragments and pack it, a few buckets at a time.
+
+    Each step's result takes the place of its input, so that copies of the buffer do not pile up.
+    """
+    for fragments in gathered(cut, _BUFFER_BYTES):
+        removed, fragments = _merged(fragments, windows)
+        # A span that is already decided needs no particular bucket, so it rides with any parcel.
+        carriers = pa.array(np.resize(fragments["bucket"].to_numpy(), len(removed)))
+        fragments = pa.concat_tables([fragments, removed.append_column("bucket", carriers)]).combine_chunks()
+        buckets = fragments["bucket"].to_numpy()
+        order = np.argsort(buckets, kind="stable")
+        edges = run_offsets(buckets[order])
+        for slab in slabs(sums(byte_sizes(fragments["body"])[order], edges), CHUNK_BYTES):
+            yield _packed(fragments.take(order[edges[slab.start] : edges[slab.stop]]), dictionary)
+        del fragments
+        release_memory()
+
+
 def _compared(
     parcels: Iterator[pa.RecordBatch], windows: Windows, dictionary: bytes, is_relay: bool
 ) -> Iterator[pa.Table]:
@@ -258,6 +274,7 @@ def _compared(
         for slab in slabs(byte_sizes(part["bodies"]), _BUFFER_BYTES // 2):
             removed, fragments = _merged(pa.concat_tables([*held, _unpacked(part[slab], dictionary)]), windows)
             held = [fragments]
+            release_memory()
             yield removed
     if is_relay:
         yield from held
@@ -270,7 +287,8 @@ def _compared(
 def _merged(fragments: pa.Table, windows: Windows) -> tuple[pa.Table, pa.Table]:
     """The spans that equal fragments decide, and the fragments that must still be compared."""
     doc_ids, starts, lengths = (fragments[name].to_numpy() for name in ("doc_id", "start", "length"))
-    copy_of = np.concatenate([chunk.indices for chunk in pc.dictionary_encode(fragments["body"]).chunks])
+    # Ranking compares the bodies where they lie. A hash table would copy each of them twice.
+    copy_of = pc.rank(fragments["body"], tiebreaker="dense").to_numpy().astype(np.int64) - 1
     decided = byte_sizes(fragments["body"]) == 0
     gone, needed = windows.among_copies(doc_ids, copy_of)
     gone |= decided

@@ -31,7 +31,9 @@ from tallydock.llm.frames import (
     with_findings,
     without_ids,
 )
+from tallydock.llm.memory import release_memory
 from tallydock.llm.shingles import SKETCH, ExactSets, Similarity
+from tallydock.llm.texts import CHUNK_BYTES
 from tallydock.operators.joins import lookup
 from tallydock.operators.picking import first_per_key
 from tallydock.workspace import materialize
@@ -66,6 +68,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _components(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    def link(tile: pa.Table) -> pa.Table:
+        found = _links_in_tile(tile, similarity)
+        if tile.nbytes > CHUNK_BYTES:
+            release_memory()
+        return found
+
     sketch = per_text(similarity.sketches, SKETCH, F.col("text"))
     with interim_space(docs.sparkSession) as keep:
         sets = materialize(with_fields(docs, sketch).drop("text"), "sketches")
@@ -77,9 +85,7 @@ def _components(docs: DataFrame, similarity: Similarity, block_weight: int) -> D
         neighbours = materialize(_neighbourhoods(suspects), "neighbours")
         links = materialize(_links_to_centres(neighbours, suspects, similarity), "links")
         tiles = lookup(_tiles(neighbours, links, block_weight), suspects, ["doc_id"], "inner")
-        further = tiles.groupBy("centre", "low", "high").applyInArrow(
-            lambda tile: _links_in_tile(tile, similarity), "node long, parent long"
-        )
+        further = tiles.groupBy("centre", "low", "high").applyInArrow(link, "node long, parent long")
         edges = links.selectExpr("greatest(doc_id, centre) AS node", "least(doc_id, centre) AS parent")
         stars = connected_stars(materialize(edges.unionByName(further), "edges"))
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import offsets_of, owners, ranges
+from tallydock.llm.frames import interim_space
 from tallydock.llm.memory import releasing
 from tallydock.llm.texts import as_binary
 from tallydock.llm.tokens import DocumentEncoder, encodable
-from tallydock.workspace import materialize
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -56,7 +56,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, pieces_per_group: int =
     lengths of one group, longest first and then by id. A group costs about half a sequence of padding.
     No rows give no rows. Other columns are kept, unless they have the name of an added one.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    with interim_space(pieces.sparkSession) as keep:
+        pieces = keep(pieces.drop("sequence_id", "offset"), "pieces")
     groups = max(1, -(-pieces.count() // pieces_per_group))
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 
 from tallydock.llm import fragments
 from tallydock.llm.deep_shallow import suffix_ranks
+from tallydock.llm.frames import interim_space
 from tallydock.llm.repeated_bytes import _ByteWindows, remove_repeated_bytes
 from tallydock.llm.repeated_passages import _WordWindows, drop_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import GERMAN, ODD_TEXTS, by_id, documents, edited, prose, words_of
@@ -122,6 +124,35 @@ def test_parcels_of_single_fragments_shrink_by_the_dictionary_and_arrive_whole(s
     assert packed_bytes(trained) < 0.8 * packed_bytes(untrained)
 
 
+def test_packing_a_buffer_of_fragments_holds_it_no_more_than_twice():
+    rng, windows = random.Random(4), _WordWindows(13, 3)
+    texts = [" ".join(f"{rng.getrandbits(24):x}" for _ in range(400)) for _ in range(1500)]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    cut = partial(fragments._cut, windows, np.array([], np.uint64), 200, [batch])
+    sizes, counts = zip(*((table.nbytes, len(table)) for table in cut()))
+
+    before, held, buckets, arrived = pa.total_allocated_bytes(), [], [], 0
+    for parcels in fragments._parcels(cut(), windows, b""):
+        held.append(pa.total_allocated_bytes() - before)
+        buckets += parcels["bucket"].to_pylist()
+        arrived += len(fragments._unpacked(pa.table(parcels), b""))
+    assert buckets == list(range(200)) and arrived == sum(counts)
+    assert max(held) < 2 * sum(sizes)
+
+
+def test_workers_get_texts_in_small_batches_and_the_session_keeps_its_setting(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes], "rows": [len(batch)]}) for batch in batches)
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    docs = spark.range(0, 1000, 1, 1).selectExpr("repeat(md5(string(id)), 400) AS text")
+    with interim_space(spark):
+        batches = docs.mapInArrow(sizes, "size long, rows long").collect()
+    assert sum(batch.rows for batch in batches) == 1000 and max(batch.size for batch in batches) < 3 << 20
+    assert spark.conf.get(setting) == before
+
+
 @pytest.mark.parametrize("depth", [1, 7, 8, 16, 17, 200])
 @pytest.mark.parametrize("weights", [(1, 1, 1), (60, 1, 1), (1, 0, 0)], ids=["random", "long repeats", "one letter"])
 def test_suffix_ranks_equal_sorting_the_strings(depth, weights):
