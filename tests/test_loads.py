@@ -1,5 +1,6 @@
 """Batch loads that are run again: with nothing new, with late responses, and after a stop."""
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -17,6 +18,7 @@ from tallydock.jobs.tasks import (
 )
 from tallydock.plans.supplies.contents import validate_supply_orders
 from tallydock.sinks.catalog import FBO_ACTS, RESHIPMENTS, SUPPLIES, TASK_STATUSES
+from tallydock.sinks.journal import not_yet_in
 from tallydock.sinks.outputs import all_tables, read_output
 from tallydock.sinks.table import Table
 from tallydock.sinks.versioned import VersionedTable
@@ -150,6 +152,16 @@ def test_the_next_day_keeps_what_left_the_window_and_survives_a_stop(spark, land
     assert versions[0] == versions[1]
 
 
+def test_new_responses_in_one_file_are_shared_out_among_tasks(spark, out_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    responses = spark.range(0, 900, 1, 1).selectExpr("id AS response_id", "string(id) AS body")
+    known = VersionedTable(spark, out_dir)
+    known.append(responses.where("response_id < 100"))
+    shares = not_yet_in(known, responses).selectExpr("spark_partition_id() AS task", "response_id").collect()
+    assert sorted(row.response_id for row in shares) == list(range(100, 900))
+    assert max(Counter(row.task for row in shares).values()) <= 200
+
+
 def test_two_days_of_loads_equal_one_load_of_everything(spark, sample_tables, out_dir):
     folder = sample_tables("sf0.01")
     daily.load_next_day(spark, folder, out_dir=out_dir)
