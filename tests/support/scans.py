@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Scans:
-    """The file scans in the plans of some actions, as ``explain`` describes them."""
+    """The ``plans`` of some actions and the file scans in them, as ``explain`` describes them."""
 
     def __init__(self):
-        self._described: list[str] = []
+        self.plans = ""
 
     def note(self, rows: DataFrame) -> None:
         with redirect_stdout(io.StringIO()) as plan:
             rows.explain("formatted")
-        self._described += re.findall(r"\(\d+\) Scan parquet.*?ReadSchema", plan.getvalue(), re.DOTALL)
+        self.plans += plan.getvalue()
 
     def of(self, folder: str) -> list[str]:
         """The scans whose location contains ``folder``."""
-        return [scan for scan in self._described if re.search(f"Location: .*{re.escape(folder)}", scan)]
+        described = re.findall(r"\(\d+\) Scan parquet.*?ReadSchema", self.plans, re.DOTALL)
+        return [scan for scan in described if re.search(f"Location: .*{re.escape(folder)}", scan)]
 
 
 @contextmanager

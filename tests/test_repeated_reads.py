@@ -1,9 +1,14 @@
 """Loads read a table no more often than they must. All responses here are made up for the tests."""
 
+import pytest
+
+from tallydock.jobs.supply_orders import load_reshipments
 from tallydock.jobs.tasks import load_task_status_model
 from tallydock.operators.hot_keys import ROWS_PER_TASK_SETTING
+from tallydock.sinks.outputs import read_output
+from tallydock.sinks.versioned import VersionedTable
 from tests.support.compare import rows_of
-from tests.support.landing import order_page, response, status_answer
+from tests.support.landing import frame, order_page, response, status_answer
 from tests.support.scans import noted_scans
 
 
@@ -32,3 +37,49 @@ def test_a_long_chain_is_sliced_in_a_first_load_and_many_answers_are_not(spark,
     pages = [order_page(order, [order], following=0 if order == 29 else 5) for order in range(40)]
     assert load(*answers, pages[0]) == ([(0,)], False)
     assert load(*pages) == ([(order,) for order in range(30)], True)
+
+
+def test_a_later_load_records_its_responses_without_scanning_them_again(spark, landing, out_dir):
+    def reshipped(response_id, *order_ids):
+        return response(response_id, "reshipments", {"orders": [{"orderId": order_id} for order_id in order_ids]})
+
+    load_reshipments(spark, landing.add(supply_responses=[reshipped(1, 10)]), out_dir=out_dir)
+    odd = [reshipped(None, 12), reshipped(3), response(4, "reshipments", status=500)]
+    landing.add(supply_responses=[reshipped(1, 10), reshipped(2, 11, None), reshipped(2, 11, None), *odd])
+    with noted_scans(spark) as scans:
+        loaded = load_reshipments(spark, landing.path, out_dir=out_dir)
+    assert rows_of(loaded, "order_id") == [(None,), (10,), (11,), (12,)]
+    assert rows_of(read_output(spark, out_dir, "state/re_shipments_responses")) == [(None,), (1,), (2,), (3,), (4,)]
+    assert len(scans.of("/supply_responses.parquet")) == 2
+
+
+def test_a_later_task_load_takes_its_pages_from_the_records_once(spark, landing, out_dir):
+    statuses = status_answer(5, [(order, "new", "sold") for order in (1, 2, 3)])
+    load_task_status_model(spark, landing.add(order_responses=[order_page(1, [1], 5), statuses]), out_dir=out_dir)
+    last_page = order_page(2, [2, 2])
+    landing.add(order_responses=[last_page, last_page, order_page(3, [3]), order_page(4, [], run_id=None)])
+    with noted_scans(spark) as scans:
+        loaded = load_task_status_model(spark, landing.path, out_dir=out_dir)
+    assert rows_of(loaded, "id") == [(1,), (2,)]
+    assert sum("IsNotNull(id)" not in scan for scan in scans.of("_records/data/")) == 1
+
+
+@pytest.mark.parametrize(
+    "keys, expected",
+    [
+        ([1, None, 3], [(None, 2), (1, 2), (2, 1), (3, 1)]),
+        ([3, 3], [(None, 1), (1, 1), (2, 1), (3, 1), (3, 1)]),
+        ([], [(None, 1), (1, 1), (2, 1)]),
+    ],
+)
+def test_a_merge_puts_its_rows_in_key_order_once(spark, out_dir, keys, expected):
+    def merge(ids):
+        rows = frame(spark, "id int, units bigint", [(key, 1) for key in ids])
+        table.merge(rows, ["id"], lambda old, new: old.union(new).groupBy("id").sum("units").toDF(*rows.columns))
+
+    table = VersionedTable(spark, out_dir, ["id"])
+    merge([None, 1, 2])
+    with noted_scans(spark) as scans:
+        merge(keys)
+    assert rows_of(table.read()) == expected
+    assert scans.plans.count("rangepartitioning") == 1
