stream_latest_order_status: drop older statuses before shuffling

Symptom: Following a status log of 13 MB wrote 51 MB of shuffle and read 72 MB.
Evidence: Removing copies shuffled 1,447,719 of 1,474,357 rows and scattered each order, so ranking shuffled 1,241,244 again. A third shuffle put the table in key order.
Fix: Each task drops its older instants first. Copies are merged per order and task, so a stuck order stays spread out. The shuffle into key order also finishes each order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 331 -> 241 s, shuffle 0.54 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 880 -> 635 s, shuffle 3.30 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 705 -> 403 MB; with hot keys, at 1 GB of input CPU 271 -> 236 s, shuffle 0.50 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.operators.key_sets import KeySet
+from tallydock.operators.picking import first_per_key
 from tallydock.plans.stock.ledger import build_ledger
 from tallydock.sinks.outputs import output_table, state_table
 from tallydock.sinks.versioned import BatchId
@@ -37,10 +38,11 @@ def stream_latest_order_status(
 ) -> DataFrame:
     """Keep ``current_order_status``: each order's last instant in the log and the statuses logged at it."""
     name, out_dir = "current_order_status", output_folder(spark, out_dir)
-    current = output_table(spark, out_dir, name, _ORDER)
+    # The rows come in key order already, so the table need not shuffle them into it.
+    current = output_table(spark, out_dir, name)
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return _last_statuses(stored.unionByName(incoming).selectExpr(*INSTANT, "explode_outer(statuses) AS status"))
+        return _last_statuses(_as_log(stored.unionByName(incoming)))
 
     def apply(batch: DataFrame, batch_id: BatchId | None) -> None:
         current.merge(_last_statuses(batch), _ORDER, combine, batch_id)
@@ -105,10 +107,23 @@ def _timed_log(inputs: Inputs, files_per_batch: int | None) -> DataFrame:
 
 
 def _last_statuses(log: DataFrame) -> DataFrame:
-    """Per order, its last instant and the sorted distinct statuses at it.
+    """Per order, its last instant and the sorted distinct statuses at it, in sorted ranges of ``order_id``.
 
-    Copies are merged, and then older instants dropped, before each shuffle, so a stuck order stays small.
+    What each task has read is reduced on its own first, so the copies of a stuck order never meet in one
+    place. The second shuffle brings an order's few remaining rows together, and cuts the table's files too.
     """
-    recency = F.rank().over(Window.partitionBy(*_ORDER).orderBy(F.desc("created_at")))
-    latest = log.distinct().withColumn("recency", recency).where("recency = 1")
-    return latest.groupBy(*INSTANT).agg(F.sort_array(F.collect_set("status")).alias("statuses"))
+    per_task = _last_statuses_per(log.withColumn("task", F.spark_partition_id()), [*_ORDER, "task"])
+    return _last_statuses_per(_as_log(per_task).repartitionByRange(*_ORDER), _ORDER).sortWithinPartitions(*_ORDER)
+
+
+def _last_statuses_per(log: DataFrame, keys: list[str]) -> DataFrame:
+    """The rank cuts older instants off before the shuffle. Ties are merged in a window, which shares its sort."""
+    newest_first = [F.desc("created_at")]
+    window = Window.partitionBy(*keys).orderBy(*newest_first)
+    latest = log.withColumn("recency", F.rank().over(window)).where("recency = 1")
+    tied = F.collect_set("status").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return first_per_key(latest.select(*keys, "created_at", F.sort_array(tied).alias("statuses")), keys, newest_first)
+
+
+def _as_log(last_statuses: DataFrame) -> DataFrame:
+    return last_statuses.selectExpr(*INSTANT, "explode_outer(statuses) AS status")

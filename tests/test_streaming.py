@@ -1,6 +1,7 @@
 """Streams end with the batch result, whatever the batches, their order, and the stops in between."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -29,6 +30,7 @@ from tests.support.landing import (
     supply_contents,
     supply_page,
 )
+from tests.support.scans import noted_scans
 from tests.support.stops import stop_after_commit
 
 STREAMS = {
@@ -133,6 +135,33 @@ def test_tied_statuses_meet_across_batches(spark, landing):
     assert rows_of(result) == [(1, at(2), ["B", "b"]), (2, at(2), [])]
 
 
+def test_the_log_is_cut_down_before_the_first_of_two_shuffles(spark, landing):
+    copies = [(1, "b", at(2))] * 50
+    landing.add(order_status_log=[*copies, (1, "old", at(1)), (2, "old", at(1)), (None, "a", at(1)), (3, "c", None)])
+    landing.add(order_status_log=[*copies, (1, "B", at(2)), (1, None, at(2)), (2, None, at(2)), (None, "", at(1))])
+    with noted_scans(spark) as scans:
+        result = stream_latest_order_status(spark, landing.path)
+    assert rows_of(result) == [(None, at(1), ["", "a"]), (1, at(2), ["B", "b"]), (2, at(2), [])]
+
+    steps = re.findall(r"^\(\d+\) (Exchange|WindowGroupLimit)", scans.plans, re.MULTILINE)
+    assert steps[0] == "WindowGroupLimit" and steps.count("Exchange") == 2
+    assert re.search(r"hashpartitioning\(order_id#\w+, task#", scans.plans)
+
+
+def test_a_new_status_rewrites_one_of_many_files(spark, landing, out_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    assert stream_latest_order_status(spark, landing.path, out_dir=out_dir).isEmpty()
+    empty = output_table(spark, out_dir, "current_order_status").files()
+
+    def files_after(log):
+        stream_latest_order_status(spark, landing.add(order_status_log=log), out_dir=out_dir)
+        return output_table(spark, out_dir, "current_order_status").files() - empty
+
+    before = files_after([(order, "NEW", at(1)) for order in range(800)])
+    after = files_after([(order, "PACKED", at(2)) for order in range(780, 800)])
+    assert len(before) == 8 and len(before - after) == 1
+
+
 def test_a_stream_that_keeps_running_takes_files_as_they_land(spark, landing, out_dir):
     health = output_table(spark, out_dir, "fetch_health")
 
